@@ -14,11 +14,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the same table as a stream, its files taken in arrival order."""
-    sample = spark.read.parquet(table_path(data_dir, name))
-    reader = spark.readStream.schema(sample.schema)
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.isFile(hpath)
+
+
+def stream_parquet(spark: SparkSession, path: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read Parquet at ``path`` as a stream: a folder whose files arrive over time, or one file.
+
+    A file stream watches a folder, so a single file is read as its folder filtered to
+    that file name.
+    """
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    if _is_file(spark, path):
+        folder, _, base = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", base).parquet(folder or ".")
+    return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream, its files taken in arrival order."""
+    return stream_parquet(spark, table_path(data_dir, name), max_files_per_trigger)

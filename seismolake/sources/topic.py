@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.schemas import TOPIC_COLUMNS
+from seismolake.sources.tables import stream_parquet
 
 
 @dataclass(frozen=True)
@@ -94,11 +95,7 @@ def subscribe_topic(spark: SparkSession, topic: Topic,
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         raw = reader.load()
     else:
-        schema = spark.read.parquet(topic.path).schema
-        reader = spark.readStream.schema(schema)
-        if max_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-        raw = reader.parquet(topic.path)
+        raw = stream_parquet(spark, topic.path, max_per_trigger)
     return envelope(raw)
 
 
