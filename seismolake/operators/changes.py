@@ -38,11 +38,22 @@ def poll_bounds(snapshots: DataFrame, chunks: int = DEFAULT_CHUNKS,
 
 
 def chunk_of(value: Column, bounds: Sequence[int]) -> Column:
-    """Bucket index of ``value``: the number of bounds at or below it.  Never decreases with ``value``."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(int(b)).cast("long") for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= value))
+    """Bucket index of ``value``: the number of bounds at or below it.  Never decreases with ``value``.
+
+    A balanced ``CASE WHEN`` over the sorted bounds, so a row is placed with about
+    log2(len(bounds)) comparisons; a null value goes to bucket 0.
+    """
+    ordered = sorted(int(b) for b in bounds)
+
+    def search(lo: int, hi: int) -> Column:
+        # bounds[:lo] are at or below value and bounds[hi:] above it
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value >= F.lit(ordered[mid]).cast("long"), search(mid + 1, hi)).otherwise(
+            search(lo, mid))
+
+    return search(0, len(ordered))
 
 
 def time_chunk(ts: Column, seconds: int = 3600) -> Column:
@@ -60,8 +71,10 @@ def with_previous(df: DataFrame, key: str, value: str, order: Sequence[str],
     w = Window.partitionBy(key, chunk).orderBy(*order_cols)
     ranked = (df.withColumn("_rn", F.row_number().over(w))
               .withColumn("_prev", F.lag(value).over(w)))
-    lasts = (df.groupBy(key, chunk)
-             .agg(F.max_by(F.struct(F.col(value).alias("v")), F.struct(*order_cols)).alias("_last")))
+    # ranked is hash-partitioned on (key, chunk) by its window, so this aggregate and the
+    # join below reuse that partitioning and the input is computed once
+    lasts = (ranked.groupBy(key, chunk)
+             .agg(F.max_by(F.struct(F.col(value).alias("v")), F.col("_rn")).alias("_last")))
     before = (lasts.withColumn("_before",
                                F.lag(F.col("_last.v")).over(Window.partitionBy(key).orderBy(chunk)))
               .select(key, chunk, "_before"))

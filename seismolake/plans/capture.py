@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from seismolake.operators.changes import DEFAULT_CHUNKS, chunk_of, detect_changes, poll_bounds
 from seismolake.operators.features import classify_snapshots, observations, rejected_snapshots
 from seismolake.schemas import CAPTURE_COLUMNS
+from seismolake.sources.feed import spread_documents
 
 
 @dataclass
@@ -40,6 +41,7 @@ class Capture:
 
 def capture(snapshots: DataFrame, chunks: int = DEFAULT_CHUNKS) -> Capture:
     """Plan change capture over ``(poll_id, body)`` snapshots."""
+    snapshots = spread_documents(snapshots)
     bounds = poll_bounds(snapshots, chunks)
     snaps = snapshots.withColumn("chunk", chunk_of(F.col("poll_id"), bounds))
     classified = classify_snapshots(snaps)

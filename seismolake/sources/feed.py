@@ -21,6 +21,23 @@ def snapshots_from_table(table: DataFrame) -> DataFrame:
                         F.col("body").cast("string").alias("body"))
 
 
+def spread_documents(snapshots: DataFrame, key: str = "poll_id") -> DataFrame:
+    """Spread a batch of documents over every core when it arrives in fewer partitions.
+
+    A Parquet row group is never split, and one may hold many documents of a few hundred
+    KB, so a small folder can land in one task and parse on one core.  When the batch has
+    fewer partitions than the default parallelism it is hash-partitioned on ``key`` into
+    that many; the shuffle then moves at most one row group per core.  A batch that is
+    already spread is returned unchanged, so a large input never pays this shuffle.
+    """
+    if snapshots.isStreaming:
+        return snapshots
+    target = snapshots.sparkSession.sparkContext.defaultParallelism
+    if snapshots.rdd.getNumPartitions() >= target:
+        return snapshots
+    return snapshots.repartition(target, key)
+
+
 def _poll_id_from_name(name: F.Column) -> F.Column:
     return F.regexp_extract(name, POLL_ID_PATTERN, 1).cast("bigint")
 

@@ -175,3 +175,18 @@ def test_chunked_previous_equals_single_window(spark):
         kept = C.detect_changes(chunked, order=("poll_id",))
         got = sorted((r.id, r.poll_id) for r in kept.collect())
         assert got == [("j", 1), ("k", 0), ("k", 2), ("k", 3), ("k", 5), ("k", 6), ("k", 8)]
+
+
+@pytest.mark.parametrize("bounds", [[], [0], [3], [2, 4, 6], [1, 2, 3, 4, 5, 6, 7, 8]])
+def test_chunk_of_counts_bounds_at_or_below(spark, bounds):
+    df = spark.createDataFrame([(v,) for v in [None, -1, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9]], "v long")
+    got = [(r.v, r.c) for r in df.select("v", C.chunk_of(df.v, bounds).alias("c")).collect()]
+    assert got == [(v, 0 if v is None else sum(b <= v for b in bounds)) for v, _ in got]
+
+
+def test_changes_survive_column_pruning(spark, case):
+    """A bare count prunes every column; the chunk and previous-version columns must still bind."""
+    data_dir, _, (_, expected) = case
+    result = capture(jobs._snapshots(spark, data_dir))
+    assert result.changes.count() == len(expected)
+    assert result.changes.select("id").distinct().count() == len({c[2] for c in expected})
