@@ -25,6 +25,7 @@ from seismolake.schemas import CAPTURE_COLUMNS, EVENT_COLUMNS, TOPIC_COLUMNS
 from seismolake.session import configure, run_dir
 from seismolake.sources import catalog
 from seismolake.sources.feed import snapshots_from_table
+from seismolake.sources.object_store import store_run_dir
 from seismolake.sources.tables import read_table, stream_table, table_path
 from seismolake.sources.topic import Topic, replay_topic, subscribe_topic
 from seismolake.streaming.capture import capture_stream
@@ -381,6 +382,22 @@ def table_append_job(spark, data_dir):
     return spark.read.parquet(f"{base}/events")
 
 
+def object_store_job(spark, data_dir):
+    """The event table and its stream checkpoint kept on the object store, restart-safe.
+
+    Build the session with ``s3a_settings(endpoint, access_key, secret_key)`` and set
+    ``seismolake.store.root`` to an ``s3a://`` folder; without a root the shared folder
+    stands in.  The rows are appended by a stream whose checkpoint sits beside the table,
+    the stream is restarted once, and the table is read back through the sink's log.
+    """
+    configure(spark)
+    base = store_run_dir(spark, "object-store")
+    for _ in range(2):
+        rows = stream_table(spark, data_dir, "quake_events").select(*EVENT_COLUMNS)
+        run_until_caught_up(append_stream(rows, f"{base}/quake_events", until_caught_up=True))
+    return spark.read.parquet(f"{base}/quake_events")
+
+
 # Analyst SQL used when none is given: revisions and strength per magnitude type.
 DEFAULT_ANALYST_SQL = """
 SELECT lower(magType) AS mag_type, count(*) AS n_rows, round(max(mag), 1) AS max_mag

@@ -6,6 +6,15 @@ the caller and have no defaults.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.sql import SparkSession
+
+from seismolake.session import shared_dir
+
+# Session setting naming where tables and their checkpoints live, e.g. ``s3a://lake/quakes``.
+STORE_ROOT_SETTING = "seismolake.store.root"
+
 
 def s3a_settings(endpoint: str, access_key: str, secret_key: str,
                  path_style: bool = True, ssl: bool | None = None) -> dict[str, str]:
@@ -29,3 +38,14 @@ def s3a_path(bucket: str, *parts: str) -> str:
     """``s3a://bucket/part/...`` for a table or checkpoint folder."""
     tail = "/".join(p.strip("/") for p in parts if p)
     return f"s3a://{bucket}/{tail}" if tail else f"s3a://{bucket}"
+
+
+def store_root(spark: SparkSession) -> str:
+    """The object-store root set in the session, else the shared folder of the cluster."""
+    root = spark.conf.get(STORE_ROOT_SETTING, None)
+    return root.rstrip("/") if root else shared_dir(spark)
+
+
+def store_run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the store root; never reused."""
+    return f"{store_root(spark)}/seismolake-runs/{job}-{uuid.uuid4().hex[:12]}"
