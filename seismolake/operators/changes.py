@@ -71,10 +71,9 @@ def with_previous(df: DataFrame, key: str, value: str, order: Sequence[str],
     w = Window.partitionBy(key, chunk).orderBy(*order_cols)
     ranked = (df.withColumn("_rn", F.row_number().over(w))
               .withColumn("_prev", F.lag(value).over(w)))
-    # ranked is hash-partitioned on (key, chunk) by its window, so this aggregate and the
-    # join below reuse that partitioning and the input is computed once
-    lasts = (ranked.groupBy(key, chunk)
-             .agg(F.max_by(F.struct(F.col(value).alias("v")), F.col("_rn")).alias("_last")))
+    # one row per (key, chunk), combined map-side before its shuffle
+    lasts = (df.groupBy(key, chunk)
+             .agg(F.max_by(F.struct(F.col(value).alias("v")), F.struct(*order_cols)).alias("_last")))
     before = (lasts.withColumn("_before",
                                F.lag(F.col("_last.v")).over(Window.partitionBy(key).orderBy(chunk)))
               .select(key, chunk, "_before"))

@@ -4,7 +4,10 @@ snapshots -> reject unreadable ones -> explode and flatten features -> drop miss
 -> keep an observation when its version changes -> changes (and per-poll reports).
 
 The only shuffle of the observations is the one change detection needs, keyed on
-``(id, poll chunk)`` so that a heavily listed event is spread over many tasks.
+``(id, poll chunk)`` so that a heavily listed event is spread over many tasks.  Change
+detection reads the observations twice (the rows, and one last version per id and chunk),
+so a job that gives a work folder has them written there once as Parquet: the JSON is
+parsed once, and a lost executor re-reads typed columns instead of re-parsing documents.
 """
 
 from __future__ import annotations
@@ -39,13 +42,22 @@ class Capture:
         return self.changes.select(*CAPTURE_COLUMNS)
 
 
-def capture(snapshots: DataFrame, chunks: int = DEFAULT_CHUNKS) -> Capture:
-    """Plan change capture over ``(poll_id, body)`` snapshots."""
-    snapshots = spread_documents(snapshots)
-    bounds = poll_bounds(snapshots, chunks)
-    snaps = snapshots.withColumn("chunk", chunk_of(F.col("poll_id"), bounds))
+def capture(snapshots: DataFrame, chunks: int = DEFAULT_CHUNKS,
+            work_dir: str | None = None) -> Capture:
+    """Plan change capture over ``(poll_id, body)`` snapshots.
+
+    With ``work_dir`` (a new folder in shared storage) the observations are written to
+    ``<work_dir>/observations`` at once and the rest of the plan reads them; without it
+    the whole capture stays lazy.
+    """
+    bounds = poll_bounds(snapshots.select("poll_id"), chunks)
+    snaps = spread_documents(snapshots).withColumn("chunk", chunk_of(F.col("poll_id"), bounds))
     classified = classify_snapshots(snaps)
     obs = observations(classified, carry=["chunk"])
+    if work_dir is not None:
+        path = f"{work_dir}/observations"
+        obs.write.mode("errorifexists").parquet(path)
+        obs = snapshots.sparkSession.read.parquet(path)
     changes = detect_changes(obs, key="id", version="version", order=("poll_id", "pos"),
                              chunk="chunk")
     return Capture(polls=snaps.select("poll_id", "chunk"), classified=classified,

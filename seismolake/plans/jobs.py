@@ -178,49 +178,57 @@ def repeat_listings_job(spark, data_dir):
     return FE.repeat_listings(FE.drop_missing_id(_flat(spark, data_dir)))
 
 
+def _capture(spark: SparkSession, data_dir: str, job: str, base: str | None = None):
+    """Capture over the snapshot table, its observations written under a new run folder."""
+    snapshots = _snapshots(spark, data_dir)
+    return capture(snapshots, work_dir=f"{base or run_dir(spark, job)}/work")
+
+
 def feed_capture_job(spark, data_dir):
     """Capture changes and write the rejects and the changes as tables; returns the changes."""
-    result = capture(_snapshots(spark, data_dir))
-    paths = write_capture(result, run_dir(spark, "feed-capture"))
+    base = run_dir(spark, "feed-capture")
+    result = _capture(spark, data_dir, "feed-capture", base)
+    paths = write_capture(result, base)
     return spark.read.parquet(paths["changes"]).select(*CAPTURE_COLUMNS)
 
 
 def changes_per_poll_job(spark, data_dir):
-    result = capture(_snapshots(spark, data_dir))
+    result = _capture(spark, data_dir, "changes-per-poll")
     return C.changes_per_poll(result.polls, result.changes)
 
 
 def tracked_ids_job(spark, data_dir):
-    result = capture(_snapshots(spark, data_dir))
+    result = _capture(spark, data_dir, "tracked-ids")
     return C.tracked_ids(result.polls, result.changes)
 
 
 def version_regressions_job(spark, data_dir):
-    result = capture(_snapshots(spark, data_dir))
+    result = _capture(spark, data_dir, "version-regressions")
     return C.version_regressions(result.changes).select(
         "poll_id", "pos", "id", "version", "previous_version")
 
 
 def encode_key_job(spark, data_dir):
-    changes = capture(_snapshots(spark, data_dir)).records
+    changes = _capture(spark, data_dir, "encode-key").records
     return M.encode_messages(changes, keep=["poll_id", "pos"]).select("poll_id", "pos", "key")
 
 
 def encode_json_job(spark, data_dir):
-    changes = capture(_snapshots(spark, data_dir)).records
+    changes = _capture(spark, data_dir, "encode-json").records
     return M.encode_messages(changes, keep=["poll_id", "pos"]).select("poll_id", "pos", "value")
 
 
 def feed_publish_job(spark, data_dir):
     """Publish every captured change to a topic folder and read the messages back."""
-    topic = Topic(fmt="parquet", path=run_dir(spark, "feed-publish") + "/topic")
-    publish(capture(_snapshots(spark, data_dir)).records, topic)
+    base = run_dir(spark, "feed-publish")
+    topic = Topic(fmt="parquet", path=f"{base}/topic")
+    publish(_capture(spark, data_dir, "feed-publish", base).records, topic)
     return spark.read.parquet(topic.path).select("key", "value")
 
 
 def feed_to_metrics_job(spark, data_dir, min_mag: float = 0.0):
     """Capture, encode, decode and aggregate in one plan: the minimum end-to-end slice."""
-    rows = round_trip(capture(_snapshots(spark, data_dir)).records)
+    rows = round_trip(_capture(spark, data_dir, "feed-to-metrics").records)
     return A.headline_metrics(rows, min_mag)
 
 
@@ -240,7 +248,7 @@ def feed_capture_stream_job(spark, data_dir):
 def feed_to_table_job(spark, data_dir):
     """Snapshots to the registered event table: capture, publish, ingest by stream, register."""
     base = run_dir(spark, "feed-to-table")
-    result = capture(_snapshots(spark, data_dir))
+    result = _capture(spark, data_dir, "feed-to-table", base)
     write_capture(result, f"{base}/capture")
     topic = Topic(fmt="parquet", path=f"{base}/topic")
     publish(spark.read.parquet(f"{base}/capture/changes").select(*CAPTURE_COLUMNS), topic)
