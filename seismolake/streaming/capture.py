@@ -1,10 +1,13 @@
 """Change capture over a stream of snapshots, keeping each id's last version in state.
 
 ``lag`` is not available on streams, so the last version per id is kept in Spark's
-checkpointed state store by ``applyInPandasWithState``.  Within a micro-batch the rows of
-one id are sorted by ``(poll_id, pos)`` and compared with the stored version and with
-each other, vectorised with numpy; state never expires, as an id that leaves the feed must
-not be emitted again unless its version changes.
+checkpointed state store by ``applyInPandasWithState``.  Python pays a fixed cost per
+group, so groups are hash buckets of ids rather than single ids: a bucket's state holds
+the last version of each of its ids, and its rows of a micro-batch are compared, sorted
+by ``(id, poll_id, pos)``, with each other and with that state in a few vectorised numpy
+steps.  State never expires, as an id that leaves the feed must not be emitted again
+unless its version changes.  The number of buckets is fixed for the life of a
+checkpoint; the state of an existing checkpoint is keyed by it.
 
 Versions cross into pandas as a non-null long plus a null flag, because a nullable long
 would become a float.  The change's fields cross as their JSON text (the message value),
@@ -31,54 +34,87 @@ from seismolake.schemas import CAPTURE_COLUMNS, FLAT_COLUMNS, FLAT_RECORD
 # package installed; it only uses numpy and pandas there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STATE_SCHEMA = "version long, version_null boolean"
+# Buckets of ids that share one state row; part of a checkpoint's state layout.
+STATE_BUCKETS = 256
+
+_STATE_SCHEMA = "ids array<string>, versions array<long>, nulls array<boolean>"
 _OUTPUT_SCHEMA = "poll_id long, pos int, record string"
 
 
 def emit_changes(key: tuple, chunks: Iterator[pd.DataFrame],
                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function: emit the rows whose version differs from the previous one of the id."""
-    frame = pd.concat(list(chunks), ignore_index=True)
-    frame = frame.sort_values(["poll_id", "pos"], kind="stable")
+    """State function of one bucket: emit the rows whose version differs from the id's previous one."""
+    parts = list(chunks)
+    frame = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    frame = frame.sort_values(["id", "poll_id", "pos"], kind="stable", ignore_index=True)
+    ids = frame["id"].to_numpy(dtype=object)
     values = frame["v"].to_numpy(dtype=np.int64)
     nulls = frame["v_null"].to_numpy(dtype=bool)
+    first = np.r_[True, ids[1:] != ids[:-1]]
+    last = np.r_[ids[1:] != ids[:-1], True]
+
     if state.exists:
-        last_v, last_null = state.get
+        known_ids, known_v, known_null = state.get
+        known = pd.DataFrame({"v": np.asarray(known_v, dtype=np.int64),
+                              "v_null": np.asarray(known_null, dtype=bool)},
+                             index=pd.Index(known_ids, dtype=object))
     else:
-        last_v, last_null = 0, True          # an unseen id counts as a null version
-    prev_v = np.concatenate(([np.int64(last_v)], values[:-1]))
-    prev_null = np.concatenate(([bool(last_null)], nulls[:-1]))
+        known = pd.DataFrame({"v": np.array([], dtype=np.int64),
+                              "v_null": np.array([], dtype=bool)},
+                             index=pd.Index([], dtype=object))
+
+    prev_v = np.r_[np.int64(0), values[:-1]]
+    prev_null = np.r_[True, nulls[:-1]]
+    # the first row of an id is compared with its stored version; an unseen id counts as null
+    at = known.index.get_indexer(ids[first])
+    seen = at >= 0
+    first_v = np.zeros(len(at), dtype=np.int64)
+    first_null = np.ones(len(at), dtype=bool)
+    first_v[seen] = known["v"].to_numpy()[at[seen]]
+    first_null[seen] = known["v_null"].to_numpy()[at[seen]]
+    prev_v[first] = first_v
+    prev_null[first] = first_null
     changed = (nulls != prev_null) | (~nulls & (values != prev_v))
-    state.update((int(values[-1]), bool(nulls[-1])))
+
+    latest = pd.DataFrame({"v": values[last], "v_null": nulls[last]},
+                          index=pd.Index(ids[last], dtype=object))
+    merged = pd.concat([known[~known.index.isin(latest.index)], latest])
+    state.update((merged.index.tolist(), merged["v"].tolist(), merged["v_null"].tolist()))
     out = frame.loc[changed, ["poll_id", "pos", "record"]]
     if len(out):
         yield out
 
 
-def stateful_changes(observed: DataFrame) -> DataFrame:
+def stateful_changes(observed: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Changes of a stream of observations, as flat records ``(poll_id, pos, id, ...)``."""
     prepared = observed.select(
+        F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket"),
         "id", "poll_id", "pos",
         F.coalesce(F.col("version"), F.lit(0).cast("long")).alias("v"),
         F.col("version").isNull().alias("v_null"),
         F.to_json(F.struct(*[F.col(c) for c in FLAT_COLUMNS]),
                   {"ignoreNullFields": "false"}).alias("record"),
     )
-    emitted = prepared.groupBy("id").applyInPandasWithState(
+    emitted = prepared.groupBy("bucket").applyInPandasWithState(
         emit_changes, outputStructType=_OUTPUT_SCHEMA, stateStructType=_STATE_SCHEMA,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
     rec = F.from_json(F.col("record"), FLAT_RECORD)
     return emitted.select("poll_id", "pos", *[rec[c].alias(c) for c in FLAT_COLUMNS])
 
 
-def capture_stream(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+def capture_stream(snapshots: DataFrame, spread: int | None = None) -> tuple[DataFrame, DataFrame]:
     """``(changes, rejects)`` of a stream of ``(poll_id, body)`` snapshots.
 
     Run each with its own sink and checkpoint.  The snapshots must arrive in poll order
-    across micro-batches; inside one batch any order is fine.
+    across micro-batches; inside one batch any order is fine.  A batch of documents can
+    arrive in a few files, so the changes query first hash-partitions each batch's
+    documents on ``poll_id`` into ``spread`` partitions (the default parallelism unless
+    given; 0 keeps the files' own partitions) and parses them on every core.
     """
     classified = classify_snapshots(snapshots)
-    changes = stateful_changes(observations(classified)).select(*CAPTURE_COLUMNS)
+    target = snapshots.sparkSession.sparkContext.defaultParallelism if spread is None else spread
+    docs = snapshots.repartition(target, "poll_id") if target > 0 else snapshots
+    changes = stateful_changes(observations(classify_snapshots(docs))).select(*CAPTURE_COLUMNS)
     return changes, rejected_snapshots(classified)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from seismolake.schemas import CAPTURE_COLUMNS, EVENT_COLUMNS, FLAT_COLUMNS
 from seismolake.sources.feed import snapshots_from_table
 from seismolake.sources.tables import read_table, stream_parquet
 from seismolake.sources.topic import Topic, replay_topic
-from seismolake.streaming.capture import capture_stream
+from seismolake.streaming.capture import capture_stream, emit_changes
 from seismolake.streaming.ingest import append_stream, run_until_caught_up, start_ingest
 
 from compare import normalise, spark_rows
@@ -87,3 +88,69 @@ def test_feed_to_table_equals_round_trip(spark, sf001):
     direct = jobs.feed_to_metrics_job(spark, sf001).collect()
     assert [tuple(r) for r in headline_metrics(table).collect()] == [tuple(r) for r in direct]
     assert table.count() == jobs.feed_capture_job(spark, sf001).count()
+
+
+class _State:
+    """Stands in for a group's state between calls of the state function."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def _batch(rows):
+    """Rows ``(id, poll_id, pos, version or None)`` as the state function receives them."""
+    return pd.DataFrame({
+        "bucket": [0] * len(rows),
+        "id": [r[0] for r in rows],
+        "poll_id": [r[1] for r in rows],
+        "pos": [r[2] for r in rows],
+        "v": [0 if r[3] is None else r[3] for r in rows],
+        "v_null": [r[3] is None for r in rows],
+        "record": [f"{r[0]}@{r[1]}.{r[2]}" for r in rows],
+    })
+
+
+def _emitted(state, rows):
+    out = list(emit_changes((0,), iter([_batch(rows)]), state))
+    return sorted(out[0]["record"]) if out else []
+
+
+def test_bucket_state_follows_the_change_rules():
+    state = _State()
+    # first batch, given out of order: a new, a repeat, a change, a version going back,
+    # an explicit null first (not emitted), an absent version (0) first (emitted)
+    first = [("a", 2, 0, 100), ("a", 1, 0, 100), ("a", 3, 0, 200), ("a", 4, 0, 100),
+             ("n", 1, 1, None), ("z", 1, 2, 0), ("z", 2, 1, 0)]
+    assert _emitted(state, first) == ["a@1.0", "a@3.0", "a@4.0", "z@1.2"]
+    # next batch: compared with the stored versions; an id listed twice in one poll is
+    # compared with its first listing
+    second = [("a", 5, 0, 100), ("a", 6, 0, None), ("a", 6, 3, None), ("n", 5, 1, None),
+              ("z", 5, 2, 7), ("q", 5, 4, 1), ("q", 5, 5, 2)]
+    assert _emitted(state, second) == ["a@6.0", "q@5.4", "q@5.5", "z@5.2"]
+    ids, versions, nulls = state.get
+    stored = dict(zip(ids, zip(versions, nulls)))
+    assert stored["a"][1] is True and stored["n"][1] is True
+    assert stored["z"] == (7, False) and stored["q"] == (2, False)
+
+
+def test_stream_capture_equals_batch_on_odd_tables(spark, odd, tmp_path):
+    snaps = read_table(spark, odd, "feed_snapshots").select("poll_id", "body")
+    out = str(tmp_path / "out")
+    for _restart in range(2):
+        stream = snapshots_from_table(stream_parquet(spark, f"{odd}/feed_snapshots.parquet"))
+        changes, _ = capture_stream(stream)
+        run_until_caught_up(append_stream(changes, f"{out}/changes", until_caught_up=True))
+    got = spark.read.parquet(f"{out}/changes")
+    want = capture(snapshots_from_table(snaps)).records
+    assert normalise(spark_rows(got)) == normalise(spark_rows(want))
