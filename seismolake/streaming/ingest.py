@@ -25,9 +25,13 @@ def checkpoint_for(table_path: str) -> str:
 
 def append_stream(rows: DataFrame, table_path: str, checkpoint: str | None = None,
                   seconds: float | None = 30, until_caught_up: bool = False,
-                  name: str | None = None) -> StreamingQuery:
-    """Append a stream of rows to the Parquet table at ``table_path``, restart-safe."""
-    writer = (rows.writeStream.format("parquet").outputMode("append")
+                  name: str | None = None, fmt: str = "parquet") -> StreamingQuery:
+    """Append a stream of rows to the table at ``table_path``, restart-safe.
+
+    ``fmt`` is ``parquet`` (the file sink and its commit log) or a table format whose
+    connector is on the class path, such as ``delta``.
+    """
+    writer = (rows.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint or checkpoint_for(table_path))
               .trigger(**trigger(seconds, until_caught_up)))
     if name:
