@@ -60,7 +60,8 @@ def capture(snapshots: DataFrame, chunks: int = DEFAULT_CHUNKS,
         obs = snapshots.sparkSession.read.parquet(path)
     changes = detect_changes(obs, key="id", version="version", order=("poll_id", "pos"),
                              chunk="chunk")
-    return Capture(polls=snaps.select("poll_id", "chunk"), classified=classified,
+    polls = snapshots.select("poll_id", chunk_of(F.col("poll_id"), bounds).alias("chunk"))
+    return Capture(polls=polls, classified=classified,
                    observations=obs, changes=changes)
 
 

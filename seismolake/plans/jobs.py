@@ -299,9 +299,18 @@ def topic_headline_metrics_job(spark, data_dir, min_mag: float = 0.0):
 
 
 def topic_changes_job(spark, data_dir):
-    """Change detection on the topic, per id in (timestamp, partition, offset) order."""
+    """Change detection on the topic, per id in (timestamp, partition, offset) order.
+
+    Change detection reads its input twice, so the decoded columns it needs are written
+    once to the run folder and the message JSON is parsed once.
+    """
     rows = M.decode_records(_messages(spark, data_dir), keep=[*M.ENVELOPE_KEY, "timestamp"])
-    rows = rows.where(F.col("id").isNotNull()).withColumn("chunk", C.time_chunk(F.col("timestamp")))
+    rows = rows.where(F.col("id").isNotNull()).select(
+        *M.ENVELOPE_KEY, "timestamp", "id", "updated",
+        C.time_chunk(F.col("timestamp")).alias("chunk"))
+    path = f"{run_dir(spark, 'topic-changes')}/decoded"
+    rows.write.mode("errorifexists").parquet(path)
+    rows = spark.read.parquet(path)
     kept = C.detect_changes(rows, key="id", version="updated",
                             order=("timestamp", "partition", "offset"), chunk="chunk")
     return kept.select(*M.ENVELOPE_KEY, "id", "updated")
