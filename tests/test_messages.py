@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seismolake.functions.times import event_time, when_utc
 from seismolake.operators import messages as M
+from seismolake.plans import jobs
 from seismolake.plans.publish import round_trip
 from seismolake.schemas import CAPTURE_COLUMNS
 
@@ -94,3 +95,24 @@ def test_event_time_keeps_milliseconds(spark):
     assert rows[0].e == epoch - dt.timedelta(milliseconds=1) and rows[0].w == epoch
     assert rows[1].e == epoch + dt.timedelta(milliseconds=1999) and rows[1].w == epoch + dt.timedelta(seconds=1)
     assert rows[2].e is None and rows[2].w is None
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_topic_changes_equal_a_plain_statement(spark, request, folder):
+    """Per id in (timestamp, partition, offset) order, keep a message whose updated differs
+    null-safe from the previous one's; no previous counts as null."""
+    data_dir = request.getfixturevalue(folder)
+    decoded = jobs.decode_json_job(spark, data_dir)
+    stamps = jobs.topic_replay_job(spark, data_dir).select("topic", "partition", "offset", "timestamp")
+    rows = decoded.join(stamps, ["topic", "partition", "offset"]).where(F.col("id").isNotNull())
+    rows = sorted(rows.select("id", "timestamp", "partition", "offset", "topic", "updated").collect(),
+                  key=lambda r: (r.id, r.timestamp, r.partition, r.offset))
+    expected, last = set(), {}
+    for r in rows:
+        if r.id not in last or last[r.id] != r.updated:
+            if not (r.id not in last and r.updated is None):
+                expected.add((r.topic, r.partition, r.offset, r.id, r.updated))
+        last[r.id] = r.updated
+    got = jobs.topic_changes_job(spark, data_dir)
+    assert got.columns == ["topic", "partition", "offset", "id", "updated"]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
