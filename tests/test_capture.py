@@ -190,3 +190,54 @@ def test_changes_survive_column_pruning(spark, case):
     result = capture(jobs._snapshots(spark, data_dir))
     assert result.changes.count() == len(expected)
     assert result.changes.select("id").distinct().count() == len({c[2] for c in expected})
+
+
+# ---- feature-level jobs against the plain statement ---------------------------------------
+
+def _features(snaps):
+    """``{(poll_id, pos): feature}`` of every readable snapshot, as the standard parser reads it."""
+    out = {}
+    for poll_id, body in snaps:
+        bad, feats = B.parse_body(body)
+        if not bad:
+            for pos, feature in enumerate(feats):
+                out[(poll_id, pos)] = feature
+    return out
+
+
+def test_explode_features_equals_plain_statement(spark, case):
+    data_dir, snaps, _ = case
+    want = _features(snaps)
+    got = jobs.explode_features_job(spark, data_dir)
+    assert got.columns == ["poll_id", "pos", "feature"]
+    rows = {(r.poll_id, r.pos): r.feature for r in got.collect()}
+    assert sorted(rows) == sorted(want)
+    for key, text in rows.items():
+        assert (text is None) == (want[key] is None)
+        if text is not None:
+            assert json.loads(text) == want[key]
+
+
+def test_flat_fields_equal_plain_statement(spark, case):
+    data_dir, snaps, _ = case
+    want = _features(snaps)
+    flat = {(r.poll_id, r.pos): r for r in jobs.flatten_features_job(spark, data_dir).collect()}
+    tokens = {(r.poll_id, r.pos): r.version for r in jobs.version_token_job(spark, data_dir).collect()}
+    coords = {(r.poll_id, r.pos): (r.longitude, r.latitude, r.depth_km)
+              for r in jobs.unpack_coordinates_job(spark, data_dir).collect()}
+    kept = {(r.poll_id, r.pos) for r in jobs.drop_missing_id_job(spark, data_dir).collect()}
+    assert set(flat) == set(tokens) == set(coords) == set(want)
+    for key, feature in want.items():
+        row, fid = flat[key], B.feature_id(feature)
+        if fid is not B._ABSENT:
+            assert row.id == fid
+            assert (key in kept) == (fid is not None)
+        nums = B.flat_numbers(feature)
+        assert all(B.same_number(a, b) for a, b in
+                   zip([row.mag, row.time, row.updated, *coords[key]], nums)), (key, feature)
+        assert tokens[key] == B.version_of(feature)
+        props = feature.get("properties") if isinstance(feature, dict) else None
+        for name in B.PROPS_STRING:
+            value = props.get(name) if isinstance(props, dict) else None
+            if value is None or isinstance(value, str):
+                assert getattr(row, name) == value, (key, name)
