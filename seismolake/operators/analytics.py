@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seismolake.functions.metrics import qualifies, round_metric, zero_if_null
 from seismolake.functions.times import when_utc
 from seismolake.schemas import EVENT_COLUMNS
+from seismolake.session import shared_dir
 
 DETAIL_COLUMNS = ["id", "place", "mag", "depth_km", "latitude", "longitude", "when_utc"]
 RECENT_COLUMNS = ["when_utc", "place", "mag", "depth_km"]
@@ -71,27 +72,35 @@ def _newest_order() -> list[Column]:
 def newest_first(events: DataFrame, min_mag: float = 0.0) -> DataFrame:
     """Every detail row with its ``rank`` from the most recent occurrence to the oldest.
 
-    Ranks come from a global sort (range-partitioned, so it spreads over the cluster) and
-    ``zipWithIndex``-free numbering: each sorted partition counts its rows, a tiny
-    per-partition offset table is broadcast, and ranks are offset plus position.
+    Ranks come from a range-partitioned sort that spreads over the cluster, numbered
+    without a single-task window (see ``global_rank``).
     """
     details = _details(events, min_mag, extra=["time", "updated"])
-    ordered = details.orderBy(*_newest_order())
-    return global_rank(ordered, "rank").select("rank", *DETAIL_COLUMNS)
+    return global_rank(details, _newest_order(), "rank").select("rank", *DETAIL_COLUMNS)
 
 
-def global_rank(ordered: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a sorted frame 1, 2, ... in its order without a single-task window."""
-    tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id())
+def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows of ``df`` 1, 2, ... in ``order`` without a single-task window.
+
+    A global sort range-partitions the rows over the cluster.  Each row is tagged with its
+    part and its index within the part (its ``monotonically_increasing_id`` less the part
+    shifted left by 33 bits), and the tagged rows are checkpointed into the shared folder:
+    range bounds come from sampling and may differ between two evaluations, so the counts
+    per part and the ranks must read the same materialised tags.  The rows before each part
+    come from a table with one row per part, which is broadcast.
+    """
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(*order)
+    part = F.spark_partition_id()
+    tagged = (ordered.withColumn("_part", part)
+              .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
+              .checkpoint(eager=True))
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
+    bases = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"))
-    first_row = tagged.groupBy("_part").agg(F.min("_row").alias("_first"))
-    bases = offsets.join(first_row, "_part")
     return (tagged.join(F.broadcast(bases), "_part")
-            .withColumn(name, (F.col("_base") + F.col("_row") - F.col("_first") + 1).cast("int"))
-            .drop("_part", "_row", "_base", "_first"))
+            .withColumn(name, (F.col("_base") + F.col("_row") + 1).cast("int"))
+            .drop("_part", "_row", "_base"))
 
 
 def recent_events(events: DataFrame, min_mag: float = 0.0, k: int = RECENT_LIMIT) -> DataFrame:

@@ -9,7 +9,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from seismolake.operators import analytics as A
 from seismolake.operators.analytics import headline_metrics
 from seismolake.plans import jobs
 from seismolake.schemas import FLAT_COLUMNS
@@ -142,3 +145,20 @@ def test_stream_capture_job_equals_batch_capture(spark, folder):
     want = jobs.feed_capture_job(spark, folder)
     assert got.columns == want.columns
     assert normalise(spark_rows(got)) == normalise(spark_rows(want))
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_newest_first_ranks_equal_one_window(spark, folder, parts):
+    """Ranks from the spread sort equal those of a single ordered window, for any part count."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        got = [tuple(r) for r in jobs.newest_first_job(spark, folder).orderBy("rank").collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    details = A._details(jobs._events(spark, folder), 0.0, extra=["time", "updated"])
+    want = details.select(F.row_number().over(Window.orderBy(*A._newest_order())).alias("rank"),
+                          *A.DETAIL_COLUMNS).orderBy("rank")
+    assert normalise(got) == normalise(spark_rows(want))
+    assert [g[0] for g in got] == list(range(1, len(got) + 1))
+    assert [g[1:] for g in got] == [tuple(r)[1:] for r in want.collect()]
