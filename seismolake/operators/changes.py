@@ -8,7 +8,8 @@ observation whose version is null gives none.
 Skew.  A hot key can hold a large share of all observations, so a plain
 ``lag`` over ``Window.partitionBy(key)`` would sort that whole key in one task.  Instead
 each key's history is cut into chunks by a column that never decreases along the order
-(a poll-range bucket, an hour of message time).  ``lag`` runs per ``(key, chunk)``; the
+(equal-count buckets of poll identifiers or of message times, more of them as the input
+grows).  ``lag`` runs per ``(key, chunk)``; the
 first row of each chunk takes the last version of the key's previous chunk, found from a
 per-``(key, chunk)`` aggregate that is combined map-side and has at most one row per chunk.
 """
@@ -17,48 +18,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNKS = 64
+# Chunks never fall below this count, so that a hot key is split even in a small input.
+MIN_CHUNKS = 64
 
 
-def poll_bounds(snapshots: DataFrame, chunks: int = DEFAULT_CHUNKS,
-                column: str = "poll_id") -> list[int]:
-    """Boundaries that cut the poll range into about ``chunks`` equal-count buckets.
+def chunk_count(rows: int, rows_per_chunk: int, minimum: int = MIN_CHUNKS) -> int:
+    """How many chunks to cut ``rows`` ordered rows into: one per ``rows_per_chunk``, at least ``minimum``."""
+    return max(minimum, -(-rows // rows_per_chunk))
 
-    Computed with ``approxQuantile`` over one column, a single distributed pass that
-    returns at most ``chunks - 1`` numbers to the driver.
+
+def chunk_bounds(df: DataFrame, column: str, chunks: int) -> list[float]:
+    """Boundaries that cut the range of numeric ``column`` into about ``chunks`` equal-count buckets.
+
+    Computed with ``approxQuantile``, one distributed pass over one column that returns at
+    most ``chunks - 1`` numbers to the driver.
     """
     if chunks <= 1:
         return []
     probs = [i / chunks for i in range(1, chunks)]
-    found = snapshots.approxQuantile(column, probs, 1.0 / (4 * chunks))
-    return sorted({int(b) for b in found if b is not None})
+    found = df.approxQuantile(column, probs, 1.0 / (4 * chunks))
+    return sorted({float(b) for b in found if b is not None and b == b})
 
 
-def chunk_of(value: Column, bounds: Sequence[int]) -> Column:
-    """Bucket index of ``value``: the number of bounds at or below it.  Never decreases with ``value``.
+def with_chunk(df: DataFrame, column: str, bounds: Sequence[float], out: str = "chunk") -> DataFrame:
+    """Add ``out``: the number of ``bounds`` at or below ``column``, never decreasing with it.
 
-    A balanced ``CASE WHEN`` over the sorted bounds, so a row is placed with about
-    log2(len(bounds)) comparisons; a null value goes to bucket 0.
+    Spark's ``Bucketizer`` places each row by binary search over the bounds inside
+    generated code, however many bounds there are.  A null value goes to chunk 0.
     """
-    ordered = sorted(int(b) for b in bounds)
-
-    def search(lo: int, hi: int) -> Column:
-        # bounds[:lo] are at or below value and bounds[hi:] above it
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value >= F.lit(ordered[mid]).cast("long"), search(mid + 1, hi)).otherwise(
-            search(lo, mid))
-
-    return search(0, len(ordered))
-
-
-def time_chunk(ts: Column, seconds: int = 3600) -> Column:
-    """Chunk of a timestamp: whole periods of ``seconds`` since the epoch."""
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+    if not bounds:
+        return df.withColumn(out, F.lit(0))
+    value, bucket = f"_{out}_value", f"_{out}_bucket"
+    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol=value, outputCol=bucket, handleInvalid="keep")
+    placed = bucketizer.transform(df.withColumn(value, F.col(column).cast("double")))
+    return (placed.withColumn(out, F.coalesce(F.col(bucket).cast("int"), F.lit(0)))
+            .drop(value, bucket))
 
 
 def with_previous(df: DataFrame, key: str, value: str, order: Sequence[str],

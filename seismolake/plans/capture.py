@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.operators.changes import DEFAULT_CHUNKS, chunk_of, detect_changes, poll_bounds
+from seismolake.operators.changes import chunk_bounds, chunk_count, detect_changes, with_chunk
 from seismolake.operators.features import classify_snapshots, observations, rejected_snapshots
 from seismolake.schemas import CAPTURE_COLUMNS
 from seismolake.sources.feed import spread_documents
@@ -42,16 +42,25 @@ class Capture:
         return self.changes.select(*CAPTURE_COLUMNS)
 
 
-def capture(snapshots: DataFrame, chunks: int = DEFAULT_CHUNKS,
+# Polls per chunk of change detection: an id is listed about once per poll, so one
+# (id, chunk) group holds about this many rows however hot the id.
+POLLS_PER_CHUNK = 10_000
+
+
+def capture(snapshots: DataFrame, chunks: int | None = None,
             work_dir: str | None = None) -> Capture:
     """Plan change capture over ``(poll_id, body)`` snapshots.
 
-    With ``work_dir`` (a new folder in shared storage) the observations are written to
+    ``chunks`` (by default one per ``POLLS_PER_CHUNK`` polls, at least 64) cuts the polls
+    into equal-count ranges for change detection.  With ``work_dir`` (a new folder in shared storage) the observations are written to
     ``<work_dir>/observations`` at once and the rest of the plan reads them; without it
     the whole capture stays lazy.
     """
-    bounds = poll_bounds(snapshots.select("poll_id"), chunks)
-    snaps = spread_documents(snapshots).withColumn("chunk", chunk_of(F.col("poll_id"), bounds))
+    poll_ids = snapshots.select("poll_id")
+    if chunks is None:
+        chunks = chunk_count(poll_ids.count(), POLLS_PER_CHUNK)
+    bounds = chunk_bounds(poll_ids, "poll_id", chunks)
+    snaps = with_chunk(spread_documents(snapshots), "poll_id", bounds)
     classified = classify_snapshots(snaps)
     obs = observations(classified, carry=["chunk"])
     if work_dir is not None:
@@ -60,7 +69,7 @@ def capture(snapshots: DataFrame, chunks: int = DEFAULT_CHUNKS,
         obs = snapshots.sparkSession.read.parquet(path)
     changes = detect_changes(obs, key="id", version="version", order=("poll_id", "pos"),
                              chunk="chunk")
-    polls = snapshots.select("poll_id", chunk_of(F.col("poll_id"), bounds).alias("chunk"))
+    polls = with_chunk(poll_ids, "poll_id", bounds)
     return Capture(polls=polls, classified=classified,
                    observations=obs, changes=changes)
 

@@ -298,19 +298,28 @@ def topic_headline_metrics_job(spark, data_dir, min_mag: float = 0.0):
     return A.headline_metrics(M.expand_record(_messages(spark, data_dir)), min_mag)
 
 
+# Messages per chunk of topic change detection, so that a hot id's group stays bounded.
+MESSAGES_PER_CHUNK = 1_000_000
+
+
 def topic_changes_job(spark, data_dir):
     """Change detection on the topic, per id in (timestamp, partition, offset) order.
 
     Change detection reads its input twice, so the decoded columns it needs are written
-    once to the run folder and the message JSON is parsed once.
+    once to the run folder and the message JSON is parsed once.  Messages are cut into
+    equal-count ranges of time (one per million messages, at least 64) so that a hot id
+    is spread over many tasks.
     """
     rows = M.decode_records(_messages(spark, data_dir), keep=[*M.ENVELOPE_KEY, "timestamp"])
     rows = rows.where(F.col("id").isNotNull()).select(
         *M.ENVELOPE_KEY, "timestamp", "id", "updated",
-        C.time_chunk(F.col("timestamp")).alias("chunk"))
+        F.unix_micros("timestamp").alias("ts_micros"))
     path = f"{run_dir(spark, 'topic-changes')}/decoded"
     rows.write.mode("errorifexists").parquet(path)
     rows = spark.read.parquet(path)
+    bounds = C.chunk_bounds(rows, "ts_micros",
+                            C.chunk_count(rows.count(), MESSAGES_PER_CHUNK))
+    rows = C.with_chunk(rows, "ts_micros", bounds)
     kept = C.detect_changes(rows, key="id", version="updated",
                             order=("timestamp", "partition", "offset"), chunk="chunk")
     return kept.select(*M.ENVELOPE_KEY, "id", "updated")

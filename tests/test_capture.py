@@ -171,16 +171,16 @@ def test_chunked_previous_equals_single_window(spark):
     rows += [("j", i, v) for i, v in enumerate([None, 5, 5])]
     df = spark.createDataFrame(rows, "id string, poll_id long, version long")
     for bounds in ([], [3], [2, 4, 6], [1, 2, 3, 4, 5, 6, 7, 8]):
-        chunked = df.withColumn("chunk", C.chunk_of(df.poll_id, bounds))
+        chunked = C.with_chunk(df, "poll_id", bounds)
         kept = C.detect_changes(chunked, order=("poll_id",))
         got = sorted((r.id, r.poll_id) for r in kept.collect())
         assert got == [("j", 1), ("k", 0), ("k", 2), ("k", 3), ("k", 5), ("k", 6), ("k", 8)]
 
 
 @pytest.mark.parametrize("bounds", [[], [0], [3], [2, 4, 6], [1, 2, 3, 4, 5, 6, 7, 8]])
-def test_chunk_of_counts_bounds_at_or_below(spark, bounds):
+def test_chunks_count_bounds_at_or_below(spark, bounds):
     df = spark.createDataFrame([(v,) for v in [None, -1, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9]], "v long")
-    got = [(r.v, r.c) for r in df.select("v", C.chunk_of(df.v, bounds).alias("c")).collect()]
+    got = [(r.v, r.c) for r in C.with_chunk(df, "v", bounds, out="c").select("v", "c").collect()]
     assert got == [(v, 0 if v is None else sum(b <= v for b in bounds)) for v, _ in got]
 
 
@@ -241,3 +241,17 @@ def test_flat_fields_equal_plain_statement(spark, case):
             value = props.get(name) if isinstance(props, dict) else None
             if value is None or isinstance(value, str):
                 assert getattr(row, name) == value, (key, name)
+
+
+def test_chunk_count_grows_with_rows():
+    assert C.chunk_count(0, 10_000) == 64
+    assert C.chunk_count(640_000, 10_000) == 64
+    assert C.chunk_count(640_001, 10_000) == 65
+    assert C.chunk_count(10**9, 10_000) == 100_000
+
+
+def test_many_chunks_keep_capture_exact(spark, case):
+    """Thousands of bounds, far more than polls, still give the same changes."""
+    data_dir, _, (_, expected) = case
+    result = capture(jobs._snapshots(spark, data_dir), chunks=5000)
+    assert result.changes.count() == len(expected)
