@@ -94,6 +94,23 @@ def observations(classified: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return drop_missing_id(flatten_features(explode_features(classified, carry), carry=carry))
 
 
+def observations_and_rejects(classified: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Observations and rejected snapshots in one pass over the documents.
+
+    A readable snapshot gives its features with an id, flattened with their revision token;
+    a rejected one gives a single row with ``rejected`` set and its ``body`` unchanged.
+    Each document is parsed once, whichever kind of row it gives.
+    """
+    rejected = F.col("rejected")
+    items = F.when(rejected, F.array(F.lit(None).cast("string"))).otherwise(F.col("doc.features"))
+    exploded = classified.select(
+        "poll_id", *carry, "rejected", F.when(rejected, F.col("body")).alias("body"),
+        F.posexplode(items).alias("pos", "feature"),
+    ).select("poll_id", F.col("pos").cast("int").alias("pos"), "feature", *carry, "rejected", "body")
+    flat = flatten_features(exploded, carry=[*carry, "rejected", "body"])
+    return flat.where(rejected | F.col("id").isNotNull())
+
+
 def repeat_listings(records: DataFrame) -> DataFrame:
     """``(poll_id, id, n_listings)`` for ids listed at two or more positions of one snapshot.
 
@@ -105,5 +122,6 @@ def repeat_listings(records: DataFrame) -> DataFrame:
 
 
 __all__ = ["classify_snapshots", "good_snapshots", "rejected_snapshots", "explode_features",
-           "flatten_features", "drop_missing_id", "observations", "repeat_listings",
+           "flatten_features", "drop_missing_id", "observations", "observations_and_rejects",
+           "repeat_listings",
            "CAPTURE_COLUMNS"]

@@ -6,8 +6,9 @@ snapshots -> reject unreadable ones -> explode and flatten features -> drop miss
 The only shuffle of the observations is the one change detection needs, keyed on
 ``(id, poll chunk)`` so that a heavily listed event is spread over many tasks.  Change
 detection reads the observations twice (the rows, and one last version per id and chunk),
-so a job that gives a work folder has them written there once as Parquet: the JSON is
-parsed once, and a lost executor re-reads typed columns instead of re-parsing documents.
+so a job that gives a work folder has them written there once as Parquet, together with
+the rejected snapshots and partitioned by that flag: each document is parsed once, and a
+lost executor re-reads typed columns instead of re-parsing documents.
 """
 
 from __future__ import annotations
@@ -18,7 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.operators.changes import chunk_bounds, chunk_count, detect_changes, with_chunk
-from seismolake.operators.features import classify_snapshots, observations, rejected_snapshots
+from seismolake.operators.features import (
+    classify_snapshots,
+    observations,
+    observations_and_rejects,
+    rejected_snapshots,
+)
 from seismolake.schemas import CAPTURE_COLUMNS
 from seismolake.sources.feed import spread_documents
 
@@ -31,9 +37,13 @@ class Capture:
     classified: DataFrame     # snapshots with their parsed document and rejected flag
     observations: DataFrame   # features with an id, flattened, with version and chunk
     changes: DataFrame        # emitted observations with version and chunk
+    written_rejects: DataFrame | None = None   # rejects read back from the work folder
 
     @property
     def rejects(self) -> DataFrame:
+        """``(poll_id, body)`` of each rejected snapshot."""
+        if self.written_rejects is not None:
+            return self.written_rejects
         return rejected_snapshots(self.classified)
 
     @property
@@ -52,9 +62,9 @@ def capture(snapshots: DataFrame, chunks: int | None = None,
     """Plan change capture over ``(poll_id, body)`` snapshots.
 
     ``chunks`` (by default one per ``POLLS_PER_CHUNK`` polls, at least 64) cuts the polls
-    into equal-count ranges for change detection.  With ``work_dir`` (a new folder in shared storage) the observations are written to
-    ``<work_dir>/observations`` at once and the rest of the plan reads them; without it
-    the whole capture stays lazy.
+    into equal-count ranges for change detection.  With ``work_dir`` (a new folder in
+    shared storage) the observations and rejects are written to ``<work_dir>/captured`` at
+    once and the rest of the plan reads them; without it the whole capture stays lazy.
     """
     poll_ids = snapshots.select("poll_id")
     if chunks is None:
@@ -62,16 +72,22 @@ def capture(snapshots: DataFrame, chunks: int | None = None,
     bounds = chunk_bounds(poll_ids, "poll_id", chunks)
     snaps = with_chunk(spread_documents(snapshots), "poll_id", bounds)
     classified = classify_snapshots(snaps)
-    obs = observations(classified, carry=["chunk"])
-    if work_dir is not None:
-        path = f"{work_dir}/observations"
-        obs.write.mode("errorifexists").parquet(path)
-        obs = snapshots.sparkSession.read.parquet(path)
+    written_rejects = None
+    if work_dir is None:
+        obs = observations(classified, carry=["chunk"])
+    else:
+        path = f"{work_dir}/captured"
+        (observations_and_rejects(classified, carry=["chunk"])
+         .write.mode("errorifexists").partitionBy("rejected").parquet(path))
+        both = snapshots.sparkSession.read.parquet(path)
+        flag = F.col("rejected").cast("boolean")      # a partition value reads back as text
+        obs = both.where(~flag).drop("rejected", "body")
+        written_rejects = both.where(flag).select("poll_id", "body")
     changes = detect_changes(obs, key="id", version="version", order=("poll_id", "pos"),
                              chunk="chunk")
     polls = with_chunk(poll_ids, "poll_id", bounds)
-    return Capture(polls=polls, classified=classified,
-                   observations=obs, changes=changes)
+    return Capture(polls=polls, classified=classified, observations=obs, changes=changes,
+                   written_rejects=written_rejects)
 
 
 def write_capture(result: Capture, out_dir: str) -> dict[str, str]:

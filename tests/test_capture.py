@@ -12,7 +12,7 @@ import pytest
 from seismolake.operators import changes as C
 from seismolake.operators import features as FE
 from seismolake.plans import jobs
-from seismolake.plans.capture import capture
+from seismolake.plans.capture import capture, write_capture
 
 import brute_capture as B
 
@@ -255,3 +255,16 @@ def test_many_chunks_keep_capture_exact(spark, case):
     data_dir, _, (_, expected) = case
     result = capture(jobs._snapshots(spark, data_dir), chunks=5000)
     assert result.changes.count() == len(expected)
+
+
+def test_written_rejects_and_changes_equal_plain_statement(spark, case, tmp_path):
+    """Capture with a work folder writes observations and rejects in one pass over the documents."""
+    data_dir, _, (rejected, expected) = case
+    result = capture(jobs._snapshots(spark, data_dir), work_dir=str(tmp_path / "work"))
+    assert "PartitionFilters: [isnotnull(rejected" in result.observations._jdf.queryExecution() \
+        .executedPlan().toString()
+    paths = write_capture(result, str(tmp_path / "out"))
+    got = spark.read.parquet(paths["rejects"])
+    assert got.columns == ["poll_id", "body"]
+    assert sorted(r.poll_id for r in got.collect()) == sorted(rejected)
+    assert spark.read.parquet(paths["changes"]).count() == len(expected)
