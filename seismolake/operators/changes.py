@@ -35,7 +35,7 @@ def chunk_bounds(df: DataFrame, column: str, chunks: int) -> list[float]:
     """Boundaries that cut the range of numeric ``column`` into about ``chunks`` equal-count buckets.
 
     Computed with ``approxQuantile``, one distributed pass over one column that returns at
-    most ``chunks - 1`` numbers to the driver.
+    most ``chunks - 1`` numbers to the Spark driver.
     """
     if chunks <= 1:
         return []

@@ -1,6 +1,6 @@
 """Schemas of the six shapes an event passes through.
 
-The flat record is the contract between capture and ingest: fourteen fields, all nullable,
+The flat record is the shape that capture and ingest share: fourteen fields, all nullable,
 with epoch-millisecond times.  The event table adds two timestamps.
 """
 
