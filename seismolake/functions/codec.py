@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from seismolake.schemas import FLAT_COLUMNS, FLAT_RECORD
 
 # Name of the field that holds the raw text of a value that is not a JSON object.
 CORRUPT_FIELD = "_unparsed"
 
-_DECODE_SCHEMA = FLAT_RECORD.add(CORRUPT_FIELD, "string")
+# A new struct: ``StructType.add`` would change the shared flat-record schema in place.
+_DECODE_SCHEMA = StructType([*FLAT_RECORD.fields, StructField(CORRUPT_FIELD, StringType())])
 
 
 def decode_utf8(data: Column) -> Column:

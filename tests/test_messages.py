@@ -116,3 +116,11 @@ def test_topic_changes_equal_a_plain_statement(spark, request, folder):
     got = jobs.topic_changes_job(spark, data_dir)
     assert got.columns == ["topic", "partition", "offset", "id", "updated"]
     assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def test_decoding_leaves_the_flat_record_schema_alone():
+    from seismolake.functions import codec
+    from seismolake.schemas import FLAT_COLUMNS, FLAT_RECORD
+
+    assert FLAT_RECORD.fieldNames() == FLAT_COLUMNS
+    assert codec._DECODE_SCHEMA.fieldNames() == [*FLAT_COLUMNS, codec.CORRUPT_FIELD]
