@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from seismolake.session import run_dir
 
-# Bytes of text handled at once inside a task; a longer single text is handled alone.
-BATCH_BYTES = 4 << 20
+# Bytes of text handled at once inside a task; a longer single text is handled alone.  Arrays of
+# this many 64-bit values stay near the processor's caches.
+BATCH_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -57,7 +58,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """``base ** k`` modulo 2**64 for k below ``n``, kept and grown between calls."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        have = np.full(max(n, BATCH_BYTES + 1024), base, np.uint64)
+        have = np.full(max(2 * n, BATCH_BYTES), base, np.uint64)
         have[0] = 1
         _powers[base] = have = np.multiply.accumulate(have)
     return have[:n]

@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,6 +109,7 @@ def shingle_weights(docs: DataFrame, text_col: str) -> np.ndarray:
     return (np.log((n + 1.0) / (df.ravel() + 1.0)) + 1.0).astype(np.float32)
 
 
+@functools.cache
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Random draws r, log c and beta of the sampling scheme, and a multiplier per sample."""
     rng = np.random.default_rng(20)
