@@ -117,6 +117,18 @@ def by_size(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Recor
             yield batch.slice(low, high - low)
 
 
+def hashed_words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every word of many texts, read in parts of ``BATCH_BYTES``."""
+    rows, hashes, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for batch in by_size(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text"):
+        t = Texts(batch.column("text"), table)
+        row, start, end = t.words()
+        rows.append(row + at)
+        hashes.append(t.hashes(start, end))
+        at += t.rows
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
 def with_columns(docs: DataFrame, text_col: str, fields: dict[str, str],
                  compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """``docs`` with the columns ``fields`` (name to SQL type) that ``compute`` makes per batch.

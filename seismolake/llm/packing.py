@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.llm.arrays import Texts, plain_words
+from seismolake.llm.arrays import hashed_words, plain_words
 
 # Splits a text into the pieces within which byte pairs are merged.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,10 +40,9 @@ class Index:
     """BM25 over a few thousand texts: postings sorted by term, weights computed once."""
 
     def __init__(self, texts: pa.Array):
-        t = Texts(texts, _TABLE)
-        row, start, end = t.words()
-        self.docs = t.rows
-        term = np.unique(t.hashes(start, end), return_inverse=True)[1].astype(np.int64)
+        row, word = hashed_words(texts, _TABLE)
+        self.docs = len(texts)
+        term = np.unique(word, return_inverse=True)[1].astype(np.int64)
         pair, times = np.unique(term * self.docs + row, return_counts=True)
         term, doc = np.divmod(pair, max(self.docs, 1))
         df = np.bincount(term)
@@ -118,8 +117,8 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = 2048, end_id: in
         table = table.sort_by("doc_id").combine_chunks()
         texts = table.column("text").combine_chunks()
         texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-        encode = _encoding(shared.value).encode_ordinary
-        ids = [np.array([*encode(text or ""), end_id], "<u4") for text in texts.to_pylist()]
+        encode = _encoding(shared.value).encode_to_numpy
+        ids = [np.append(encode(text or ""), end_id).astype("<u4") for text in texts.to_pylist()]
         pieces = list(fill_sequences([len(x) for x in ids], window, Index(texts).neighbours))
         doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces, strict=True))
         shard = table.column("shard")[0].as_py()
@@ -128,6 +127,6 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = 2048, end_id: in
             pa.array([ids[d][s:s + n].tobytes() for d, s, n, _, _ in pieces], pa.binary()),
             np.array([len(x) for x in ids])[doc], sequence + (shard << 32), offset], names=names)
 
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"))
+    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards)).alias("shard"))
     return dealt.groupBy("shard").applyInArrow(
         pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
