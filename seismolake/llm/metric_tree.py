@@ -20,80 +20,92 @@ from pyspark.sql import functions as F
 
 from seismolake.llm.arrays import written
 
-PAGE = 256                  # objects in a leaf, and most children of a node
+PAGE = 512                  # objects in a leaf, and most children of a node
 SHARD_ROWS = 25_000
 BLOCK_ROWS = 2_000          # queries that one task answers
 
 
 class Node(NamedTuple):
-    """A page.  A leaf has objects, an inner node has child pages; ``near`` holds the distances
-    of either to this node's routing object, ``radius`` covers all objects below."""
+    """A page.  A leaf holds the objects ``first`` to ``last``, an inner node child pages.
 
-    router: int
+    ``near`` has the distances of either to this node's routing object ``router``, and
+    ``radius`` covers all objects below.
+    """
+
+    router: np.ndarray
     radius: float
     near: np.ndarray
-    objects: np.ndarray | None
+    first: int
+    last: int
     children: list[Node]
 
 
 class MTree:
+    """Objects are stored in the order of the leaves, so that a page is read in one piece."""
+
     def __init__(self, vectors: np.ndarray, ids: np.ndarray):
         squares = (vectors ** 2).sum(axis=1)
         self.longest = squares.max()
-        self.vectors, self.ids = vectors, ids
         self.points = np.concatenate([vectors, np.sqrt(self.longest - squares)[:, None]], axis=1)
         self.rng = np.random.default_rng(3)
+        self.order: list[np.ndarray] = []
+        self.filed = 0
         self.root = self._page(np.arange(len(ids)))
-
-    def _distances(self, objects: np.ndarray, router: int) -> np.ndarray:
-        return np.sqrt(((self.points[objects] - self.points[router]) ** 2).sum(axis=1))
+        order = np.concatenate(self.order)
+        self.vectors, self.ids = vectors[order], ids[order]
 
     def _page(self, objects: np.ndarray) -> Node:
         """Bulk load: objects go to the nearest of a few routing objects, level by level."""
-        middle = self.points[objects].mean(axis=0)
-        router = int(objects[np.argmin(((self.points[objects] - middle) ** 2).sum(axis=1))])
+        points = self.points[objects]
+        router = points[np.argmin(((points - points.mean(axis=0)) ** 2).sum(axis=1))]
+        near = np.sqrt(((points - router) ** 2).sum(axis=1))
+        first = self.filed
         if len(objects) <= PAGE:
-            near = self._distances(objects, router)
-            return Node(router, float(near.max()), near, objects, [])
+            self.order.append(objects)
+            self.filed += len(objects)
+            return Node(router, float(near.max()), near, first, self.filed, [])
         count = min(PAGE, -(-2 * len(objects) // PAGE))
         routers = self.points[self.rng.choice(objects, count, replace=False)]
-        to_routers = (routers ** 2).sum(axis=1) - 2 * self.points[objects] @ routers.T
-        nearest = to_routers.argmin(axis=1)
+        nearest = ((routers ** 2).sum(axis=1) - 2 * points @ routers.T).argmin(axis=1)
         groups = [objects[nearest == k] for k in range(count)]
         if max(map(len, groups)) == len(objects):       # equal vectors cannot be told apart
             groups = np.array_split(objects, count)
         children = [self._page(g) for g in groups if len(g)]
-        near = self._distances(np.array([c.router for c in children]), router)
-        return Node(router, float(self._distances(objects, router).max()), near, None, children)
+        apart = np.sqrt(((np.stack([c.router for c in children]) - router) ** 2).sum(axis=1))
+        return Node(router, float(near.max()), apart, first, self.filed, children)
 
     def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best (scores, ids) but ``own``, ties to the smaller id."""
         square = float(query @ query)
         slack = 1e-6 * (1 + np.sqrt(square + self.longest))
         point = np.append(query, 0.0)
-        distance = lambda rows: np.sqrt(((self.points[rows] - point) ** 2).sum(axis=-1))
+        distance = lambda router: float(np.sqrt(((router - point) ** 2).sum()))
         scores, ids = np.zeros(0), np.zeros(0, np.int64)
         reach = np.inf                                  # the k-th best distance so far
-        first = float(distance(self.root.router))
+        first = distance(self.root.router)
         queue, ticket = [(max(0.0, first - self.root.radius), 0, first, self.root)], 0
         while queue:
             bound, _, to_router, node = heapq.heappop(queue)
             if bound > reach + slack:
                 break
             hopeful = np.abs(to_router - node.near)
-            if node.objects is None:
+            if node.children:
                 for child, gap in zip(node.children, hopeful.tolist(), strict=True):
                     if gap - child.radius <= reach + slack:
-                        to_child = float(distance(child.router))
+                        to_child = distance(child.router)
                         least = max(0.0, to_child - child.radius)
                         if least <= reach + slack:
                             ticket += 1
                             heapq.heappush(queue, (least, ticket, to_child, child))
                 continue
-            rows = node.objects[hopeful <= reach + slack]
-            rows = rows[self.ids[rows] != own]
-            scores = np.concatenate([scores, self.vectors[rows] @ query])
-            ids = np.concatenate([ids, self.ids[rows]])
+            rows = slice(node.first, node.last)
+            hopeful = hopeful <= reach + slack
+            if 2 * hopeful.sum() < len(hopeful):        # worth gathering the rest apart
+                rows = node.first + np.flatnonzero(hopeful)
+            found, of = self.vectors[rows] @ query, self.ids[rows]
+            least = scores.min() if len(scores) >= k else -np.inf
+            better = (found >= least) & (of != own)
+            scores, ids = np.concatenate([scores, found[better]]), np.concatenate([ids, of[better]])
             if len(scores) > k:
                 cut = np.partition(scores, len(scores) - k)[len(scores) - k]
                 kept = scores >= cut
