@@ -104,6 +104,10 @@ class Texts:
         return mix((self._sums[end] - self._sums[start]) * inverse[start]
                    + (end - start).astype(np.uint64))
 
+    def forget_hashes(self) -> None:
+        """Free the sums that ``hashes`` keeps, eight bytes for each byte of text."""
+        self._sums = None
+
 
 def by_size(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``BATCH_BYTES`` in each; no row is left out."""

@@ -54,6 +54,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     parts += [t.hashes(start, np.minimum(start + k, end)) + np.uint64(k) for k in BEGINNINGS]
     parts += [t.hashes(np.maximum(end - k, start), end) + np.uint64(16 + k) for k in ENDINGS]
     features = (np.stack(parts, axis=1) % np.uint64(SLOTS)).astype(np.int32)
+    t.forget_hashes()
     # Slot 0 says nothing: a word that is no longer than a part of that length lacks the part.
     features[:, 1:][(end - start)[:, None] <= np.array(BEGINNINGS + ENDINGS)] = 0
     stops = np.cumsum(_STOPS[t.raw]) if len(t.raw) else np.zeros(0, np.int64)
@@ -194,8 +195,8 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = 30) -> Model:
     return Model(weights, moves, document)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, usable: F.Column | None = None, toxic_rows: int = 1200,
-                   other_rows: int = 2400, longest_text: int = 30_000) -> tuple[list[str], np.ndarray]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, usable: F.Column | None = None, toxic_rows: int = 800,
+                   other_rows: int = 1600, longest_text: int = 20_000) -> tuple[list[str], np.ndarray]:
     """A bounded sample of labelled texts for training, the same in every run.
 
     At most ``toxic_rows`` and ``other_rows`` documents, those with the smallest hashed ids, of
