@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from seismolake.schemas import FLAT_COLUMNS, FLAT_RECORD
 
 # Name of the field that holds the raw text of a value that is not a JSON object.
 CORRUPT_FIELD = "_unparsed"
 
-# A new struct: ``StructType.add`` would change the shared flat-record schema in place.
-_DECODE_SCHEMA = StructType([*FLAT_RECORD.fields, StructField(CORRUPT_FIELD, StringType())])
+# Names that are numbers in the flat record with a fraction.
+_DOUBLES = frozenset(f.name for f in FLAT_RECORD.fields if isinstance(f.dataType, DoubleType))
 
 
 def decode_utf8(data: Column) -> Column:
@@ -28,38 +28,47 @@ def is_valid_json(text: Column) -> Column:
 
 
 def starts_object(text: Column) -> Column:
-    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
 
 
-def parse_record(text: Column) -> Column:
-    """Parse JSON text into the flat record plus a field that is set when the text is not an object.
+def parse_object(text: Column, schema) -> Column:
+    """``text`` as a struct of ``schema`` if it is exactly one JSON object, else null.
 
-    Permissive parsing never drops a message: a field of the wrong type is null on its
-    own, integers widen to doubles, a number read into a string field keeps its text and
-    the NaN token gives NaN.  Invalid text, arrays and scalars give all fields null and the
-    raw text in ``_unparsed``.  Empty and null input give a null struct.
+    The text is parsed as the only element of an array, so anything before or after the
+    object makes it invalid.  A field of the wrong type is null on its own.
     """
-    return F.from_json(text, _DECODE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
-def is_json_object(parsed: Column, text: Column) -> Column:
-    """True when ``text``, parsed by ``parse_record``, is a JSON object.
+def parse_record(text: Column) -> Column:
+    """Parse JSON text into the flat record; null when the text is not one JSON object.
 
-    A field of the wrong type also sets ``_unparsed``, so flagged rows (few) are checked
-    again: valid JSON that opens with a brace is an object with a bad field.
+    Integers widen to doubles, a number read into a string field keeps its text and the NaN
+    token gives NaN.  Invalid text, arrays, scalars, empty and null input give null.
     """
-    flagged = parsed[CORRUPT_FIELD].isNotNull()
-    return F.coalesce(
-        parsed.isNotNull() & (~flagged | (is_valid_json(text) & starts_object(text))),
-        F.lit(False),
-    )
+    return parse_object(text, ArrayType(FLAT_RECORD))
+
+
+def is_json_object(parsed: Column, text: Column) -> Column:
+    """True when ``text``, parsed by ``parse_record``, is a JSON object."""
+    return parsed.isNotNull()
 
 
 def record_fields(parsed: Column, text: Column) -> list[Column]:
-    """The fourteen flat fields of a parsed record, null when the text is not an object."""
-    ok = is_json_object(parsed, text)
-    return [F.when(ok, parsed[name]).alias(name) for name in FLAT_COLUMNS]
+    """The fourteen flat fields of a parsed record, null when the text is not an object.
+
+    The parser reads the quoted words NaN and Infinity as numbers; those are null here, like
+    any other quoted number.
+    """
+    def field(name: str) -> Column:
+        value = parsed[name]
+        if name in _DOUBLES:
+            unusual = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+            value = F.when(~(unusual & text.rlike(rf'"{name}"\s*:\s*"')) | value.isNull(), value)
+        return value.alias(name)
+
+    return [field(name) for name in FLAT_COLUMNS]
 
 
 def encode_record(*columns: str) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.functions.codec import is_valid_json, starts_object
+from seismolake.functions.codec import is_valid_json, parse_object, starts_object
 from seismolake.functions.features import (
     parse_feature,
     parse_properties,
@@ -21,24 +21,21 @@ from seismolake.functions.features import (
 )
 from seismolake.schemas import CAPTURE_COLUMNS, PROPERTY_COLUMNS
 
-_BAD = "_bad"
-_DOC_SCHEMA = f"features array<string>, {_BAD} string"
-
-
-def _parse_document(body: Column) -> Column:
-    return F.from_json(body, _DOC_SCHEMA, {"columnNameOfCorruptRecord": _BAD})
+_DOC_SCHEMA = "array<struct<features: array<string>>>"
 
 
 def classify_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed document) and ``rejected`` to ``(poll_id, body)`` rows.
 
-    Rejected: text that is not JSON (truncated, an HTML page, white space only), or a JSON
+    Rejected: text that is not JSON (truncated, an HTML page, white space only, an object with
+    more text after it), or a JSON
     object whose ``features`` is present, not null and not an array.  Not rejected: ``{}``,
     a null ``features``, an empty body, and JSON that is not an object; they hold no
     features.  The slower validity check runs only on the few documents the main parse flags.
     """
-    doc = _parse_document(F.col("body"))
-    flagged = doc.isNull() | doc[_BAD].isNotNull()
+    doc = parse_object(F.col("body"), _DOC_SCHEMA)
+    no_list = doc["features"].isNull() & F.get_json_object("body", "$.features").isNotNull()
+    flagged = doc.isNull() | no_list
     empty = F.coalesce(F.col("body") == F.lit(""), F.lit(True))
     non_object_json = is_valid_json(F.col("body")) & ~starts_object(F.col("body"))
     rejected = F.when(~flagged, F.lit(False)).when(empty, F.lit(False)).otherwise(~non_object_json)

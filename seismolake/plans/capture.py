@@ -77,10 +77,11 @@ def capture(snapshots: DataFrame, chunks: int | None = None,
         obs = observations(classified, carry=["chunk"])
     else:
         path = f"{work_dir}/captured"
-        (observations_and_rejects(classified, carry=["chunk"])
-         .write.mode("errorifexists").partitionBy("rejected").parquet(path))
-        both = snapshots.sparkSession.read.parquet(path)
-        flag = F.col("rejected").cast("boolean")      # a partition value reads back as text
+        found = observations_and_rejects(classified, carry=["chunk"])
+        found.write.mode("errorifexists").partitionBy("rejected").parquet(path)
+        # With its schema given, the folder also reads back when a quiet feed left no file.
+        both = snapshots.sparkSession.read.schema(found.schema).parquet(path)
+        flag = F.col("rejected")
         obs = both.where(~flag).drop("rejected", "body")
         written_rejects = both.where(flag).select("poll_id", "body")
     changes = detect_changes(obs, key="id", version="version", order=("poll_id", "pos"),

@@ -437,7 +437,7 @@ def sql_query_job(spark, data_dir, text: str | None = None, args: dict | None =
     """Run analyst SQL against the registered event table; ``{table}`` names it."""
     configure(spark)
     name = _register(spark, table_path(data_dir, "quake_events"), run_dir(spark, "sql"))
-    sql = (text or DEFAULT_ANALYST_SQL).format(table=catalog.quote_name(name))
+    sql = (text or DEFAULT_ANALYST_SQL).replace("{table}", catalog.quote_name(name))
     return catalog.sql_query(spark, sql, args if args is not None else {"min_mag": 0.0})
 
 

@@ -9,7 +9,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from seismolake.functions import codec
 from seismolake.functions.times import event_time, when_utc
 from seismolake.operators import messages as M
 from seismolake.plans import jobs
@@ -121,4 +120,3 @@ def test_topic_changes_equal_a_plain_statement(spark, request, folder):
 
 def test_decoding_leaves_the_flat_record_schema_alone():
     assert FLAT_RECORD.fieldNames() == FLAT_COLUMNS
-    assert codec._DECODE_SCHEMA.fieldNames() == [*FLAT_COLUMNS, codec.CORRUPT_FIELD]
