@@ -68,8 +68,9 @@ class MTree:
         routers = self.points[self.rng.choice(objects, count, replace=False)]
         nearest = ((routers ** 2).sum(axis=1) - 2 * points @ routers.T).argmin(axis=1)
         groups = [objects[nearest == k] for k in range(count)]
-        if max(map(len, groups)) == len(objects):       # equal vectors cannot be told apart
-            groups = np.array_split(objects, count)
+        # Equal vectors cannot be told apart: a group of most objects is cut into full pages.
+        groups = [part for g in groups for part in
+                  (np.array_split(g, -(-len(g) // PAGE)) if 2 * len(g) > len(objects) else [g])]
         children = [self._page(g) for g in groups if len(g)]
         apart = np.sqrt(((np.stack([c.router for c in children]) - router) ** 2).sum(axis=1))
         return Node(router, float(near.max()), apart, first, self.filed, children)
@@ -107,8 +108,7 @@ class MTree:
             better = (found >= least) & (of != own)
             scores, ids = np.concatenate([scores, found[better]]), np.concatenate([ids, of[better]])
             if len(scores) > k:
-                cut = np.partition(scores, len(scores) - k)[len(scores) - k]
-                kept = scores >= cut
+                kept = np.lexsort((ids, -scores))[:k]
                 scores, ids = scores[kept], ids[kept]
             if len(scores) >= k:
                 reach = np.sqrt(max(0.0, square + self.longest - 2 * scores.min()))
