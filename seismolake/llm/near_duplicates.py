@@ -11,6 +11,7 @@
    further bands stand next to each other.
 4. The exact weighted Jaccard similarity of each pair decides, and groups are the connected
    components of the pairs that pass.
+5. Members of one bucket that are still apart meet more of each other in a second pass.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ HASHES = BANDS * ROWS
 SLOTS = 1 << 19            # hashed document frequencies
 DRAWS = 1 << 16            # shared random draws per sample
 BLOCK = 1 << 13            # slots summed in one group
+REACH = 16                 # neighbours that a document still apart meets on each side in the second pass
 
 
 def _folded_spaces() -> np.ndarray:
@@ -166,49 +168,55 @@ def sketches(docs: DataFrame, idf: np.ndarray, id_col: str, text_col: str) -> Da
         run, f"id {kind}, digest long, " + ", ".join(f"b{b} long" for b in range(BANDS)))
 
 
-def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Neighbours under one band key: ``a`` < ``b``, each pair once.
-
-    The sort is over the cluster and includes the following bands' keys and the id, so a bucket
-    of any size is spread over tasks.  Each task also hands on its first and last row, and the
-    last of one task is paired with the first of the next.
-    """
+def banded(distinct: DataFrame) -> DataFrame:
+    """A row for each band of every document: ``band``, its key ``k0``, the next three bands' keys, ``id``, ``root``."""
     turned = [F.struct(F.lit(b).alias("band"), *[F.col(f"b{(b + k) % BANDS}").alias(f"k{k}") for k in range(4)])
               for b in range(BANDS)]
-    order = ["band", "k0", "k1", "k2", "k3", "id"]
-    rows = distinct.select("id", F.explode(F.array(*turned)).alias("x")).select("x.*", "id")
+    return distinct.select("id", F.explode(F.array(*turned)).alias("x")).select("x.*", "id", F.col("id").alias("root"))
+
+
+def neighbour_pairs(rows: DataFrame, *order: str, reach: int = 1) -> DataFrame:
+    """Rows under one band key, at most ``reach`` apart, with different roots: ``band``, ``k0`` and ``a`` < ``b``.
+
+    The sort is over the cluster and includes ``order`` and the id, so a bucket of any size is
+    spread over tasks.  Each task also hands on its first and last row, and the last of one task
+    is paired with the first of the next.
+    """
+    order = ("band", "k0", *order, "id")
+    columns = ["edge", "band", "k0", "a", "b", "root"]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        columns = ["edge", "band", "k0", "a", "b"]
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            band, key, ids = (batch.column(c).to_numpy() for c in ("band", "k0", "id"))
+            band, key, ids, root = (batch.column(c).to_numpy() for c in ("band", "k0", "id", "root"))
             if last is None:
-                yield pa.RecordBatch.from_arrays([pa.array([1], pa.int32()), band[:1], key[:1], ids[:1], ids[:1]],
-                                                 names=columns)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([1], pa.int32()), band[:1], key[:1], ids[:1], ids[:1], root[:1]], names=columns)
             else:
-                band, key, ids = (np.concatenate([x, y]) for x, y in zip(last, (band, key, ids), strict=True))
-            same = np.flatnonzero((band[1:] == band[:-1]) & (key[1:] == key[:-1]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.zeros(len(same), np.int32)), band[same], key[same],
-                 np.minimum(ids[same], ids[same + 1]), np.maximum(ids[same], ids[same + 1])], names=columns)
-            last = band[-1:], key[-1:], ids[-1:]
+                band, key, ids, root = (np.concatenate([x, y])
+                                        for x, y in zip(last, (band, key, ids, root), strict=True))
+            for k in range(1, min(reach, len(ids) - 1) + 1):
+                near = np.flatnonzero((band[k:] == band[:-k]) & (key[k:] == key[:-k]) & (root[k:] != root[:-k]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.zeros(len(near), np.int32)), band[near], key[near], np.minimum(ids[near], ids[near + k]),
+                     np.maximum(ids[near], ids[near + k]), root[near]], names=columns)
+            last = band[-reach:], key[-reach:], ids[-reach:], root[-reach:]
         if last is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([2], pa.int32()), *last, last[2]], names=columns)
+            band, key, ids, root = (x[-1:] for x in last)
+            yield pa.RecordBatch.from_arrays([pa.array([2], pa.int32()), band, key, ids, ids, root], names=columns)
 
     found = written(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                    .mapInArrow(pair, "edge int, band int, k0 long, a long, b long")
+                    .select("band", "k0", "id", "root")
+                    .mapInArrow(pair, "edge int, band int, k0 long, a long, b long, root long")
                     .withColumn("part", F.spark_partition_id()), "near-pairs")
-    inner = found.filter("edge = 0").select("a", "b")
     # Two rows for each task: the last of one meets the first of the next.
-    ends = found.filter("edge > 0")
     follow = Window.orderBy("part", "edge")
-    across = (ends.withColumn("then", F.lead(F.struct("band", "k0", "a")).over(follow))
-              .filter("edge = 2 and then.band = band and then.k0 = k0 and then.a != a")
-              .select(F.least("a", "then.a").alias("a"), F.greatest("a", "then.a").alias("b")))
-    return inner.union(across).distinct()
+    across = (found.filter("edge > 0").withColumn("then", F.lead(F.struct("band", "k0", "a", "root")).over(follow))
+              .filter("edge = 2 and then.band = band and then.k0 = k0 and then.root != root")
+              .select("band", "k0", F.least("a", "then.a").alias("a"), F.greatest("a", "then.a").alias("b")))
+    return found.filter("edge = 0").select("band", "k0", "a", "b").union(across)
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
@@ -266,6 +274,25 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def linked_roots(distinct: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """``id`` and ``root`` of every document that is similar to another.
+
+    The first pass pairs neighbours in the order of the further bands.  In the second, members of
+    a bucket that are still in different groups meet up to ``REACH`` others on each side in a
+    random order, so an outlier of a large group meets many of its members.
+    """
+    first = neighbour_pairs(banded(distinct), "k1", "k2", "k3")
+    members = written(first.select("band", "k0", F.explode(F.array("a", "b")).alias("id")).distinct(), "near-members")
+    texts = written(texts.join(members.select("id").distinct(), "id", "left_semi"), "near-texts")
+    tested = first.select("a", "b").distinct()
+    links = written(similar_pairs(tested, texts, idf, threshold), "near-links")
+    apart = members.join(components(links), "id", "left").select(
+        "band", "k0", "id", F.coalesce("root", "id").alias("root"), F.xxhash64("id").alias("place"))
+    untested = (neighbour_pairs(apart, "place", reach=REACH).select("a", "b").distinct()
+                .join(tested, ["a", "b"], "left_anti"))
+    return components(links.union(similar_pairs(untested, texts, idf, threshold)))
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """``id_col`` and ``class_id``, the smallest id of its group, for every row of ``docs``.
@@ -280,10 +307,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str =
     keys = [f"b{b}" for b in range(BANDS)]
     distinct = (drawn.filter("id is not null").groupBy("digest")
                 .agg(F.min("id").alias("id"), *[F.min(k).alias(k) for k in keys]))
-    pairs = candidate_pairs(distinct)
-    texts = rows.filter("doc is not null").select(F.col("doc").alias("id"), "text")
-    links = similar_pairs(pairs, texts, idf, threshold)
-    roots = components(links)
+    roots = linked_roots(distinct, rows.filter("doc is not null").select(F.col("doc").alias("id"), "text"),
+                         idf, threshold)
     classes = (distinct.select("digest", "id").join(roots, "id", "left")
                .select("digest", F.coalesce("root", "id").alias("class_id")))
     # Hot digests (many copies of one text) are split by the engine's skew handling of joins.
