@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from seismolake.llm.arrays import hashed_words, plain_words
 
 # Splits a text into the pieces within which byte pairs are merged.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 SHARD_ROWS = 2000
 QUERY_TERMS = 48            # a seed is looked up by its strongest words
@@ -33,7 +33,10 @@ _TABLE = plain_words()
 @functools.cache
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=pairs, special_tokens={})
+    # With no special token at all, the search for one stops at every character.  This one is never
+    # allowed, so a text that holds it is read like any other.
+    special = {"<end of text>": max(pairs.values()) + 1}
+    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=pairs, special_tokens=special)
 
 
 class Index:
@@ -118,7 +121,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = 2048, end_id: in
         texts = table.column("text").combine_chunks()
         texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
         encode = _encoding(shared.value).encode_to_numpy
-        ids = [np.append(encode(text or ""), end_id).astype("<u4") for text in texts.to_pylist()]
+        ids = [np.append(encode(text or "", disallowed_special=()), end_id).astype("<u4") for text in texts.to_pylist()]
         pieces = list(fill_sequences([len(x) for x in ids], window, Index(texts).neighbours))
         doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces, strict=True))
         shard = table.column("shard")[0].as_py()

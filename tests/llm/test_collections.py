@@ -95,7 +95,7 @@ def test_packing_gives_every_id_back_once(spark):
     from tokenizers import Tokenizer
 
     draw = random.Random(1)
-    texts = ["", None, "é\n\n  x\t'll 12345", "a" * 3000, " ".join(f"word{draw.randint(0, 99)}" for _ in range(5000))]
+    texts = ["", None, "é\n\n  x\t'll 12345 <end of text> \n ", "a" * 3000, " ".join(f"word{draw.randint(0, 99)}" for _ in range(5000))]
     texts += [" ".join(f"t{draw.randint(0, 300)}" for _ in range(draw.randint(1, 400))) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = pack_documents(docs, ranks_file()).collect()
