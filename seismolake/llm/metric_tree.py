@@ -3,13 +3,13 @@
 With one more component, sqrt(M^2 - |x|^2) for M the longest vector, all vectors have one length,
 and the largest inner products are the smallest distances to the query.  Each shard of vectors
 is indexed by an M-tree: pages of objects under a routing object with a covering radius, each
-with its distance to the parent.  Best-first search opens the page with the smallest possible
-distance next, and the triangle inequality over stored distances saves most computations.
+with its distance to the parent.  Best-first search opens the pages with the smallest possible
+distance next, and the triangle inequality over stored distances saves computations.  A block of
+queries is answered together, so that a page is read once for all queries that open it.
 """
 
 from __future__ import annotations
 
-import heapq
 from typing import NamedTuple
 
 import numpy as np
@@ -22,26 +22,26 @@ from seismolake.llm.arrays import written
 
 PAGE = 512                  # objects in a leaf, and most children of a node
 SHARD_ROWS = 25_000
-BLOCK_ROWS = 2_000          # queries that one task answers
+BLOCK_ROWS = 10_000         # queries that one task answers
 
 
 class Node(NamedTuple):
     """A page.  A leaf holds the objects ``first`` to ``last``, an inner node child pages.
 
-    ``near`` has the distances of either to this node's routing object ``router``, and
-    ``radius`` covers all objects below.
+    ``near`` has the distances of either to this node's routing object, in rising order in a leaf.
     """
 
-    router: np.ndarray
-    radius: float
     near: np.ndarray
     first: int
     last: int
-    children: list[Node]
+    children: np.ndarray
 
 
 class MTree:
-    """Objects are stored in the order of the leaves, so that a page is read in one piece."""
+    """Objects are stored in the order of the leaves, so that a page is read in one piece.
+
+    ``routers`` and ``radii`` have each page's routing object and the radius that covers all below it.
+    """
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray):
         squares = (vectors ** 2).sum(axis=1)
@@ -50,70 +50,125 @@ class MTree:
         self.rng = np.random.default_rng(3)
         self.order: list[np.ndarray] = []
         self.filed = 0
-        self.root = self._page(np.arange(len(ids)))
+        self.nodes: list[Node | None] = []
+        routers: list[np.ndarray] = []
+        radii: list[float] = []
+        self._page(np.arange(len(ids)), routers, radii)
+        self.routers, self.radii = np.stack(routers), np.array(radii)
         order = np.concatenate(self.order)
         self.vectors, self.ids = vectors[order], ids[order]
 
-    def _page(self, objects: np.ndarray) -> Node:
+    def _page(self, objects: np.ndarray, routers: list[np.ndarray], radii: list[float]) -> int:
         """Bulk load: objects go to the nearest of a few routing objects, level by level."""
         points = self.points[objects]
         router = points[np.argmin(((points - points.mean(axis=0)) ** 2).sum(axis=1))]
         near = np.sqrt(((points - router) ** 2).sum(axis=1))
-        first = self.filed
+        number, first = len(self.nodes), self.filed
+        self.nodes.append(None)
+        routers.append(router)
+        radii.append(float(near.max()))
         if len(objects) <= PAGE:
-            self.order.append(objects)
+            rising = np.argsort(near, kind="stable")
+            self.order.append(objects[rising])
             self.filed += len(objects)
-            return Node(router, float(near.max()), near, first, self.filed, [])
+            self.nodes[number] = Node(near[rising], first, self.filed, np.zeros(0, np.int64))
+            return number
         count = min(PAGE, -(-2 * len(objects) // PAGE))
-        routers = self.points[self.rng.choice(objects, count, replace=False)]
-        nearest = ((routers ** 2).sum(axis=1) - 2 * points @ routers.T).argmin(axis=1)
+        drawn = self.points[self.rng.choice(objects, count, replace=False)]
+        nearest = ((drawn ** 2).sum(axis=1) - 2 * points @ drawn.T).argmin(axis=1)
         groups = [objects[nearest == k] for k in range(count)]
         # Equal vectors cannot be told apart: a group of most objects is cut into full pages.
         groups = [part for g in groups for part in
                   (np.array_split(g, -(-len(g) // PAGE)) if 2 * len(g) > len(objects) else [g])]
-        children = [self._page(g) for g in groups if len(g)]
-        apart = np.sqrt(((np.stack([c.router for c in children]) - router) ** 2).sum(axis=1))
-        return Node(router, float(near.max()), apart, first, self.filed, children)
-
-    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best (scores, ids) but ``own``, ties to the smaller id."""
-        square = float(query @ query)
-        slack = 1e-6 * (1 + np.sqrt(square + self.longest))
-        point = np.append(query, 0.0)
-        distance = lambda router: float(np.sqrt(((router - point) ** 2).sum()))
-        scores, ids = np.zeros(0), np.zeros(0, np.int64)
-        reach = np.inf                                  # the k-th best distance so far
-        first = distance(self.root.router)
-        queue, ticket = [(max(0.0, first - self.root.radius), 0, first, self.root)], 0
-        while queue:
-            bound, _, to_router, node = heapq.heappop(queue)
-            if bound > reach + slack:
+        children = np.array([self._page(g, routers, radii) for g in groups if len(g)])
+        apart = np.sqrt(((np.stack([routers[c] for c in children]) - router) ** 2).sum(axis=1))
+        self.nodes[number] = Node(apart, first, self.filed, children)
+        return number
+
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row of ``queries``, id and score of each query's ``k`` best objects, ties to the smaller id.
+
+        Objects with the query's ``own`` id are left out.  Every query opens its nearest pages
+        first: one, then two, then four, until none can hold a better object.  Queries that open
+        the same page share one matrix product.
+        """
+        squares = (queries ** 2).sum(axis=1)
+        slack = 1e-6 * (1 + np.sqrt(squares + self.longest))
+        points = np.pad(queries, ((0, 0), (0, 1)))
+        # Partial sums below 2^24 are exact in single precision, which is twice as fast.
+        exact = np.float32 if self.longest * squares.max() < 2.0 ** 48 else np.float64
+        stored, asked = self.vectors.astype(exact), queries.astype(exact)
+        scores, ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
+        limit = np.full(len(queries), np.inf)           # the k-th best distance so far, with slack
+
+        def distances(asking: np.ndarray, pages: np.ndarray) -> np.ndarray:
+            routers = self.routers[pages]
+            products = points[asking] @ routers.T
+            return np.sqrt(np.maximum(0.0, squares[asking, None] + (routers ** 2).sum(axis=1) - 2 * products))
+
+        everyone = np.arange(len(queries))
+        to_router = np.zeros((len(queries), len(self.nodes)))
+        waiting = np.full(to_router.shape, np.inf)      # least distance to anything in a page not yet opened
+        to_router[:, :1] = distances(everyone, np.zeros(1, np.int64))
+        waiting[:, 0] = np.maximum(0.0, to_router[:, 0] - self.radii[0])
+        width = 1
+        while True:
+            waiting[waiting > limit[:, None]] = np.inf
+            width = min(width, len(self.nodes))
+            nearest = np.argpartition(waiting, width - 1, axis=1)[:, :width]
+            asking, page = np.repeat(everyone, width), nearest.ravel()
+            open_ = np.isfinite(waiting[asking, page])
+            asking, page = asking[open_], page[open_]
+            if not len(page):
                 break
-            hopeful = np.abs(to_router - node.near)
-            if node.children:
-                for child, gap in zip(node.children, hopeful.tolist(), strict=True):
-                    if gap - child.radius <= reach + slack:
-                        to_child = distance(child.router)
-                        least = max(0.0, to_child - child.radius)
-                        if least <= reach + slack:
-                            ticket += 1
-                            heapq.heappush(queue, (least, ticket, to_child, child))
-                continue
-            rows = slice(node.first, node.last)
-            hopeful = hopeful <= reach + slack
-            if 2 * hopeful.sum() < len(hopeful):        # worth gathering the rest apart
-                rows = node.first + np.flatnonzero(hopeful)
-            found, of = self.vectors[rows] @ query, self.ids[rows]
-            least = scores.min() if len(scores) >= k else -np.inf
-            better = (found >= least) & (of != own)
-            scores, ids = np.concatenate([scores, found[better]]), np.concatenate([ids, of[better]])
-            if len(scores) > k:
-                kept = np.lexsort((ids, -scores))[:k]
-                scores, ids = scores[kept], ids[kept]
-            if len(scores) >= k:
-                reach = np.sqrt(max(0.0, square + self.longest - 2 * scores.min()))
-        order = np.lexsort((ids, -scores))[:k]
-        return scores[order], ids[order]
+            waiting[asking, page] = np.inf
+            by_page = np.argsort(page, kind="stable")
+            asking, page = asking[by_page], page[by_page]
+            for group in np.split(np.arange(len(page)), np.flatnonzero(np.diff(page)) + 1):
+                node, at, who = self.nodes[page[group[0]]], page[group[0]], asking[group]
+                apart = to_router[who, at]
+                if len(node.children):
+                    hopeful = np.abs(apart[:, None] - node.near) - self.radii[node.children] <= limit[who, None]
+                    some = np.flatnonzero(hopeful.any(axis=0))
+                    pages = node.children[some]
+                    to_router[np.ix_(who, pages)] = found = distances(who, pages)
+                    least = np.maximum(0.0, found - self.radii[pages])
+                    waiting[np.ix_(who, pages)] = np.where(hopeful[:, some], least, np.inf)
+                    continue
+                low = np.searchsorted(node.near, (apart - limit[who]).min(), side="left")
+                high = np.searchsorted(node.near, (apart + limit[who]).max(), side="right")
+                rows = slice(node.first + low, node.first + high)
+                touched = _keep_best(scores, ids, who, asked[who] @ stored[rows].T, self.ids[rows], own[who])
+                reach = np.sqrt(np.maximum(0.0, squares[touched] + self.longest - 2 * scores[touched, -1]))
+                limit[touched] = reach + slack[touched]
+            width *= 2
+        row, place = np.nonzero(np.isfinite(scores))
+        return row, ids[row, place], scores[row, place]
+
+
+def _keep_best(scores: np.ndarray, ids: np.ndarray, who: np.ndarray, found: np.ndarray, of: np.ndarray,
+               own: np.ndarray) -> np.ndarray:
+    """Merge the scores ``found`` of objects ``of`` into the best of the queries ``who``; returns those changed."""
+    k = scores.shape[1]
+    asked = np.flatnonzero(np.isin(of, own))
+    found[:, asked] = np.where(own[:, None] == of[asked], -np.inf, found[:, asked])
+    least = scores[who, -1]
+    if found.shape[1] > k and np.isinf(least).any():
+        least = np.maximum(least, np.partition(found, -k, axis=1)[:, -k])
+    row, column = np.nonzero(found >= least[:, None])
+    value = found[row, column].astype(np.float64)
+    row, column, value = (x[np.isfinite(value)] for x in (row, column, value))
+    changed = np.unique(who[row])
+    query = np.concatenate([who[row], np.repeat(changed, k)])
+    value = np.concatenate([value, scores[changed].ravel()])
+    name = np.concatenate([of[column], ids[changed].ravel()])
+    order = np.lexsort((name, -value, query))
+    query, value, name = query[order], value[order], name[order]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+    kept = place < k
+    scores[query[kept], place[kept]] = value[kept]
+    ids[query[kept], place[kept]] = name[kept]
+    return changed
 
 
 def scaled_vector(embedding: Column, scale: int = 64) -> Column:
@@ -123,8 +178,8 @@ def scaled_vector(embedding: Column, scale: int = 64) -> Column:
     return F.when(fine, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale).cast("double")))
 
 
-def _matrix(column: pa.ChunkedArray, rows: np.ndarray) -> np.ndarray:
-    return np.stack(column.take(pa.array(rows)).to_numpy(zero_copy_only=False)) if len(rows) else np.zeros((0, 0))
+def _matrix(column: pa.ChunkedArray, rows: np.ndarray, size: int) -> np.ndarray:
+    return np.asarray(pc.list_flatten(column.take(pa.array(rows)))).reshape(len(rows), size)
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -155,10 +210,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         for size in np.unique(sizes):
             rows, own = np.flatnonzero(lengths == size), np.flatnonzero(sizes == size)
             if len(rows):
-                tree = MTree(_matrix(data.column("vector"), rows), ids[rows])
-                for query, row in zip(_matrix(wanted.column("vector"), own), own, strict=True):
-                    scores, best = tree.search(query, asking[row], k)
-                    found.append((np.full(len(best), asking[row]), best, scores.astype(np.int64)))
+                tree = MTree(_matrix(data.column("vector"), rows, size), ids[rows])
+                query, best, scores = tree.search(_matrix(wanted.column("vector"), own, size), asking[own], k)
+                found.append((asking[own][query], best, scores.astype(np.int64)))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
