@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Chunks never fall below this count, so that a hot key is split even in a small input.
@@ -61,20 +61,22 @@ def with_chunk(df: DataFrame, column: str, bounds: Sequence[float], out: str = "
 
 
 def with_previous(df: DataFrame, key: str, value: str, order: Sequence[str],
-                  chunk: str, prev: str = "prev") -> DataFrame:
+                  chunk: str, prev: str = "prev", position: Column | None = None) -> DataFrame:
     """Add ``prev``: ``value`` of the same key's previous row in ``order``, null for the first.
 
-    ``chunk`` must never decrease along ``order`` within a key.
+    ``chunk`` must never decrease along ``order`` within a key.  ``position`` is one number that
+    rises with ``order``, where there is one: the last values are then found by hashing, without
+    a sort of all rows.
     """
     order_cols = [F.col(c) for c in order]
     w = Window.partitionBy(key, chunk).orderBy(*order_cols)
     ranked = (df.withColumn("_rn", F.row_number().over(w))
               .withColumn("_prev", F.lag(value).over(w)))
     # one row per (key, chunk), combined map-side before its shuffle
-    lasts = (df.groupBy(key, chunk)
-             .agg(F.max_by(F.struct(F.col(value).alias("v")), F.struct(*order_cols)).alias("_last")))
-    before = (lasts.withColumn("_before",
-                               F.lag(F.col("_last.v")).over(Window.partitionBy(key).orderBy(chunk)))
+    last = (F.max_by(value, position) if position is not None else
+            F.max_by(F.struct(F.col(value).alias("v")), F.struct(*order_cols))["v"])
+    lasts = df.groupBy(key, chunk).agg(last.alias("_last"))
+    before = (lasts.withColumn("_before", F.lag("_last").over(Window.partitionBy(key).orderBy(chunk)))
               .select(key, chunk, "_before"))
     joined = ranked.join(before, on=[key, chunk], how="left")
     return (joined.withColumn(prev, F.when(F.col("_rn") == 1, F.col("_before"))
@@ -83,9 +85,10 @@ def with_previous(df: DataFrame, key: str, value: str, order: Sequence[str],
 
 
 def detect_changes(observations: DataFrame, key: str = "id", version: str = "version",
-                   order: Sequence[str] = ("poll_id", "pos"), chunk: str = "chunk") -> DataFrame:
+                   order: Sequence[str] = ("poll_id", "pos"), chunk: str = "chunk",
+                   position: Column | None = None) -> DataFrame:
     """Rows whose ``version`` is distinct, null-safe, from the key's previous row's."""
-    with_prev = with_previous(observations, key, version, order, chunk, prev="_pv")
+    with_prev = with_previous(observations, key, version, order, chunk, prev="_pv", position=position)
     return with_prev.where(~F.col(version).eqNullSafe(F.col("_pv"))).drop("_pv")
 
 

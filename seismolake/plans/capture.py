@@ -56,15 +56,19 @@ class Capture:
 # (id, chunk) group holds about this many rows however hot the id.
 POLLS_PER_CHUNK = 10_000
 
+# Stands for the time before all polls.
+FIRST_POLL = -(1 << 63)
+
 
 def capture(snapshots: DataFrame, chunks: int | None = None,
-            work_dir: str | None = None) -> Capture:
+            work_dir: str | None = None, known: DataFrame | None = None) -> Capture:
     """Plan change capture over ``(poll_id, body)`` snapshots.
 
     ``chunks`` (by default one per ``POLLS_PER_CHUNK`` polls, at least 64) cuts the polls
     into equal-count ranges for change detection.  With ``work_dir`` (a new folder in
     shared storage) the observations and rejects are written to ``<work_dir>/captured`` at
     once and the rest of the plan reads them; without it the whole capture stays lazy.
+    ``known`` has the last ``(id, version)`` of each id before these snapshots, if there were any.
     """
     poll_ids = snapshots.select("poll_id")
     if chunks is None:
@@ -84,8 +88,17 @@ def capture(snapshots: DataFrame, chunks: int | None = None,
         flag = F.col("rejected")
         obs = both.where(~flag).drop("rejected", "body")
         written_rejects = both.where(flag).select("poll_id", "body")
-    changes = detect_changes(obs, key="id", version="version", order=("poll_id", "pos"),
-                             chunk="chunk")
+    history = obs
+    if known is not None:
+        # A known version stands before every observation of its id, in a chunk of its own.
+        before = known.select("id", "version", F.lit(FIRST_POLL).alias("poll_id"),
+                              F.lit(-1).alias("pos"), F.lit(-1).alias("chunk"))
+        history = obs.unionByName(before, allowMissingColumns=True)
+    position = F.col("poll_id").cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(11,0)") + F.col("pos")
+    changes = detect_changes(history, key="id", version="version", order=("poll_id", "pos"),
+                             chunk="chunk", position=position)
+    if known is not None:
+        changes = changes.where("pos >= 0")
     polls = with_chunk(poll_ids, "poll_id", bounds)
     return Capture(polls=polls, classified=classified, observations=obs, changes=changes,
                    written_rejects=written_rejects)

@@ -28,7 +28,7 @@ from seismolake.sources.feed import snapshots_from_table
 from seismolake.sources.object_store import store_run_dir
 from seismolake.sources.tables import read_table, stream_table, table_path
 from seismolake.sources.topic import Topic, replay_topic, subscribe_topic
-from seismolake.streaming.capture import capture_stream
+from seismolake.streaming.capture import captured_changes, start_capture
 from seismolake.streaming.ingest import append_stream, run_until_caught_up, start_ingest
 from seismolake.streaming.live import start_live_metrics
 
@@ -232,17 +232,17 @@ def feed_to_metrics_job(spark, data_dir, min_mag: float = 0.0):
     return A.headline_metrics(rows, min_mag)
 
 
-def feed_capture_stream_job(spark, data_dir):
-    """Stateful capture over the snapshots read as a stream; run, then restart with no new input."""
+def feed_capture_stream_job(spark, data_dir, max_files: int | None = None):
+    """Capture over the snapshots read as a stream; run, then restart with no new input.
+
+    ``max_files`` bounds a micro-batch; files are then taken by age, so they must have landed in
+    poll order.
+    """
     base = run_dir(spark, "feed-capture-stream")
     for _ in range(2):
-        stream = snapshots_from_table(stream_table(spark, data_dir, "feed_snapshots"))
-        changes, rejects = capture_stream(stream)
-        queries = [append_stream(changes, f"{base}/changes", until_caught_up=True),
-                   append_stream(rejects, f"{base}/rejects", until_caught_up=True)]
-        for q in queries:
-            run_until_caught_up(q)
-    return spark.read.parquet(f"{base}/changes")
+        stream = snapshots_from_table(stream_table(spark, data_dir, "feed_snapshots", max_files))
+        run_until_caught_up(start_capture(stream, base, until_caught_up=True))
+    return captured_changes(spark, base)
 
 
 def feed_to_table_job(spark, data_dir):
@@ -343,9 +343,21 @@ def ingest_restart_job(spark, data_dir):
     return _ingest(spark, data_dir, "ingest-restart", runs=2)
 
 
-def micro_batches_job(spark, data_dir):
-    """The ingest in its run-until-caught-up mode, as used for backfills."""
-    return _ingest(spark, data_dir, "micro-batches")
+def micro_batches_job(spark, data_dir, seconds: float | None = None):
+    """The ingest until caught up, as for backfills, or on a timer of ``seconds``.
+
+    On a timer the job stops the query once every message that was there has been ingested.
+    """
+    if seconds is None:
+        return _ingest(spark, data_dir, "micro-batches")
+    configure(spark)
+    table = f"{run_dir(spark, 'micro-batches')}/events"
+    query = start_ingest(spark, _topic(data_dir), table, seconds=seconds)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.parquet(table)
 
 
 def ingest_time_job(spark, data_dir):
@@ -372,10 +384,14 @@ def _register(spark, location: str, base: str) -> str:
     return name
 
 
-def create_namespace_job(spark, data_dir):
+def create_namespace_job(spark, data_dir, namespace: str = NAMESPACE, location: str | None = None):
+    """Create the namespace at ``location`` unless it exists, and register the event table in it."""
     configure(spark)
-    return catalog.create_namespace(spark, f"spark_catalog.{NAMESPACE}",
-                                    run_dir(spark, "namespace"))
+    name = f"spark_catalog.{namespace}"
+    created = catalog.create_namespace(spark, name, location or run_dir(spark, "namespace"))
+    events = table_path(data_dir, "quake_events")
+    catalog.register_table(spark, f"{name}.{_table_name(events).rpartition('.')[2]}", events)
+    return created
 
 
 def register_table_job(spark, data_dir):

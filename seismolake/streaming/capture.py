@@ -1,121 +1,86 @@
-"""Change capture over a stream of snapshots, keeping each id's last version in state.
-
-``lag`` is not available on streams, so the last version per id is kept in Spark's
-checkpointed state store by ``applyInPandasWithState``.  Python pays a fixed cost per
-group, so groups are hash buckets of ids rather than single ids: a bucket's state holds
-the last version of each of its ids, and its rows of a micro-batch are compared, sorted
-by ``(id, poll_id, pos)``, with each other and with that state in a few vectorised numpy
-steps.  State never expires, as an id that leaves the feed must not be emitted again
-unless its version changes.  The number of buckets is fixed for the life of a
-checkpoint; the state of an existing checkpoint is keyed by it.
-
-Versions cross into pandas as a non-null long plus a null flag, because a nullable long
-would become a float.  The change's fields cross as their JSON text (the message value),
-so doubles and nullable integers come back exactly.
+"""Change capture over a stream of snapshots, one batch capture per micro-batch.
+
+Each micro-batch runs the same change detection as a batch job, so a hot event is split over many
+tasks and all work stays in Spark's own operators.  What a batch needs from earlier ones is the last
+version of each id, kept as a table with one folder per micro-batch.  Most folders hold only the ids
+that their batch saw; every ``FULL_EVERY``-th holds all ids, so a batch reads a bounded number of
+folders.
+
+Every folder is named by its micro-batch and overwritten when Spark repeats that batch after a
+failure, so each change is stored once.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from seismolake.functions.codec import encode_record
-from seismolake.operators.features import classify_snapshots, observations, rejected_snapshots
-from seismolake.schemas import CAPTURE_COLUMNS, FLAT_COLUMNS, FLAT_RECORD
-
-# The state function travels with the job by value, so executors need not have this
-# package installed; it only uses numpy and pandas there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Buckets of ids that share one state row; part of a checkpoint's state layout.
-STATE_BUCKETS = 256
-
-_STATE_SCHEMA = "ids array<string>, versions array<long>, nulls array<boolean>"
-_OUTPUT_SCHEMA = "poll_id long, pos int, record string"
-
-
-def emit_changes(key: tuple, chunks: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function of one bucket: emit the rows whose version differs from the id's previous one."""
-    parts = list(chunks)
-    frame = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    frame = frame.sort_values(["id", "poll_id", "pos"], kind="stable", ignore_index=True)
-    ids = frame["id"].to_numpy(dtype=object)
-    values = frame["v"].to_numpy(dtype=np.int64)
-    nulls = frame["v_null"].to_numpy(dtype=bool)
-    first = np.r_[True, ids[1:] != ids[:-1]]
-    last = np.r_[ids[1:] != ids[:-1], True]
-
-    if state.exists:
-        known_ids, known_v, known_null = state.get
-        known = pd.DataFrame({"v": np.asarray(known_v, dtype=np.int64),
-                              "v_null": np.asarray(known_null, dtype=bool)},
-                             index=pd.Index(known_ids, dtype=object))
-    else:
-        known = pd.DataFrame({"v": np.array([], dtype=np.int64),
-                              "v_null": np.array([], dtype=bool)},
-                             index=pd.Index([], dtype=object))
-
-    prev_v = np.r_[np.int64(0), values[:-1]]
-    prev_null = np.r_[True, nulls[:-1]]
-    # the first row of an id is compared with its stored version; an unseen id counts as null
-    at = known.index.get_indexer(ids[first])
-    seen = at >= 0
-    first_v = np.zeros(len(at), dtype=np.int64)
-    first_null = np.ones(len(at), dtype=bool)
-    first_v[seen] = known["v"].to_numpy()[at[seen]]
-    first_null[seen] = known["v_null"].to_numpy()[at[seen]]
-    prev_v[first] = first_v
-    prev_null[first] = first_null
-    changed = (nulls != prev_null) | (~nulls & (values != prev_v))
-
-    latest = pd.DataFrame({"v": values[last], "v_null": nulls[last]},
-                          index=pd.Index(ids[last], dtype=object))
-    merged = pd.concat([known[~known.index.isin(latest.index)], latest])
-    state.update((merged.index.tolist(), merged["v"].tolist(), merged["v_null"].tolist()))
-    out = frame.loc[changed, ["poll_id", "pos", "record"]]
-    if len(out):
-        yield out
-
-
-def stateful_changes(observed: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Changes of a stream of observations, as flat records ``(poll_id, pos, id, ...)``."""
-    prepared = observed.select(
-        F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket"),
-        "id", "poll_id", "pos",
-        F.coalesce(F.col("version"), F.lit(0).cast("long")).alias("v"),
-        F.col("version").isNull().alias("v_null"),
-        F.to_json(F.struct(*[F.col(c) for c in FLAT_COLUMNS]),
-                  {"ignoreNullFields": "false"}).alias("record"),
-    )
-    emitted = prepared.groupBy("bucket").applyInPandasWithState(
-        emit_changes, outputStructType=_OUTPUT_SCHEMA, stateStructType=_STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    rec = F.from_json(F.col("record"), FLAT_RECORD)
-    return emitted.select("poll_id", "pos", *[rec[c].alias(c) for c in FLAT_COLUMNS])
-
-
-def capture_stream(snapshots: DataFrame, spread: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(changes, rejects)`` of a stream of ``(poll_id, body)`` snapshots.
-
-    Run each with its own sink and checkpoint.  The snapshots must arrive in poll order
-    across micro-batches; inside one batch any order is fine.  A batch of documents can
-    arrive in a few files, so the changes query first hash-partitions each batch's
-    documents on ``poll_id`` into ``spread`` partitions (the default parallelism unless
-    given; 0 keeps the files' own partitions) and parses them on every core.
+from pyspark.sql.streaming import StreamingQuery
+
+from seismolake.plans.capture import capture
+from seismolake.schemas import CAPTURE_COLUMNS, EVENT_TABLE
+from seismolake.session import run_dir
+from seismolake.streaming.triggers import DEFAULT_INGEST_SECONDS, trigger
+
+# Micro-batches between two folders that hold the last version of every id.
+FULL_EVERY = 50
+
+_VERSIONS = "id string, version long, poll_id long, pos int"
+_FLAT_TYPES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_TABLE.fields
+                        if f.name in CAPTURE_COLUMNS)
+_CHANGES = f"poll_id long, pos int, {_FLAT_TYPES}"
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    """One row per id: its version at the greatest ``(poll_id, pos)``."""
+    newest = F.max_by(F.struct("version", "poll_id", "pos"), F.struct("poll_id", "pos"))
+    return versions.groupBy("id").agg(newest.alias("_newest")).select("id", "_newest.*")
+
+
+def known_versions(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """The last version of every id seen before micro-batch ``batch_id``."""
+    if batch_id == 0:
+        return spark.createDataFrame([], _VERSIONS)
+    full = (batch_id - 1) // FULL_EVERY * FULL_EVERY
+    folders = [f"{out_dir}/versions/batch={b}" for b in range(full, batch_id)]
+    return _latest(spark.read.schema(_VERSIONS).parquet(*folders))
+
+
+def capture_batch(snapshots: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Capture one micro-batch of ``(poll_id, body)`` snapshots into the tables under ``out_dir``."""
+    spark = snapshots.sparkSession
+    known = known_versions(spark, out_dir, batch_id)
+    result = capture(snapshots, work_dir=run_dir(spark, "capture-batch"), known=known)
+    oldest = result.observations.agg(F.min("poll_id")).first()[0]
+    newest = known.agg(F.max("poll_id")).first()[0]
+    if oldest is not None and newest is not None and oldest < newest:
+        raise ValueError(f"poll {oldest} arrived after poll {newest}: snapshots must arrive in poll order")
+    result.records.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+    result.rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
+    seen = result.observations.select("id", "version", "poll_id", "pos")
+    if batch_id % FULL_EVERY == 0:
+        seen = seen.unionByName(known)
+    _latest(seen).write.mode("overwrite").parquet(f"{out_dir}/versions/batch={batch_id}")
+
+
+def start_capture(snapshots: DataFrame, out_dir: str, seconds: float | None = DEFAULT_INGEST_SECONDS,
+                  until_caught_up: bool = False) -> StreamingQuery:
+    """Capture changes of a stream of ``(poll_id, body)`` snapshots into tables under ``out_dir``.
+
+    Snapshots must arrive in poll order across micro-batches; inside one batch any order is fine.
+    A batch with polls older than those of an earlier batch stops the query with an error.  A
+    restart with the same ``out_dir`` goes on from its checkpoint.
     """
-    classified = classify_snapshots(snapshots)
-    target = snapshots.sparkSession.sparkContext.defaultParallelism if spread is None else spread
-    docs = snapshots.repartition(target, "poll_id") if target > 0 else snapshots
-    changes = stateful_changes(observations(classify_snapshots(docs))).select(*CAPTURE_COLUMNS)
-    return changes, rejected_snapshots(classified)
+    return (snapshots.writeStream
+            .option("checkpointLocation", f"{out_dir}/checkpoint")
+            .foreachBatch(lambda batch, batch_id: capture_batch(batch, batch_id, out_dir))
+            .trigger(**trigger(seconds, until_caught_up)).start())
+
+
+def captured_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All changes that ``start_capture`` has stored under ``out_dir``."""
+    return spark.read.schema(_CHANGES).parquet(f"{out_dir}/changes").select(*CAPTURE_COLUMNS)
 
 
-__all__ = ["emit_changes", "stateful_changes", "capture_stream", "encode_record"]
+def captured_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All snapshots that ``start_capture`` could not read, text unchanged."""
+    return spark.read.schema("poll_id long, body string").parquet(f"{out_dir}/rejects").select("poll_id", "body")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +15,8 @@ from seismolake.schemas import CAPTURE_COLUMNS, EVENT_COLUMNS, FLAT_COLUMNS
 from seismolake.sources.feed import snapshots_from_table
 from seismolake.sources.tables import read_table, stream_parquet
 from seismolake.sources.topic import Topic, replay_topic
-from seismolake.streaming.capture import capture_stream, emit_changes
-from seismolake.streaming.ingest import append_stream, run_until_caught_up, start_ingest
+from seismolake.streaming import capture as stream_capture
+from seismolake.streaming.ingest import run_until_caught_up, start_ingest
 
 from compare import normalise, spark_rows
 
@@ -42,11 +43,11 @@ def test_stream_capture_equals_batch(spark, sf001, tmp_path, cuts, per_trigger):
     for _ in _land_in_parts(snaps, "poll_id", cuts, landing):
         for _restart in range(2):
             stream = snapshots_from_table(stream_parquet(spark, landing, per_trigger))
-            changes, rejects = capture_stream(stream)
-            run_until_caught_up(append_stream(changes, f"{out}/changes", until_caught_up=True))
-            run_until_caught_up(append_stream(rejects, f"{out}/rejects", until_caught_up=True))
-    got = spark.read.parquet(f"{out}/changes")
-    want = capture(snapshots_from_table(snaps)).records
+            run_until_caught_up(stream_capture.start_capture(stream, out, until_caught_up=True))
+    got = stream_capture.captured_changes(spark, out)
+    batch = capture(snapshots_from_table(snaps))
+    want = batch.records
+    assert normalise(spark_rows(stream_capture.captured_rejects(spark, out))) == normalise(spark_rows(batch.rejects))
     assert got.columns == CAPTURE_COLUMNS
     assert normalise(spark_rows(got)) == normalise(spark_rows(want))
 
@@ -90,58 +91,35 @@ def test_feed_to_table_equals_round_trip(spark, sf001):
     assert table.count() == jobs.feed_capture_job(spark, sf001).count()
 
 
-class _State:
-    """Stands in for a group's state between calls of the state function."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
+def _poll(poll_id, *listed):
+    """A made-up snapshot that lists ``(id, updated)`` features."""
+    features = [{"id": i, "properties": {"updated": u}} for i, u in listed]
+    return poll_id, json.dumps({"features": features})
 
 
-def _batch(rows):
-    """Rows ``(id, poll_id, pos, version or None)`` as the state function receives them."""
-    return pd.DataFrame({
-        "bucket": [0] * len(rows),
-        "id": [r[0] for r in rows],
-        "poll_id": [r[1] for r in rows],
-        "pos": [r[2] for r in rows],
-        "v": [0 if r[3] is None else r[3] for r in rows],
-        "v_null": [r[3] is None for r in rows],
-        "record": [f"{r[0]}@{r[1]}.{r[2]}" for r in rows],
-    })
-
-
-def _emitted(state, rows):
-    out = list(emit_changes((0,), iter([_batch(rows)]), state))
-    return sorted(out[0]["record"]) if out else []
-
-
-def test_bucket_state_follows_the_change_rules():
-    state = _State()
-    # first batch, given out of order: a new, a repeat, a change, a version going back,
-    # an explicit null first (not emitted), an absent version (0) first (emitted)
-    first = [("a", 2, 0, 100), ("a", 1, 0, 100), ("a", 3, 0, 200), ("a", 4, 0, 100),
-             ("n", 1, 1, None), ("z", 1, 2, 0), ("z", 2, 1, 0)]
-    assert _emitted(state, first) == ["a@1.0", "a@3.0", "a@4.0", "z@1.2"]
-    # next batch: compared with the stored versions; an id listed twice in one poll is
-    # compared with its first listing
-    second = [("a", 5, 0, 100), ("a", 6, 0, None), ("a", 6, 3, None), ("n", 5, 1, None),
-              ("z", 5, 2, 7), ("q", 5, 4, 1), ("q", 5, 5, 2)]
-    assert _emitted(state, second) == ["a@6.0", "q@5.4", "q@5.5", "z@5.2"]
-    ids, versions, nulls = state.get
-    stored = dict(zip(ids, zip(versions, nulls)))
-    assert stored["a"][1] is True and stored["n"][1] is True
-    assert stored["z"] == (7, False) and stored["q"] == (2, False)
+def test_batches_continue_from_known_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_capture, "FULL_EVERY", 2)
+    out = str(tmp_path / "out")
+    batches = [[_poll(1, ("a", 1), ("n", None)), _poll(2, ("a", 1), ("hot", 5))],
+               [_poll(3, ("a", 2), ("n", None))],
+               [(4, "{}")],
+               [_poll(5, ("a", 2), ("hot", 5)), _poll(6, ("a", 1), ("a", 3))],
+               [_poll(7, ("hot", 6), ("n", 1), ("a", None))]]
+    for number, polls in enumerate(batches):
+        frame = spark.createDataFrame(polls, "poll_id long, body string")
+        for _repeat in range(2):                     # a batch repeated after a failure stores the same
+            stream_capture.capture_batch(frame, number, out)
+    got = sorted((r.poll_id, r.pos, r.id) for r in stream_capture.captured_changes(spark, out).collect())
+    assert got == [(1, 0, "a"), (2, 1, "hot"), (3, 0, "a"), (6, 0, "a"), (6, 1, "a"),
+                   (7, 0, "hot"), (7, 1, "n"), (7, 2, "a")]
+    late = spark.createDataFrame([_poll(2, ("a", 9))], "poll_id long, body string")
+    with pytest.raises(ValueError, match="poll order"):
+        stream_capture.capture_batch(late, len(batches), out)
+
+
+def test_ingest_on_a_timer_equals_caught_up_run(spark, sf001):
+    timed = jobs.micro_batches_job(spark, sf001, seconds=1).drop("ingest_time")
+    assert normalise(spark_rows(timed)) == normalise(spark_rows(jobs.micro_batches_job(spark, sf001).drop("ingest_time")))
 
 
 def test_stream_capture_equals_batch_on_odd_tables(spark, odd, tmp_path):
@@ -149,8 +127,7 @@ def test_stream_capture_equals_batch_on_odd_tables(spark, odd, tmp_path):
     out = str(tmp_path / "out")
     for _restart in range(2):
         stream = snapshots_from_table(stream_parquet(spark, f"{odd}/feed_snapshots.parquet"))
-        changes, _ = capture_stream(stream)
-        run_until_caught_up(append_stream(changes, f"{out}/changes", until_caught_up=True))
-    got = spark.read.parquet(f"{out}/changes")
+        run_until_caught_up(stream_capture.start_capture(stream, out, until_caught_up=True))
+    got = stream_capture.captured_changes(spark, out)
     want = capture(snapshots_from_table(snaps)).records
     assert normalise(spark_rows(got)) == normalise(spark_rows(want))
