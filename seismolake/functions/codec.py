@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -31,14 +31,44 @@ def starts_object(text: Column) -> Column:
     return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
 
 
+def parse_elements(text: Column, schema) -> Column:
+    """``text`` parsed as what stands inside an array of ``schema``."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+
+
+def only_element(parsed: Column) -> Column:
+    """The element of an array that has exactly one, else null."""
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
 def parse_object(text: Column, schema) -> Column:
     """``text`` as a struct of ``schema`` if it is exactly one JSON object, else null.
 
     The text is parsed as the only element of an array, so anything before or after the
     object makes it invalid.  A field of the wrong type is null on its own.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    return only_element(parse_elements(text, schema))
+
+
+def parsed_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """``df`` with the column ``parsed`` as ``name``, computed once for each row.
+
+    A filter on a plain projected column is moved below the projection and repeats its
+    expression there.  A column made by ``explode`` is never repeated.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
+def with_object(df: DataFrame, text: str, schema, name: str) -> DataFrame:
+    """``df`` with ``parse_object`` of the column ``text`` as ``name``, each text parsed once."""
+    elements = f"_{name}_elements"
+    parsed = parsed_once(df, parse_elements(F.col(text), schema), elements)
+    return parsed.withColumn(name, only_element(F.col(elements))).drop(elements)
+
+
+def json_kind(text: Column, field: str) -> Column:
+    """Spark's name for the type of a top-level ``field`` of JSON ``text``, such as STRING or BIGINT."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
 
 
 def parse_record(text: Column) -> Column:

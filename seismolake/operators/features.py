@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.functions.codec import is_valid_json, parse_object, starts_object
+from seismolake.functions.codec import is_valid_json, parsed_once, starts_object, with_object
 from seismolake.functions.features import (
     parse_feature,
     parse_properties,
+    property_value,
     unpack_coordinates,
     version_token,
 )
@@ -33,13 +34,14 @@ def classify_snapshots(snapshots: DataFrame) -> DataFrame:
     a null ``features``, an empty body, and JSON that is not an object; they hold no
     features.  The slower validity check runs only on the few documents the main parse flags.
     """
-    doc = parse_object(F.col("body"), _DOC_SCHEMA)
+    snapshots = with_object(snapshots, "body", _DOC_SCHEMA, "doc")
+    doc = F.col("doc")
     no_list = doc["features"].isNull() & F.get_json_object("body", "$.features").isNotNull()
     flagged = doc.isNull() | no_list
     empty = F.coalesce(F.col("body") == F.lit(""), F.lit(True))
     non_object_json = is_valid_json(F.col("body")) & ~starts_object(F.col("body"))
     rejected = F.when(~flagged, F.lit(False)).when(empty, F.lit(False)).otherwise(~non_object_json)
-    return snapshots.withColumn("doc", doc).withColumn("rejected", rejected)
+    return snapshots.withColumn("rejected", rejected)
 
 
 def good_snapshots(classified: DataFrame) -> DataFrame:
@@ -63,12 +65,11 @@ def explode_features(classified: DataFrame, carry: Sequence[str] = ()) -> DataFr
     ).select("poll_id", F.col("pos").cast("int").alias("pos"), "feature", *carry)
 
 
-def _flat_columns(feature_text: Column) -> tuple[list[Column], Column]:
-    parsed = parse_feature(feature_text)
+def _flat_columns(parsed: Column) -> tuple[list[Column], Column]:
     props_text = parsed["properties"]
     props = parse_properties(props_text)
     columns = ([parsed["id"].alias("id")]
-               + [props[name].alias(name) for name in PROPERTY_COLUMNS]
+               + [property_value(props_text, props, name).alias(name) for name in PROPERTY_COLUMNS]
                + unpack_coordinates(parsed["geometry"]["coordinates"]))
     return columns, version_token(props_text, props["updated"])
 
@@ -76,7 +77,8 @@ def _flat_columns(feature_text: Column) -> tuple[list[Column], Column]:
 def flatten_features(features: DataFrame, with_version: bool = True,
                      carry: Sequence[str] = ()) -> DataFrame:
     """Flat event records ``(poll_id, pos, id, ten properties, three coordinates[, version])``."""
-    columns, version = _flat_columns(F.col("feature"))
+    features = parsed_once(features, parse_feature(F.col("feature")), "_feature")
+    columns, version = _flat_columns(F.col("_feature"))
     extra = [version.alias("version")] if with_version else []
     return features.select("poll_id", "pos", *columns, *extra, *carry)
 

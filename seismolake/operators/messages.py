@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from seismolake.functions.codec import (
     decode_utf8,
     encode_key,
     encode_record,
     is_json_object,
-    parse_record,
     record_fields,
+    with_object,
 )
 from seismolake.functions.times import event_time, ingest_time
-from seismolake.schemas import EVENT_COLUMNS, FLAT_COLUMNS
+from seismolake.schemas import EVENT_COLUMNS, FLAT_COLUMNS, FLAT_RECORD
 
 ENVELOPE_KEY = ["topic", "partition", "offset"]
 
@@ -30,8 +31,8 @@ def decode_text(messages: DataFrame) -> DataFrame:
 
 
 def _text_and_parse(messages: DataFrame) -> DataFrame:
-    text = decode_utf8(F.col("value"))
-    return messages.withColumn("_text", text).withColumn("_rec", parse_record(F.col("_text")))
+    return with_object(messages.withColumn("_text", decode_utf8(F.col("value"))),
+                       "_text", ArrayType(FLAT_RECORD), "_rec")
 
 
 def decode_records(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

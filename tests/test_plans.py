@@ -1,5 +1,5 @@
 """Physical plans: filters and columns reach the scan, top-k stays a top-k, and no Python
-runs outside the stateful capture."""
+runs."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def test_threshold_sweep_reads_once(spark, sf001):
     assert plan.count("FileScan parquet") == 1
 
 
-def test_no_python_outside_stateful_capture(spark, sf001):
+def test_no_python_in_feed_jobs(spark, sf001):
     for job in (jobs.feed_capture_job, jobs.headline_metrics_job, jobs.newest_first_job,
                 jobs.topic_changes_job, jobs.latest_revisions_job, jobs.tracked_ids_job,
                 jobs.decode_json_job):
@@ -61,3 +61,10 @@ def test_capture_shuffles_on_id_and_chunk(spark, sf001):
     assert "Exchange" not in plan                   # flattening is row-local
     changes = capture(snapshots_from_table(read_table(spark, sf001, "feed_snapshots"))).changes
     assert re.search(r"hashpartitioning\(id#\d+, chunk#\d+", _plan(changes))
+
+
+def test_filters_never_repeat_a_parse(spark, sf001):
+    for job in (jobs.topic_headline_metrics_job, jobs.undecodable_messages_job, jobs.flatten_features_job,
+                jobs.drop_missing_id_job, jobs.repeat_listings_job):
+        filters = [line for line in _plan(job(spark, sf001)).splitlines() if " Filter " in f" {line}"]
+        assert not any("from_json" in line and "_unparsed" not in line for line in filters), job.__name__

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from seismolake.functions.codec import parse_record, record_fields
-from seismolake.operators.features import classify_snapshots
+from seismolake.operators.features import classify_snapshots, explode_features, flatten_features
 from seismolake.plans.capture import capture
 from seismolake.plans.jobs import sql_query_job
 
@@ -38,3 +38,17 @@ def test_capture_of_a_quiet_feed_is_empty(spark, tmp_path):
 def test_analyst_sql_may_hold_braces(spark, sf0001):
     text = "SELECT count(*) AS n FROM {table} WHERE id RLIKE '^[a-z]{2}'"
     assert sql_query_job(spark, sf0001, text, {}).first().n > 0
+
+
+def test_properties_keep_their_json_type(spark):
+    """Made-up features with values of the wrong JSON type."""
+    cases = [
+        ('{"place":5,"title":{"a":1},"type":true,"url":[1],"updated":1700000000000.0}', (None,) * 4, 1700000000000),
+        ('{"place":"5","title":"{}","type":"true","url":"[1]","updated":"7"}', ("5", "{}", "true", "[1]"), None),
+        ('{"place":"5 km N","title":"","updated":null}', ("5 km N", "", None, None), None),
+        ('{"place":null}', (None,) * 4, 0),
+    ]
+    body = '{"features":[' + ",".join(f'{{"id":"a","properties":{text}}}' for text, _, _ in cases) + "]}"
+    snapshots = spark.createDataFrame([(1, body)], "poll_id long, body string")
+    rows = flatten_features(explode_features(classify_snapshots(snapshots))).orderBy("pos").collect()
+    assert [((r.place, r.title, r.type, r.url), r.version) for r in rows] == [c[1:] for c in cases]
