@@ -12,6 +12,8 @@
 4. The exact weighted Jaccard similarity of each pair decides, and groups are the connected
    components of the pairs that pass.
 5. Members of one bucket that are still apart meet more of each other in a second pass.
+6. What is then still apart in a bucket is joined on its rarest shingles.  Two similar texts always
+   share one of these, so no similar pair of a bucket is left uncompared, however wide it is.
 """
 
 from __future__ import annotations
@@ -252,6 +254,50 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, idf: np.ndarray, threshold:
     return joined.mapInArrow(check, "a long, b long")
 
 
+def rarest_shingles(docs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """The rarest shingles of every text: ``code``, ``id``, ``root``, and the text's ``size`` and ``weight``.
+
+    All texts order their shingles alike, rarest first, and give those from which on the rest is
+    still ``threshold`` of the text, by weight or by number.  Two texts that share none of them
+    have less than ``threshold`` in common.  ``docs`` has ``id``, ``root`` and ``text``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(idf)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "text"):
+            row, code, times, _ = shingles(batch.column("text"))
+            rarity = shared.value[(code % np.uint64(SLOTS)).astype(np.int64)].astype(np.float64)
+            order = np.lexsort((code, -rarity, row))
+            code, weight = code[order], (times * rarity)[order]
+            size, total = np.bincount(row), np.bincount(row, weight)
+            first = np.cumsum(size) - size
+            before = np.cumsum(weight) - weight
+            rest = total[row] - (before - before[first][row])
+            left = size[row] - (np.arange(len(row)) - first[row])
+            kept = (rest >= threshold * total[row] * (1 - 1e-6)) | (left >= threshold * size[row])
+            at = row[kept]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(code[kept].astype(np.int64)), batch.column("id").take(pa.array(at)),
+                 batch.column("root").take(pa.array(at)), pa.array(size[at]), pa.array(total[at])],
+                names=["code", "id", "root", "size", "weight"])
+
+    return docs.select("id", "root", "text").mapInArrow(run, "code long, id long, root long, size long, weight double")
+
+
+def sharing_pairs(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` with different roots that share a shingle of ``rare`` and could be similar by size.
+
+    Shingles that only one group has are left out first.  The engine's skew handling of joins
+    splits those that many texts share.
+    """
+    mixed = rare.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    rare = written(rare.join(mixed.select("code"), "code", "left_semi"), "near-rare")
+    other = rare.toDF("code", "id_b", "root_b", "size_b", "weight_b")
+    near = [F.least(x, f"{x}_b") >= threshold * (1 - 1e-6) * F.greatest(x, f"{x}_b") for x in ("size", "weight")]
+    return (rare.join(other, "code").filter((F.col("root") < F.col("root_b")) & (near[0] | near[1]))
+            .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``root``, the smallest id that links lead to, for every id in ``links``.
 
@@ -274,23 +320,42 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` with the ``root`` of each id, the id itself where it has no link."""
+    return members.join(roots, "id", "left").select("band", "k0", "id", F.coalesce("root", "id").alias("root"))
+
+
+def still_apart(members: DataFrame) -> DataFrame:
+    """``id`` and ``root`` of the members of buckets of more than two that hold more than one root."""
+    mixed = (members.groupBy("band", "k0").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .filter("n > 2 and low < high").select("band", "k0"))
+    return members.join(mixed, ["band", "k0"], "left_semi").select("id", "root").distinct()
+
+
 def linked_roots(distinct: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """``id`` and ``root`` of every document that is similar to another.
 
     The first pass pairs neighbours in the order of the further bands.  In the second, members of
     a bucket that are still in different groups meet up to ``REACH`` others on each side in a
-    random order, so an outlier of a large group meets many of its members.
+    random order, so an outlier of a large group meets many of its members.  Last, members of
+    buckets that still hold several groups are joined on their rarest shingles, which finds every
+    link that is left among them.
     """
     first = neighbour_pairs(banded(distinct), "k1", "k2", "k3")
     members = written(first.select("band", "k0", F.explode(F.array("a", "b")).alias("id")).distinct(), "near-members")
     texts = written(texts.join(members.select("id").distinct(), "id", "left_semi"), "near-texts")
     tested = first.select("a", "b").distinct()
     links = written(similar_pairs(tested, texts, idf, threshold), "near-links")
-    apart = members.join(components(links), "id", "left").select(
-        "band", "k0", "id", F.coalesce("root", "id").alias("root"), F.xxhash64("id").alias("place"))
-    untested = (neighbour_pairs(apart, "place", reach=REACH).select("a", "b").distinct()
-                .join(tested, ["a", "b"], "left_anti"))
-    return components(links.union(similar_pairs(untested, texts, idf, threshold)))
+    apart = with_roots(members, components(links)).withColumn("place", F.xxhash64("id"))
+    second = written(neighbour_pairs(apart, "place", reach=REACH).select("a", "b").distinct()
+                     .join(tested, ["a", "b"], "left_anti"), "near-second")
+    links = written(links.union(similar_pairs(second, texts, idf, threshold)), "near-links")
+    roots = components(links)
+    left = still_apart(with_roots(members, roots))
+    rare = written(rarest_shingles(texts.join(left, "id"), idf, threshold), "near-rare")
+    third = sharing_pairs(rare, threshold).join(tested.union(second), ["a", "b"], "left_anti")
+    found = written(similar_pairs(third, texts, idf, threshold), "near-links")
+    return roots if found.isEmpty() else components(links.union(found))
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",

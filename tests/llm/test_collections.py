@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seismolake.llm.jobs import ranks_file
 from seismolake.llm.metric_tree import scaled_vector, top_inner_products
 from seismolake.llm.mixing import mix_sources, mixed_documents
-from seismolake.llm.near_duplicates import first_of_each_group, near_duplicate_groups
+from seismolake.llm.near_duplicates import BANDS, first_of_each_group, linked_roots, near_duplicate_groups, shingle_weights
 from seismolake.llm.packing import pack_documents
 
 
@@ -60,6 +60,17 @@ def test_one_document_of_each_group_stays(copies):
     assert ids == [None, 0, *range(60, 80, 2), *range(80, 121), 122, 124, 125]
 
 
+def test_a_wide_bucket_loses_no_link(spark):
+    """Invented texts that all share every band key: 300 pairs of near copies, far apart in any order of the bucket."""
+    draw = random.Random(5)
+    texts = [[f"w{draw.randint(0, 5000)}" for _ in range(120)] for _ in range(300)]
+    texts = [" ".join(t) for t in texts] + [edited(t, [60], draw) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    bucket = docs.select("id", *[F.lit(0).cast("long").alias(f"b{b}") for b in range(BANDS)])
+    roots = {r.id: r.root for r in linked_roots(bucket, docs, shingle_weights(docs, "text"), 0.8).collect()}
+    assert roots == {i: i % 300 for i in range(600)}
+
+
 def test_mix_meets_budgets_and_repeats(spark):
     draw = random.Random(7)
     rows = [(i, " ".join("w" * draw.randint(1, 9) for _ in range(draw.randint(0, 80))),
