@@ -32,7 +32,7 @@ SHINGLE = 5
 BANDS, ROWS = 12, 4
 HASHES = BANDS * ROWS
 SLOTS = 1 << 19            # hashed document frequencies
-DRAWS = 1 << 16            # shared random draws per sample
+DRAWS = 1 << 16            # values that each random draw can take
 BLOCK = 1 << 13            # slots summed in one group
 REACH = 16                 # neighbours that a document still apart meets on each side in the second pass
 
@@ -114,36 +114,37 @@ def shingle_weights(docs: DataFrame, text_col: str) -> np.ndarray:
 
 
 @functools.cache
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Random draws r, log c and beta of the sampling scheme, and a multiplier per sample."""
+def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Values of the draws r and log c of the sampling scheme, and a multiplier per sample."""
     rng = np.random.default_rng(20)
     r = rng.gamma(2.0, 1.0, DRAWS).astype(np.float32)
     log_c = np.log(rng.gamma(2.0, 1.0, DRAWS)).astype(np.float32)
-    beta = rng.random(DRAWS, dtype=np.float32)
-    return r, log_c, beta, rng.integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return r, log_c, rng.integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def samples(row: np.ndarray, code: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
     """``HASHES`` consistent weighted samples of each row, as 64-bit values.
 
-    Each sample looks the draws of a shingle up by a hash of its own.  The smallest value of
-    ``log c - r (t - beta + 1)`` wins; of shingles that share draws and weight, either wins
-    under the one code that their draw has.
+    A hash of the shingle and the sample gives r, log c and beta, each from 16 bits of its own, so
+    shingles hardly ever share all three.  The smallest value of ``log c - r (t - beta + 1)`` wins,
+    and the sample names the shingle that has it.  So long texts agree only where their shingles do.
     """
-    r, log_c, beta, factors = _draws()
+    r, log_c, factors = _draws()
     log_w = np.log(weight).astype(np.float32)
     firsts = np.searchsorted(row, np.arange(rows))
     out = np.empty((rows, HASHES), np.uint64)
     for k, factor in enumerate(factors):
-        draw = ((code * factor) >> np.uint64(48)).astype(np.int64)
-        rk = r[draw]
-        step = np.floor(log_w / rk + beta[draw])
-        value = log_c[draw] - rk * (step - beta[draw] + np.float32(1))
+        drawn = code * factor
+        drawn ^= drawn >> np.uint64(32)
+        rk = r[drawn >> np.uint64(48)]
+        beta = ((drawn >> np.uint64(16)) & np.uint64(DRAWS - 1)).astype(np.float32) / np.float32(DRAWS)
+        step = np.floor(log_w / rk + beta)
+        value = log_c[(drawn >> np.uint64(32)) & np.uint64(DRAWS - 1)] - rk * (step - beta + np.float32(1))
         least = np.minimum.reduceat(value, firsts)
         at = np.flatnonzero(value == least[row])
         won = np.zeros(rows, np.int64)
         won[row[at]] = at
-        out[:, k] = mix((draw[won].astype(np.uint64) << np.uint64(32))
+        out[:, k] = mix((code[won] << np.uint64(24))
                         + step[won].astype(np.int64).astype(np.uint64))
     return out
 

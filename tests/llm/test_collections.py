@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from seismolake.llm.jobs import ranks_file
 from seismolake.llm.metric_tree import scaled_vector, top_inner_products
 from seismolake.llm.mixing import mix_sources, mixed_documents
-from seismolake.llm.near_duplicates import BANDS, first_of_each_group, linked_roots, near_duplicate_groups, shingle_weights
+from seismolake.llm.near_duplicates import (
+    BANDS,
+    first_of_each_group,
+    linked_roots,
+    near_duplicate_groups,
+    samples,
+    shingle_weights,
+)
 from seismolake.llm.packing import pack_documents
 
 
@@ -71,6 +78,20 @@ def test_a_wide_bucket_loses_no_link(spark):
     assert roots == {i: i % 300 for i in range(600)}
 
 
+@pytest.mark.parametrize("size", [300, 200_000])
+def test_samples_agree_as_often_as_texts_are_similar(size):
+    rng = np.random.default_rng(3)
+    code = np.unique(rng.integers(0, 1 << 40, 40 * size // 10, dtype=np.uint64))
+    rng.shuffle(code)
+    # The second text shares 8 of 10 shingles of both with the first, the third none.
+    parts = [np.sort(code[:9 * size // 10]), np.sort(code[size // 10:size]), np.sort(code[2 * size:3 * size])]
+    row = np.repeat(np.arange(3), [len(p) for p in parts])
+    weight = 1 + (np.concatenate(parts) % np.uint64(7)).astype(np.float32)
+    first, near, far = samples(row, np.concatenate(parts), weight, 3)
+    assert (first == near).mean() > 0.6
+    assert (first == far).sum() == 0
+
+
 def test_mix_meets_budgets_and_repeats(spark):
     draw = random.Random(7)
     rows = [(i, " ".join("w" * draw.randint(1, 9) for _ in range(draw.randint(0, 80))),
