@@ -256,7 +256,9 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, idf: np.ndarray, threshold:
 
 
 def rarest_shingles(docs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """The rarest shingles of every text: ``code``, ``id``, ``root``, and the text's ``size`` and ``weight``.
+    """The rarest shingles of every text: ``code``, ``id``, ``root``, the text's ``size`` and ``weight``.
+
+    ``left`` and ``rest`` are what size and weight are from that shingle on.
 
     All texts order their shingles alike, rarest first, and give those from which on the rest is
     still ``threshold`` of the text, by weight or by number.  Two texts that share none of them
@@ -279,22 +281,28 @@ def rarest_shingles(docs: DataFrame, idf: np.ndarray, threshold: float) -> DataF
             at = row[kept]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(code[kept].astype(np.int64)), batch.column("id").take(pa.array(at)),
-                 batch.column("root").take(pa.array(at)), pa.array(size[at]), pa.array(total[at])],
-                names=["code", "id", "root", "size", "weight"])
+                 batch.column("root").take(pa.array(at)), pa.array(size[at]), pa.array(total[at]),
+                 pa.array(left[kept]), pa.array(rest[kept])],
+                names=["code", "id", "root", "size", "weight", "left", "rest"])
 
-    return docs.select("id", "root", "text").mapInArrow(run, "code long, id long, root long, size long, weight double")
+    return docs.select("id", "root", "text").mapInArrow(
+        run, "code long, id long, root long, size long, weight double, left long, rest double")
 
 
 def sharing_pairs(rare: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` with different roots that share a shingle of ``rare`` and could be similar by size.
+    """Pairs ``a`` < ``b`` with different roots that share a shingle of ``rare`` and could be similar.
 
+    The first shingle that two texts share has all they have in common at or after it, so what is
+    left of each text there must be enough for ``threshold``.
     Shingles that only one group has are left out first.  The engine's skew handling of joins
     splits those that many texts share.
     """
     mixed = rare.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     rare = written(rare.join(mixed.select("code"), "code", "left_semi"), "near-rare")
-    other = rare.toDF("code", "id_b", "root_b", "size_b", "weight_b")
-    near = [F.least(x, f"{x}_b") >= threshold * (1 - 1e-6) * F.greatest(x, f"{x}_b") for x in ("size", "weight")]
+    other = rare.toDF("code", "id_b", "root_b", "size_b", "weight_b", "left_b", "rest_b")
+    least = threshold / (1 + threshold) * (1 - 1e-6)
+    near = [F.least(part, f"{part}_b") >= least * (F.col(whole) + F.col(f"{whole}_b"))
+            for part, whole in (("left", "size"), ("rest", "weight"))]
     return (rare.join(other, "code").filter((F.col("root") < F.col("root_b")) & (near[0] | near[1]))
             .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct())
 
