@@ -19,6 +19,7 @@ from seismolake.session import run_dir
 # Bytes of text handled at once inside a task; a longer single text is handled alone.  Arrays of
 # this many 64-bit values stay near the processor's caches.
 BATCH_BYTES = 1 << 19
+BLOCK = 1 << 13            # numbers of a table summed in one group
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -153,6 +154,41 @@ def with_columns(docs: DataFrame, text_col: str, fields: dict[str, str],
     return kept.mapInArrow(run, schema)
 
 
+def summed_tables(docs: DataFrame, text_col: str, tally: Callable[[pa.Array], np.ndarray], size: int
+                  ) -> tuple[np.ndarray, int]:
+    """The sum of the ``size`` numbers that ``tally`` gives for every batch of texts, and the number of rows.
+
+    Each task sums its own documents and sends one table in blocks, so both the shuffle and the
+    result are bounded, whatever the collection holds.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, rows = np.zeros(-(-size // BLOCK) * BLOCK, np.int64), 0
+        for batch in by_size(batches, text_col):
+            sums[:size] += tally(batch.column(text_col))
+            rows += batch.num_rows
+        if rows:
+            blocks = sums.reshape(-1, BLOCK)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(blocks)), pa.int32()), pa.array([rows] * len(blocks), pa.int64()),
+                 pa.array([b.tobytes() for b in blocks], pa.binary())], names=["block", "docs", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(BLOCK, np.int64)
+        for counts in table.column("counts"):
+            total += np.frombuffer(counts.as_py(), np.int64)
+        return pa.table({"block": table.column("block")[:1],
+                         "docs": pa.array([sum(table.column("docs").to_pylist())], pa.int64()),
+                         "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "block int, docs long, counts binary"
+    found = docs.select(text_col).mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect()
+    sums, rows = np.zeros((-(-size // BLOCK), BLOCK), np.int64), 0
+    for row in found:
+        sums[row["block"]] = np.frombuffer(row["counts"], np.int64)
+        rows = row["docs"]
+    return sums.ravel()[:size], rows
+
+
 def fresh_name(docs: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``docs`` has it."""
     taken = {c.lower() for c in docs.columns}

@@ -26,14 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seismolake.llm.arrays import Texts, by_size, fresh_name, mix, written
+from seismolake.llm.arrays import Texts, by_size, fresh_name, mix, summed_tables, written
 
 SHINGLE = 5
 BANDS, ROWS = 12, 4
 HASHES = BANDS * ROWS
 SLOTS = 1 << 19            # hashed document frequencies
 DRAWS = 1 << 16            # values that each random draw can take
-BLOCK = 1 << 13            # slots summed in one group
 REACH = 16                 # neighbours that a document still apart meets on each side in the second pass
 
 
@@ -78,39 +77,12 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def shingle_weights(docs: DataFrame, text_col: str) -> np.ndarray:
-    """The inverse document frequency of every hash slot over all of ``docs``.
+    """The inverse document frequency of every hash slot over all of ``docs``."""
+    def tally(texts: pa.Array) -> np.ndarray:
+        return np.bincount((shingles(texts)[1] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
 
-    Each task sums its own documents and sends one table of ``SLOTS`` counts in blocks, so both
-    the shuffle and the result are bounded, whatever the collection holds.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, rows = np.zeros(SLOTS, np.int64), 0
-        for batch in by_size(batches, text_col):
-            _, code, _, _ = shingles(batch.column(text_col))
-            sums += np.bincount((code % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-            rows += batch.num_rows
-        if rows:
-            blocks = sums.astype(np.int32 if sums.max() < 1 << 31 else np.int64).reshape(-1, BLOCK)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(blocks)), pa.int32()), pa.array([rows] * len(blocks), pa.int64()),
-                 pa.array([b.astype(np.int64).tobytes() for b in blocks], pa.binary())],
-                names=["block", "docs", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(BLOCK, np.int64)
-        for counts in table.column("counts"):
-            total += np.frombuffer(counts.as_py(), np.int64)
-        return pa.table({"block": table.column("block")[:1],
-                         "docs": pa.array([sum(table.column("docs").to_pylist())], pa.int64()),
-                         "counts": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "block int, docs long, counts binary"
-    found = docs.select(text_col).mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect()
-    df, n = np.zeros((SLOTS // BLOCK, BLOCK), np.int64), 1
-    for row in found:
-        df[row["block"]] = np.frombuffer(row["counts"], np.int64)
-        n = row["docs"]
-    return (np.log((n + 1.0) / (df.ravel() + 1.0)) + 1.0).astype(np.float32)
+    df, n = summed_tables(docs, text_col, tally, SLOTS)
+    return (np.log((n + 1.0) / (df + 1.0)) + 1.0).astype(np.float32)
 
 
 @functools.cache

@@ -1,7 +1,8 @@
 """Packing documents into training sequences, filled with lexically related documents.
 
-Documents are dealt into shards of bounded size.  Each shard has a BM25 inverted index over its
-documents.  A sequence starts with a seed, and the index returns the seed's closest unused
+Words are counted over all documents.  Documents are sorted by their strongest words and cut into
+shards of bounded size, so related ones lie in one shard however many there are.  Each shard has a
+BM25 inverted index over its documents.  A sequence starts with a seed, and the index returns the seed's closest unused
 neighbours, which fill the sequence one after another.  A document that does not fit is cut, and
 its rest seeds the next sequence, so only a shard's last sequence can have room left.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,14 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.llm.arrays import hashed_words, plain_words
+from seismolake.llm.arrays import Texts, hashed_words, plain_words, summed_tables, with_columns, written
 
 # Splits a text into the pieces within which byte pairs are merged.
 PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 SHARD_ROWS = 2000
-QUERY_TERMS = 48            # a seed is looked up by its strongest words
+SLOTS = 1 << 20             # hashed document frequencies
+PIECE_ROWS = 4096           # pieces handed on at once
 K1, B = 1.2, 0.75
 
 _TABLE = plain_words()
@@ -39,38 +42,109 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=pairs, special_tokens=special)
 
 
+class WordCounts(NamedTuple):
+    """How many documents hold the words of each hash slot, the number of documents and of all words."""
+
+    slots: np.ndarray
+    docs: int
+    words: int
+
+    def frequency(self, word: np.ndarray) -> np.ndarray:
+        return self.slots[(word % np.uint64(SLOTS)).astype(np.int64)]
+
+    def weights(self, df: np.ndarray, times: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """BM25 weights of words that occur ``times`` in documents of ``size`` words."""
+        norm = K1 * (1 - B + B * size * self.docs / max(self.words, 1))
+        return np.log1p(np.maximum(self.docs - df + 0.5, 0.5) / (df + 0.5)) * times * (K1 + 1) / (times + norm)
+
+
+def count_words(docs: DataFrame) -> WordCounts:
+    """Word counts over all of ``docs``."""
+    def tally(texts: pa.Array) -> np.ndarray:
+        t = Texts(texts, _TABLE)
+        row, start, end = t.words()
+        slot = (t.hashes(start, end) % np.uint64(SLOTS)).astype(np.int64)
+        # One number more than there are slots: all words.
+        return np.append(np.bincount(np.unique(row * SLOTS + slot) % SLOTS, minlength=SLOTS), len(row))
+
+    sums, rows = summed_tables(docs, "text", tally, SLOTS + 1)
+    return WordCounts(sums[:-1], rows, int(sums[-1]))
+
+
+def near_together(docs: DataFrame, counts: WordCounts, shards: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``shard``: documents in as many partitions, related ones together.
+
+    The order is that of a document's two strongest words among those that fill a good part of a
+    shard, then of its strongest rarer word that others have too.
+    """
+    if shards == 1:
+        return docs.select("doc_id", "text").repartition(1).withColumn("shard", F.lit(0).cast("long"))
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def strongest(batch: pa.RecordBatch) -> list:
+        t = Texts(batch.column("text"), _TABLE)
+        row, start, end = t.words()
+        word = t.hashes(start, end)
+        order = np.lexsort((word, row))
+        row, word = row[order], word[order]
+        new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (word[1:] != word[:-1])])[:len(row)])
+        times, size = np.diff(np.append(new, len(row))), np.bincount(row, minlength=t.rows)
+        row, word = row[new], word[new]
+        df = shared.value.frequency(word)
+        weight = shared.value.weights(df, times, size[row])
+        keys = np.zeros((3, t.rows), np.int64)
+        for common, first in ((True, 0), (False, 2)):
+            at = np.flatnonzero(df >= SHARD_ROWS // 4 if common else (df > 1) & (df < SHARD_ROWS // 4))
+            at = at[np.lexsort((word[at], -weight[at], row[at]))]
+            place = np.arange(len(at)) - np.searchsorted(row[at], row[at])
+            for k in range(2 if common else 1):
+                keys[first + k, row[at[place == k]]] = word[at[place == k]].view(np.int64)
+        return list(keys)
+
+    # Written once: the range sort reads its input twice.
+    keyed = written(with_columns(docs.select("doc_id", "text"), "text", {f"key{k}": "long" for k in range(3)}, strongest),
+                    "packing-keys")
+    return (keyed.repartitionByRange(shards, "key0", "key1", "key2", F.xxhash64("doc_id", "text"))
+            .select("doc_id", "text", F.spark_partition_id().cast("long").alias("shard")))
+
+
 class Index:
     """BM25 over a few thousand texts: postings sorted by term, weights computed once."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, counts: WordCounts):
         row, word = hashed_words(texts, _TABLE)
         self.docs = len(texts)
-        term = np.unique(word, return_inverse=True)[1].astype(np.int64)
+        words, term = np.unique(word, return_inverse=True)
+        term = term.astype(np.int64)
         pair, times = np.unique(term * self.docs + row, return_counts=True)
         term, doc = np.divmod(pair, max(self.docs, 1))
         df = np.bincount(term)
         size = np.bincount(row, minlength=self.docs)
-        idf = np.log1p((self.docs - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * size[doc] / max(size.mean(), 1e-9))
         # Words of one document alone find no neighbour.
         shared = df[term] > 1
         self.term, self.doc = term[shared], doc[shared]
-        self.weight = (idf[term] * times * (K1 + 1) / (times + norm))[shared]
+        self.weight = counts.weights(counts.frequency(words)[term], times, size[doc])[shared]
         self.first = np.searchsorted(self.term, np.arange(len(df) + 1))
         self.by_doc = np.argsort(self.doc, kind="stable")
         self.doc_first = np.searchsorted(self.doc[self.by_doc], np.arange(self.docs + 1))
+        # Words that many documents hold have a row of weights each, which is faster to add up.
+        common = np.flatnonzero(df > max(self.docs // 8, 1))
+        self.row_of = np.full(len(df), -1)
+        self.row_of[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.docs), np.float32)
+        at = self.row_of[self.term]
+        self.rows[at[at >= 0], self.doc[at >= 0]] = self.weight[at >= 0]
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """Documents that share words with ``seed``, best first; ties in order of position."""
         own = self.by_doc[self.doc_first[seed]:self.doc_first[seed + 1]]
-        if len(own) > QUERY_TERMS:
-            own = own[np.argpartition(-self.weight[own], QUERY_TERMS)[:QUERY_TERMS]]
         terms = self.term[own]
+        at = self.row_of[terms]
+        scores = self.rows[at[at >= 0]].sum(0, dtype=np.float32)
+        terms = terms[at < 0]
         sizes = self.first[terms + 1] - self.first[terms]
-        if not sizes.sum():
-            return iter(())
         places = np.repeat(self.first[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        scores = np.bincount(self.doc[places], self.weight[places], self.docs)
+        scores = scores + np.bincount(self.doc[places], self.weight[places], self.docs)
         found = np.flatnonzero(scores)
         return iter(found[np.argsort(-scores[found], kind="stable")].tolist())
 
@@ -111,25 +185,32 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = 2048, end_id: in
     the document before it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
     ``sequence_id`` and ``offset``.  Repeated rows are packed as often as they occur.
     """
-    shards = max(1, -(-docs.count() // SHARD_ROWS))
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    counts = count_words(docs)
+    shards = max(1, -(-counts.docs // SHARD_ROWS))
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, counts))
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
-    def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id").combine_chunks()
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [batch for batch in batches if batch.num_rows]
+        if not found:
+            return
+        table = pa.Table.from_batches(found).sort_by("doc_id").combine_chunks()
         texts = table.column("text").combine_chunks()
         texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-        encode = _encoding(shared.value).encode_to_numpy
+        ranks, counts = shared.value
+        encode = _encoding(ranks).encode_to_numpy
         ids = [np.append(encode(text or "", disallowed_special=()), end_id).astype("<u4") for text in texts.to_pylist()]
-        pieces = list(fill_sequences([len(x) for x in ids], window, Index(texts).neighbours))
-        doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces, strict=True))
+        pieces = list(fill_sequences([len(x) for x in ids], window, Index(texts, counts).neighbours))
         shard = table.column("shard")[0].as_py()
-        return pa.table([
-            table.column("doc_id").take(pa.array(doc)), start, length,
-            pa.array([ids[d][s:s + n].tobytes() for d, s, n, _, _ in pieces], pa.binary()),
-            np.array([len(x) for x in ids])[doc], sequence + (shard << 32), offset], names=names)
-
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards)).alias("shard"))
-    return dealt.groupBy("shard").applyInArrow(
+        for low in range(0, len(pieces), PIECE_ROWS):
+            part = pieces[low:low + PIECE_ROWS]
+            doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*part, strict=True))
+            yield pa.RecordBatch.from_arrays([
+                table.column("doc_id").take(pa.array(doc)).combine_chunks(), pa.array(start), pa.array(length),
+                pa.array([ids[d][s:s + n].tobytes() for d, s, n, _, _ in part], pa.binary()),
+                pa.array([len(ids[d]) for d in doc], pa.int64()), pa.array(sequence + (shard << 32)), pa.array(offset)],
+                names=names)
+
+    return near_together(docs, counts, shards).mapInArrow(
         pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

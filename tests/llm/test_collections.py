@@ -21,7 +21,7 @@ from seismolake.llm.near_duplicates import (
     samples,
     shingle_weights,
 )
-from seismolake.llm.packing import pack_documents
+from seismolake.llm.packing import SHARD_ROWS, count_words, near_together, pack_documents
 
 
 def edited(words, places, draw):
@@ -144,6 +144,19 @@ def test_packing_gives_every_id_back_once(spark):
     assert max(used.values()) == 2048 and sum(n < 2048 for n in used.values()) <= 1
 
 
+def test_related_documents_share_a_shard_in_a_large_collection(spark):
+    """Invented documents on 12 subjects, dealt in turn: those of one subject must be in reach of each other."""
+    draw = random.Random(8)
+    rows = [(i, " ".join([f"subject{i % 12}"] * 4 + [f"w{draw.randint(0, 900)}" for _ in range(30)])) for i in range(4 * SHARD_ROWS)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    places = defaultdict(Counter)
+    for r in near_together(docs, count_words(docs), 4).select("doc_id", "shard").collect():
+        places[r.doc_id % 12][r.shard] += 1
+    assert sum(map(Counter.total, places.values())) == len(rows)
+    together = sum(n * n for p in places.values() for n in p.values()) / sum(p.total() ** 2 for p in places.values())
+    assert together > 0.7       # a quarter if dealt at random
+
+
 def test_vector_search_equals_all_products(spark):
     rng = np.random.default_rng(6)
     vectors = (rng.standard_normal((2500, 12)) * rng.choice([0.1, 0.5], (2500, 1))).round(2)
