@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,6 +71,12 @@ def ranks_file(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def special_ids(folder: str | None = None) -> dict[str, int]:
+    """The strings that the tokenizer in ``folder``, by default TOKENIZER_DIR, reads as one id each."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of training sequences that hold all documents, with a checksum of their ids."""
     return packed_pieces(read_table(spark, data_dir, "documents"))
@@ -77,7 +84,7 @@ def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """``pack_documents`` with the ids of each piece as a checksum."""
-    return pack_documents(docs, ranks_file()).select(
+    return pack_documents(docs, ranks_file(), special=special_ids()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -34,12 +34,12 @@ _TABLE = plain_words()
 
 
 @functools.cache
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, special: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     pairs = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
     # With no special token at all, the search for one stops at every character.  This one is never
     # allowed, so a text that holds it is read like any other.
-    special = {"<end of text>": max(pairs.values()) + 1}
-    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=pairs, special_tokens=special)
+    known = dict(special) or {"<end of text>": max(pairs.values()) + 1}
+    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=pairs, special_tokens=known)
 
 
 class WordCounts(NamedTuple):
@@ -177,17 +177,19 @@ def fill_sequences(sizes: list[int], window: int, neighbours: Callable[[int], It
             seed = current
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, window: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, window: int = 2048, end_id: int = 1,
+                   special: dict[str, int] | None = None) -> DataFrame:
     """Pieces of token sequences of at most ``window`` ids that hold all of ``docs``.
 
-    ``ranks`` is the content of a byte-pair rank file.  Each document's ids are followed by
+    ``ranks`` is the content of a byte-pair rank file, and ``special`` gives the strings that are
+    one id of their own wherever they stand in a text.  Each document's ids are followed by
     ``end_id``, so null and empty texts have one id.  A row holds ``doc_id``, ``start`` (ids of
     the document before it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
     ``sequence_id`` and ``offset``.  Repeated rows are packed as often as they occur.
     """
     counts = count_words(docs)
     shards = max(1, -(-counts.docs // SHARD_ROWS))
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, counts))
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, tuple((special or {}).items()), counts))
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
@@ -198,9 +200,10 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = 2048, end_id: in
         table = pa.Table.from_batches(found).sort_by("doc_id").combine_chunks()
         texts = table.column("text").combine_chunks()
         texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-        ranks, counts = shared.value
-        encode = _encoding(ranks).encode_to_numpy
-        ids = [np.append(encode(text or "", disallowed_special=()), end_id).astype("<u4") for text in texts.to_pylist()]
+        ranks, special, counts = shared.value
+        encode, allowed = _encoding(ranks, special).encode_to_numpy, {token for token, _ in special}
+        ids = [np.append(encode(text or "", allowed_special=allowed, disallowed_special=()), end_id).astype("<u4")
+               for text in texts.to_pylist()]
         pieces = list(fill_sequences([len(x) for x in ids], window, Index(texts, counts).neighbours))
         shard = table.column("shard")[0].as_py()
         for low in range(0, len(pieces), PIECE_ROWS):

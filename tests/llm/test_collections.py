@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seismolake.llm.jobs import ranks_file
+from seismolake.llm.jobs import ranks_file, special_ids
 from seismolake.llm.metric_tree import scaled_vector, top_inner_products
 from seismolake.llm.mixing import mix_sources, mixed_documents
 from seismolake.llm.near_duplicates import (
@@ -127,10 +127,10 @@ def test_packing_gives_every_id_back_once(spark):
     from tokenizers import Tokenizer
 
     draw = random.Random(1)
-    texts = ["", None, "é\n\n  x\t'll 12345 <end of text> \n ", "a" * 3000, " ".join(f"word{draw.randint(0, 99)}" for _ in range(5000))]
+    texts = ["", None, "é\n\n  x\t'll 12345 <end of text> a<|endoftext|>b <|endoftext|>\n ", "a" * 3000, " ".join(f"word{draw.randint(0, 99)}" for _ in range(5000))]
     texts += [" ".join(f"t{draw.randint(0, 300)}" for _ in range(draw.randint(1, 400))) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    pieces = pack_documents(docs, ranks_file()).collect()
+    pieces = pack_documents(docs, ranks_file(), special=special_ids()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     joined, used = defaultdict(list), Counter()
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
