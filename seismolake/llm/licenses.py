@@ -1,7 +1,7 @@
 """License detection with ordered signature rules over whole texts.
 
 Texts are reduced to their lower-cased words, one space apart, so line breaks and punctuation
-inside a notice do not matter.  A rule runs only where its keywords occur.  Rules have a
+inside a notice do not matter.  A rule runs only where its keyword occurs.  Rules have a
 priority, and a detection that lies inside the words of a stronger one is suppressed.
 """
 
@@ -19,30 +19,31 @@ from seismolake.llm.arrays import Texts, plain_words, with_columns
 # Licenses: label, keyword that every name of it holds, names (regular expressions over
 # words), SPDX identifier as words.
 LICENSES = [
-    ("mit", "mit", "(?:mit|expat)(?: x11)?", "mit"),
-    ("apache-1.1", "apache", "apache(?: software)? license(?: version| v)? 1 1", "apache 1 1"),
-    ("apache-2.0", "apache", "apache(?: software)? license(?: version| v)? 2(?: 0)?", "apache 2 0"),
-    ("agpl-3.0", "affero", "(?:gnu )?affero general public license(?: as published| version| v)? 3(?: 0)?", "agpl 3 0"),
-    ("gpl-1.0", "general", "(?:gnu )?general public license(?: version| v)? 1(?: 0)?", "gpl 1 0"),
-    ("gpl-2.0", "general", "(?:gnu )?general public license(?: version| v)? 2(?: 0)?", "gpl 2 0"),
-    ("gpl-3.0", "general", "(?:gnu )?general public license(?: version| v)? 3(?: 0)?", "gpl 3 0"),
-    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public license(?: version| v)? 2 1", "lgpl 2 1"),
-    ("lgpl-3.0", "lesser", "(?:gnu )?lesser general public license(?: version| v)? 3(?: 0)?", "lgpl 3 0"),
-    ("lgpl-2.0", "library", "(?:gnu )?library general public license(?: version| v)? 2(?: 0)?", "lgpl 2 0"),
-    ("fdl-1.3", "documentation", "(?:gnu )?free documentation license(?:(?: version| v)? 1 3)?", "gfdl 1 3"),
+    ("mit", "mit", "mit(?: x11)?", "mit"),
+    ("mit", "expat", "expat", "mit"),
+    ("apache-1.1", "apache", "apache(?: software)? license(?: version | v ?| )1 1", "apache 1 1"),
+    ("apache-2.0", "apache", "apache(?: software)? license(?: version | v ?| )2(?: 0)?", "apache 2 0"),
+    ("agpl-3.0", "affero", "(?:gnu )?affero general public license(?: as published | version | v ?| )3(?: 0)?", "agpl 3 0"),
+    ("gpl-1.0", "general", "(?:gnu )?general public license(?: version | v ?| )1(?: 0)?", "gpl 1 0"),
+    ("gpl-2.0", "general", "(?:gnu )?general public license(?: version | v ?| )2(?: 0)?", "gpl 2 0"),
+    ("gpl-3.0", "general", "(?:gnu )?general public license(?: version | v ?| )3(?: 0)?", "gpl 3 0"),
+    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public license(?: version | v ?| )2 1", "lgpl 2 1"),
+    ("lgpl-3.0", "lesser", "(?:gnu )?lesser general public license(?: version | v ?| )3(?: 0)?", "lgpl 3 0"),
+    ("lgpl-2.0", "library", "(?:gnu )?library general public license(?: version | v ?| )2(?: 0)?", "lgpl 2 0"),
+    ("fdl-1.3", "documentation", "(?:gnu )?free documentation license(?:(?: version | v ?| )1 3)?", "gfdl 1 3"),
     ("bsd-2-clause", "bsd", "(?:(?:simplified|freebsd|2 clause|two clause) bsd|bsd 2 clause)", "bsd 2 clause"),
     ("bsd-3-clause", "bsd", "(?:(?:new|modified|revised|3 clause|three clause) bsd|bsd 3 clause)", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", "(?:(?:original|4 clause|four clause) bsd|bsd 4 clause)", "bsd 4 clause"),
     ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)", "0bsd"),
     ("isc", "isc", "isc", "isc"),
-    ("mpl-1.1", "mozilla", "mozilla public license(?: version| v)? 1 1", "mpl 1 1"),
-    ("mpl-2.0", "mozilla", "mozilla public license(?: version| v)? 2(?: 0)?", "mpl 2 0"),
-    ("epl-1.0", "eclipse", "eclipse public license(?: version| v)? 1(?: 0)?", "epl 1 0"),
-    ("epl-2.0", "eclipse", "eclipse public license(?: version| v)? 2(?: 0)?", "epl 2 0"),
-    ("eupl-1.2", "european", "european union public licen[cs]e(?:(?: version| v)? 1 2)?", "eupl 1 2"),
+    ("mpl-1.1", "mozilla", "mozilla public license(?: version | v ?| )1 1", "mpl 1 1"),
+    ("mpl-2.0", "mozilla", "mozilla public license(?: version | v ?| )2(?: 0)?", "mpl 2 0"),
+    ("epl-1.0", "eclipse", "eclipse public license(?: version | v ?| )1(?: 0)?", "epl 1 0"),
+    ("epl-2.0", "eclipse", "eclipse public license(?: version | v ?| )2(?: 0)?", "epl 2 0"),
+    ("eupl-1.2", "european", "european union public licen[cs]e(?:(?: version | v ?| )1 2)?", "eupl 1 2"),
     ("cddl-1.0", "distribution", "common development and distribution license", "cddl 1 0"),
     ("cpl-1.0", "common", "common public license", "cpl 1 0"),
-    ("artistic-2.0", "artistic", "artistic license(?:(?: version| v)? 2 0)?", "artistic 2 0"),
+    ("artistic-2.0", "artistic", "artistic license(?:(?: version | v ?| )2 0)?", "artistic 2 0"),
     ("bsl-1.0", "boost", "boost software license", "bsl 1 0"),
     ("busl-1.1", "business", "business source license", "busl 1 1"),
     ("zlib", "zlib", "zlib(?: libpng)?", "zlib"),
@@ -59,6 +60,21 @@ LICENSES = [
     ("cc-by-nd-4.0", "commons", "creative commons attribution no ?derivatives(?: 4 0)?(?: international)?", "cc by nd 4 0"),
 ]
 
+_CC = {"by": "", "by sa": "-sa", "by nc": "-nc", "by nd": "-nd", "by nc sa": "-nc-sa", "by nc nd": "-nc-nd"}
+
+# Names that stand for a license wherever they occur: label, keyword, name.
+PLAIN_NAMES = [
+    *[(label, word, name) for label, word, name, _ in LICENSES if " licen" in name],
+    *[(f"{kind}-{version.replace(' ', '.')}", word, f"(?:gnu )?{name}(?: only| or later)?")
+      for kind, version, number in [("gpl", "2 0", "2(?: 0)?"), ("gpl", "3 0", "3(?: 0)?"), ("agpl", "3 0", "3(?: 0)?"),
+                                    ("lgpl", "2 1", "2 1"), ("lgpl", "3 0", "3(?: 0)?")]
+      for word, name in [(kind, f"{kind}(?: version | v ?| ){number}"), (kind, f"{kind} v{number}"),
+                         (f"{kind}v{number[0]}", f"{kind}v{number}")]],
+    *[(f"cc-by{end}-{version.replace(' ', '.')}", "cc", f"cc {name} {version}(?: international| unported)?")
+      for name, end in _CC.items() for version in ("1 0", "2 0", "2 5", "3 0", "4 0")],
+    *[(f"cc-by{end}", "cc", f"cc {name}(?! (?:sa|nc|nd|[0-9]) )") for name, end in _CC.items()],
+]
+
 # How a notice names a license: priority, score, form over words.  {name} and {spdx} come from
 # the table above; each license gives one rule per form.
 FORMS = [
@@ -79,6 +95,7 @@ CLAUSES = [
     ("gpl", "redistribute", 4, 0.9, "you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("gpl", "general", 1, 0.7, "(?:gnu )?general public license"),
     ("apache", "apache", 1, 0.7, "apache(?: software)? license"),
+    ("bsd", "bsd", 1, 0.7, "(?:(?:licensed|released|distributed|published|available) under(?: the| a)? bsd|bsd(?: style)? licen[cs]e)"),
     ("public-domain", "domain", 3, 0.8, "(?:released|dedicated|placed) (?:in ?to|to|in) the public domain"),
     ("proprietary", "reserved", 2, 0.6, "copyright(?: c)? [0-9]{4} (?:[^ ]+ ){1,8}all rights reserved"),
 ]
@@ -86,11 +103,10 @@ CLAUSES = [
 # Phrases whose every occurrence is counted, with their labels.
 PHRASES = {b"mit license": "mit", b"apache license": "apache", b"general public license": "gpl"}
 
-# Any text that a rule can match holds one of these.
-SIGNS = (b"licen", b"spdx", b"permission", b"redistribution", b"domain", b"rights", b"cc0", b"wtfpl")
-
 
 class Rule(NamedTuple):
+    """``keyword`` is a whole word, spaces included, that every match of ``pattern`` holds."""
+
     label: str
     keyword: bytes
     priority: int
@@ -103,7 +119,9 @@ def license_rules() -> list[Rule]:
     made = [(label, word if "{name}" in form else "spdx", rank, score,
              form.replace("{name}", name).replace("{spdx}", spdx))
             for label, word, name, spdx in LICENSES for rank, score, form in FORMS]
-    rules = [Rule(label, word.encode(), rank, score, re.compile(f" {pattern}(?= )".encode()))
+    made += [(label, word, rank, score, form.replace("{name}", name)) for label, word, name in PLAIN_NAMES
+             for rank, score, form in [*FORMS[1:2], (1, 0.7, "{name}")]]
+    rules = [Rule(label, f" {word} ".encode(), rank, score, re.compile(f" {pattern}(?= )".encode()))
              for label, word, rank, score, pattern in [*made, *CLAUSES]]
     return sorted(rules, key=lambda r: -r.priority)
 
@@ -150,6 +168,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     detection's confidence or 0.  Null and empty texts have no words and no labels.
     """
     table, rules = plain_words(), license_rules()
+    # Phrases hold a keyword too.
+    keywords = sorted({rule.keyword for rule in rules})
 
     def compute(batch: pa.RecordBatch) -> list:
         t = Texts(batch.column(text_col), table)
@@ -157,8 +177,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
         folded = np.where(t.bytes == 0, 32, t.bytes).astype(np.uint8).tobytes()
         out: list[tuple] = []
         for low, high in zip(t.bounds, t.bounds[1:], strict=False):
-            text = folded[low:high]
-            if not any(sign in text for sign in SIGNS):
+            text = b" " + folded[low:high] + b" "
+            if not any(word in text for word in keywords):
                 out.append((0, None, None, "", "", 0.0))
                 continue
             words = b" " + b" ".join(filter(None, text.split(b" "))) + b" "

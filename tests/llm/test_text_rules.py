@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from seismolake.llm.licenses import scan_licenses
+from seismolake.llm.licenses import PHRASES, detect, license_rules, scan_licenses
 from seismolake.llm.repetition import repetition_rules
 from seismolake.llm.urls import SITE_RULES, judge_urls
 
@@ -74,6 +74,28 @@ def test_licenses_places_and_labels(spark):
     assert all(0 <= r.score <= 1 for r in rows.collect())
 
 
+NOTICES = {
+    "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0", "CC-BY-SA 3.0": "cc-by-sa-3.0", "under CC BY": "cc-by",
+    "This is GPLv3 code": "gpl-3.0", "GNU GPL v2 or later": "gpl-2.0", "LGPLv2.1": "lgpl-2.1", "Plain BSD license": "bsd",
+    "Released under the 3-clause BSD license": "bsd-3-clause", "released under MIT": "mit", "Published under Expat": "mit",
+    "published under Creative Commons Attribution 4.0": "cc-by-4.0", "the general committee, by cc": ""}
+
+
+def test_short_names_have_labels(spark):
+    rows = scan_licenses(spark.createDataFrame([(t,) for t in NOTICES], "text string")).collect()
+    assert {r.text: r.labels for r in rows} == NOTICES
+
+
+def test_keywords_hide_no_match():
+    rules = license_rules()
+    always = [r._replace(keyword=b" ") for r in rules]
+    names = {re.sub(rb"\(\?[:!=].*", b"", r.pattern.pattern).strip() for r in rules}
+    for text in [*(t.encode() for t in NOTICES), *names]:
+        words = b" " + b" ".join(re.findall(rb"[a-z0-9]+", text.lower())) + b" "
+        assert [(r.label, *at) for r, *at in detect(words, rules)] == [(r.label, *at) for r, *at in detect(words, always)]
+    assert all(any(r.keyword in b" " + phrase + b" " for r in rules) for phrase in PHRASES)
+
+
 def plain_verdict(url):
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     host = re.split(r"[/?#]", rest, maxsplit=1)[0]
