@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of the training sequences that hold the mix."""
+    """The pieces of the training sequences that hold the mix, with their token ids."""
     return packed_pieces(docs)
 
 

@@ -79,13 +79,13 @@ def special_ids(folder: str | None = None) -> dict[str, int]:
 
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of training sequences that hold all documents, with a checksum of their ids."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """``pack_documents`` with the ids of each piece as a checksum."""
-    return pack_documents(docs, ranks_file(), special=special_ids()).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    """``pack_documents`` with the tokenizer in TOKENIZER_DIR."""
+    return pack_documents(docs, ranks_file(), special=special_ids())
 
 
 def held_out(doc_id: Column) -> Column:

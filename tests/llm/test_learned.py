@@ -104,6 +104,12 @@ def test_pipeline_stages_keep_columns_and_pass_on_fewer(spark, data_root, folder
         docs = kept
 
 
+def test_pipeline_ends_with_token_ids(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
+    rows = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert {r.doc_id for r in rows} == {1, 2} and all(len(r.ids) == 4 * r.length for r in rows)
+
+
 def test_pipeline_over_an_empty_table(spark, sf0001):
     docs = read_table(spark, sf0001, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
