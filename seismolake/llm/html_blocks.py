@@ -6,11 +6,14 @@ import html
 import re
 from typing import NamedTuple
 
-# Markup without readable text, with everything inside it, then comments, tags and declarations.
+# Comments, markup without readable text and everything inside it, tags and declarations.  Only raw
+# text runs to the end of a page that does not close it; other elements that are never closed, or
+# close themselves, are tags like any other.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<drop>script|style|noscript|template|svg|math|title|textarea|select|iframe|object|canvas)\b"
-    r".*?(?:</(?P=drop)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<drop>noscript|template|svg|select|iframe|object|canvas)\b"
+    r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<!/)>.*?</(?P=drop)\s*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

@@ -40,6 +40,11 @@ def test_blocks_tolerate_unclosed_and_stray_tags():
     assert [b.text for b in blocks] == ["a", "b c d", "e <x>", "f", "g", "1 < 2 h"]
 
 
+def test_icons_and_formulas_leave_the_text():
+    page = "<p>a<svg class='i'/> b<p>c <math><mi>x</mi></math><svg><text>no</text></svg><p>d<canvas>e<p>f<script>no<p>no"
+    assert [b.text for b in leaf_blocks(page)] == ["a b", "c x", "de", "f"]
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     rng = np.random.default_rng(0)
     emission, moves = rng.standard_normal(9), rng.standard_normal((2, 2))
