@@ -8,6 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismolake.llm.alignment import align_tokens, score_links
+from seismolake.llm.arrays import written
 from seismolake.llm.block_labeller import extract_main_text, train_labeller
 from seismolake.llm.cotraining import score_quality, train_quality
 from seismolake.llm.licenses import scan_licenses
@@ -15,6 +17,7 @@ from seismolake.llm.metric_tree import scaled_vector, top_inner_products
 from seismolake.llm.mixing import mix_sources
 from seismolake.llm.near_duplicates import near_duplicate_groups
 from seismolake.llm.packing import pack_documents
+from seismolake.llm.pieces import encode_pieces
 from seismolake.llm.repetition import repetition_rules
 from seismolake.llm.toxicity import labelled_texts, tag_toxicity, train
 from seismolake.llm.urls import judge_urls
@@ -108,3 +111,30 @@ def vector_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select(
         F.col("vec_id").cast("long").alias("id"), scaled_vector(F.col("embedding")).alias("vector"))
     return top_inner_products(vectors, vectors.filter("id % 20 = 0"))
+
+
+def _piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, which defaults to the setting TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def piece_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text that they decode to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, _piece_model()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how typical their links are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = written(align_tokens(docs, ranks_file(), _piece_model()).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"), "n_groups", digest.alias("groups_sha256"), "pairs", "times"),
+        "token-links")
+    return score_links(aligned, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                                              "groups_sha256")
