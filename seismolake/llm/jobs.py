@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seismolake.llm.alignment import align_tokens, score_links
 from seismolake.llm.arrays import written
 from seismolake.llm.block_labeller import extract_main_text, train_labeller
+from seismolake.llm.collocations import mine_collocations
 from seismolake.llm.cotraining import score_quality, train_quality
 from seismolake.llm.licenses import scan_licenses
 from seismolake.llm.metric_tree import scaled_vector, top_inner_products
@@ -138,3 +139,8 @@ def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "token-links")
     return score_links(aligned, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                                               "groups_sha256")
+
+
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))

@@ -9,23 +9,21 @@ its rest seeds the next sequence, so only a shard's last sequence can have room
 
 from __future__ import annotations
 
-import base64
 import functools
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.llm.arrays import Texts, hashed_words, plain_words, summed_tables, with_columns, written
-
-# Splits a text into the pieces within which byte pairs are merged.
-PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+from seismolake.llm.arrays import Texts, by_size, hashed_words, plain_words, summed_tables, with_columns, written
+from seismolake.llm.byte_pairs import encoding
+from seismolake.llm.chunks import PartTable, parts_of
 
 SHARD_ROWS = 2000
+SHARD_BYTES = 1 << 25       # texts that one index holds at most, or a single longer text
 SLOTS = 1 << 20             # hashed document frequencies
 PIECE_ROWS = 4096           # pieces handed on at once
 K1, B = 1.2, 0.75
@@ -34,12 +32,19 @@ _TABLE = plain_words()
 
 
 @functools.cache
-def _encoding(ranks: bytes, special: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
-    pairs = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
-    # With no special token at all, the search for one stops at every character.  This one is never
-    # allowed, so a text that holds it is read like any other.
-    known = dict(special) or {"<end of text>": max(pairs.values()) + 1}
-    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=pairs, special_tokens=known)
+def _table(ranks: bytes, special: tuple[tuple[str, int], ...]) -> PartTable:
+    """The ids of each distinct word that a task meets."""
+    encode, allowed = encoding(ranks, special).encode, {token for token, _ in special}
+    return PartTable(lambda words: [[encode(w, allowed_special=allowed, disallowed_special=()) for w in words]],
+                     (np.uint32,))
+
+
+def token_ids(texts: pa.Array, ranks: bytes, special: tuple[tuple[str, int], ...], end_id: int) -> list[np.ndarray]:
+    """The ids of each text, followed by ``end_id``."""
+    table = _table(ranks, special)
+    parts, first = parts_of(texts, lead=False)
+    ids, bounds = table.columns[0].take(table.places(parts)) if len(parts) else (np.zeros(0), np.zeros(1, int))
+    return [np.append(x, end_id).astype("<u4") for x in np.split(ids, bounds[first[1:-1]])]
 
 
 class WordCounts(NamedTuple):
@@ -102,9 +107,10 @@ def near_together(docs: DataFrame, counts: WordCounts, shards: int) -> DataFrame
         return list(keys)
 
     # Written once: the range sort reads its input twice.
-    keyed = written(with_columns(docs.select("doc_id", "text"), "text", {f"key{k}": "long" for k in range(3)}, strongest),
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("place"))
+    keyed = written(with_columns(rows, "text", {f"key{k}": "long" for k in range(3)}, strongest),
                     "packing-keys")
-    return (keyed.repartitionByRange(shards, "key0", "key1", "key2", F.xxhash64("doc_id", "text"))
+    return (keyed.repartitionByRange(shards, "key0", "key1", "key2", F.xxhash64("doc_id", "place"))
             .select("doc_id", "text", F.spark_partition_id().cast("long").alias("shard")))
 
 
@@ -177,6 +183,19 @@ def fill_sequences(sizes: list[int], window: int, neighbours: Callable[[int], It
             seed = current
 
 
+def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All rows of ``batches`` in tables of about ``SHARD_BYTES`` of text, or of one longer text."""
+    held, size = [], 0
+    for batch in by_size(batches, "text"):
+        if size and size + batch.column("text").nbytes > SHARD_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.column("text").nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def pack_documents(docs: DataFrame, ranks: bytes, window: int = 2048, end_id: int = 1,
                    special: dict[str, int] | None = None) -> DataFrame:
     """Pieces of token sequences of at most ``window`` ids that hold all of ``docs``.
@@ -194,25 +213,26 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = 2048, end_id: in
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [batch for batch in batches if batch.num_rows]
-        if not found:
-            return
-        table = pa.Table.from_batches(found).sort_by("doc_id").combine_chunks()
-        texts = table.column("text").combine_chunks()
-        texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
         ranks, special, counts = shared.value
-        encode, allowed = _encoding(ranks, special).encode_to_numpy, {token for token, _ in special}
-        ids = [np.append(encode(text or "", allowed_special=allowed, disallowed_special=()), end_id).astype("<u4")
-               for text in texts.to_pylist()]
-        pieces = list(fill_sequences([len(x) for x in ids], window, Index(texts, counts).neighbours))
-        shard = table.column("shard")[0].as_py()
+        begun = 0
+        for table in loads(batches):
+            table = table.sort_by("doc_id").combine_chunks()
+            texts = table.column("text").cast(pa.large_string()).combine_chunks()
+            ids = token_ids(texts, ranks, special, end_id)
+            pieces = list(fill_sequences([len(x) for x in ids], window, Index(texts, counts).neighbours))
+            first = (table.column("shard")[0].as_py() << 32) + begun
+            begun += pieces[-1][3] + 1
+            yield from piece_rows(table.column("doc_id"), ids, pieces, first)
+
+    def piece_rows(docs: pa.ChunkedArray, ids: list[np.ndarray], pieces: list[tuple], first: int
+                   ) -> Iterator[pa.RecordBatch]:
         for low in range(0, len(pieces), PIECE_ROWS):
             part = pieces[low:low + PIECE_ROWS]
             doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*part, strict=True))
             yield pa.RecordBatch.from_arrays([
-                table.column("doc_id").take(pa.array(doc)).combine_chunks(), pa.array(start), pa.array(length),
+                docs.take(pa.array(doc)).combine_chunks(), pa.array(start), pa.array(length),
                 pa.array([ids[d][s:s + n].tobytes() for d, s, n, _, _ in part], pa.binary()),
-                pa.array([len(ids[d]) for d in doc], pa.int64()), pa.array(sequence + (shard << 32)), pa.array(offset)],
+                pa.array([len(ids[d]) for d in doc], pa.int64()), pa.array(sequence + first), pa.array(offset)],
                 names=names)
 
     return near_together(docs, counts, shards).mapInArrow(

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ from seismolake.llm.near_duplicates import (
     samples,
     shingle_weights,
 )
-from seismolake.llm.packing import SHARD_ROWS, count_words, near_together, pack_documents
+from seismolake.llm.arrays import BATCH_BYTES
+from seismolake.llm.packing import SHARD_BYTES, SHARD_ROWS, count_words, loads, near_together, pack_documents
 
 
 def edited(words, places, draw):
@@ -174,3 +176,15 @@ def test_vector_search_equals_all_products(spark):
         scores = whole @ whole[query]
         order = [k for k in np.lexsort((ids, -scores)) if k != query][:7]
         assert [(i if i is not None else -1, s) for i, s in best] == [(ids[k], scores[k]) for k in order]
+
+
+def test_long_and_repeated_texts_are_packed_in_parts(spark):
+    """Copies of one invented row and long texts: several indexes in one task, every id still in one piece."""
+    batches = pa.RecordBatch.from_pydict({"doc_id": [1] * 400, "text": ["same words " * 9000] * 400})
+    loaded = [t.num_rows for t in loads(iter([batches]))]
+    assert sum(loaded) == 400 and max(loaded) * 99_000 <= SHARD_BYTES + BATCH_BYTES
+    docs = spark.createDataFrame([(7, "one two three")] * (2 * SHARD_ROWS + 1), "doc_id long, text string")
+    packed = pack_documents(docs, ranks_file())
+    assert packed.agg(F.sum("length")).first()[0] == 4 * (2 * SHARD_ROWS + 1)
+    rows = near_together(docs, count_words(docs), 3).groupBy("shard").count().collect()
+    assert len(rows) == 3 and max(r["count"] for r in rows) < 1.3 * SHARD_ROWS

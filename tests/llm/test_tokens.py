@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections import Counter
+import random
+import re
+import string
+from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -13,10 +17,9 @@ from tokenizers import Tokenizer
 from seismolake.llm import jobs
 from seismolake.llm.alignment import groups_of
 from seismolake.llm.chunks import parts_of
+from seismolake.llm.collocations import mine_collocations
 from seismolake.llm.pieces import encode_pieces
 
-import pyarrow as pa
-
 # Invented texts with odd spaces, markers, control characters and strings that look like special tokens.
 TEXTS = ["The cat sat on the mat.", "The cat sat on the mat.", "", None, " ", "   ", "a ", "  two  spaces ", "\n\n  x\t y",
          "a▁b", "▁", "naïve café 漢字　かな 😀😀", "<s> </s> <0x41> <|endoftext|>", "\x00\x01 z", "é\xa0 b\x85 c  d",
@@ -114,3 +117,45 @@ def test_alignment_equals_all_pairs_of_ends(spark, tmp_path):
 def test_alignment_of_no_documents(spark, texts):
     assert jobs.token_alignment_job(spark, f"{texts}/empty").count() == 0
     assert jobs.token_alignment_job(spark, texts).count() == len(TEXTS) + 1
+
+
+def plain_collocations(docs, per_lang, least):
+    """Every phrase counted and scored, every longer one compared."""
+    runs, found = defaultdict(list), []
+    for lang, text in docs:
+        text = "".join(c.lower() if c in string.ascii_uppercase else c for c in text or "")
+        runs[lang or "und"] += [re.findall(r"[^\x20\t]+", p) for p in re.split(r"[.,;:!?\n-\r]", text)]
+    for lang, pieces in runs.items():
+        f = Counter(tuple(p[i:i + k]) for p in pieces for k in range(1, 6) for i in range(len(p) - k + 1))
+        n = sum(map(len, pieces))
+        held = {x[i:i + k] for x, a in f.items() if a >= least for k in range(2, len(x)) for i in range(len(x) - k + 1)
+                if f[x[i:i + k]] == a}
+        rows = []
+        for x, a in f.items():
+            if len(x) > 1 and a >= least and x not in held:
+                score, cut = min((1000 * a * n // (f[x[:k]] * f[x[k:]]), k) for k in range(1, len(x)))
+                rows.append((-score, -a, " ".join(x).encode(), f[x[:cut]], f[x[cut:]]))
+        found += [(lang, rank, x.decode(), -a, left, right, n, -score)
+                  for rank, (score, a, x, left, right) in enumerate(sorted(rows)[:per_lang], 1)]
+    return sorted(found)
+
+
+@pytest.mark.parametrize("per_lang,step_words", [(2000, 10**9), (8, 4000)])
+def test_collocations_equal_counting_every_phrase(spark, per_lang, step_words):
+    """Invented texts with fixed phrases inside random words, in any number of steps."""
+    draw = random.Random(4)
+    fixed = ["alpha Beta gamma", "née à la carte", "one two", "red red red red red red", "x y z x y z", "Zig zag"]
+    docs = []
+    for i in range(400):
+        words = [draw.choice(fixed) if draw.random() < 0.2 else f"w{int(draw.paretovariate(0.7)) % 90}" for _ in range(40)]
+        docs.append((draw.choice(["en", "en", None, "de"]), draw.choice([" ", "\t", "  "]).join(
+            w + draw.choice(["", "", "", ".", ",\n", " !"]) for w in words)))
+    docs += [("fr", None), ("fr", ""), ("und", "one two")]
+    frame = spark.createDataFrame([(*d, 1, 2) for d in docs], "lang string, text string, phrase int, n int")
+    got = mine_collocations(frame, per_lang, least=10, step_words=step_words).collect()
+    assert sorted(map(tuple, got)) == plain_collocations(docs, per_lang, 10)
+
+
+def test_no_collocations_in_no_texts(spark):
+    frame = spark.createDataFrame([("en", None), (None, "")], "lang string, text string")
+    assert mine_collocations(frame).count() == mine_collocations(frame.limit(0)).count() == 0
