@@ -9,8 +9,7 @@ links are typical of the whole collection.
 from __future__ import annotations
 
 import functools
-from collections import Counter
-from itertools import accumulate
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -18,60 +17,103 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seismolake.llm.arrays import with_columns, written
+from seismolake.llm.arrays import counted, with_columns, written
 from seismolake.llm.byte_pairs import encoding
-from seismolake.llm.chunks import PartTable, parts_of
-from seismolake.llm.pieces import MARKER, processor, word_ids
-
-ID_BITS = 32                # a pair holds the first tokenizer's id above these bits, the other's below
-
-
-def groups_of(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, int, int]]:
-    """Bounds ``(a_from, a_to, b_from, b_to)`` of the groups of two token lists over equal bytes."""
-    a_ends = {end: i for i, end in enumerate(accumulate(map(len, a)), 1)}
-    b_ends = {end: i for i, end in enumerate(accumulate(map(len, b)), 1)}
-    shared = sorted(a_ends.keys() & b_ends.keys())
-    return [(a_ends.get(low, 0), a_ends[high], b_ends.get(low, 0), b_ends[high])
-            for low, high in zip([0, *shared], shared, strict=False)]
+from seismolake.llm.pieces import MARKER, processor, text_ids
+
+ID_BITS = 20                # a pair holds the first tokenizer's id above these bits, the other's below
+SMALL_GROUP = 4096          # links of larger groups are counted by distinct ids instead of expanded
+
+
+def groups_of(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[int]]:
+    """Up to which token of either list each group goes, from the bytes at which the tokens end."""
+    a_at, b_at = dict(zip(a_ends, count(1))), dict(zip(b_ends, count(1)))
+    shared = sorted(a_at.keys() & b_at.keys())
+    return [a_at[end] for end in shared], [b_at[end] for end in shared]
+
+
+def batch_groups(a_size: np.ndarray, b_size: np.ndarray, a_bounds: np.ndarray, b_bounds: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``groups_of`` each text, as places among the tokens of all texts, and the groups up to each text's end."""
+    a_ends, b_ends = np.cumsum(a_size).tolist(), np.cumsum(b_size).tolist()
+    found = [groups_of(a_ends[a:a_next], b_ends[b:b_next]) for a, a_next, b, b_next in
+             zip(a_bounds, a_bounds[1:], b_bounds, b_bounds[1:], strict=False)]
+    sizes = np.array([len(x) for x, _ in found], np.int64)
+    a_to, b_to = (np.fromiter(chain.from_iterable(x[side] for x in found), np.int64, sizes.sum()) for side in (0, 1))
+    return a_to + np.repeat(a_bounds[:-1], sizes), b_to + np.repeat(b_bounds[:-1], sizes), np.cumsum(sizes)
+
+
+def linked_pairs(a: np.ndarray, b: np.ndarray, a_to: np.ndarray, b_to: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, pair of ids and number of every link between the tokens of each group."""
+    a_from, b_from = (np.concatenate([[0], x[:-1]]) for x in (a_to, b_to))
+    a_size, b_size = a_to - a_from, b_to - b_from
+    size = np.where(a_size * b_size <= SMALL_GROUP, a_size * b_size, 0)
+    group = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(group)) - np.repeat(np.cumsum(size) - size, size)
+    left, right = np.divmod(place, b_size[group])
+    found = [(group, a[a_from[group] + left] << ID_BITS | b[b_from[group] + right], np.ones(len(group), np.int64))]
+    for g in np.flatnonzero(a_size * b_size > SMALL_GROUP):
+        (x, n), (y, m) = counted(a[a_from[g]:a_to[g]]), counted(b[b_from[g]:b_to[g]])
+        pairs = (x[:, None] << ID_BITS | y).ravel()
+        found.append((np.full(len(pairs), g), pairs, np.outer(n, m).ravel()))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def groups_text(a: np.ndarray, b: np.ndarray, a_to: np.ndarray, b_to: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The groups of each text as ``a1,a2|b1;a3|b2,b3``; ``ends`` counts the groups up to each text's end."""
+    order = np.argsort(np.concatenate([np.searchsorted(a_to, np.arange(len(a)), "right") * 2,
+                                       np.searchsorted(b_to, np.arange(len(b)), "right") * 2 + 1]), kind="stable")
+    after = np.zeros(len(a) + len(b), np.int64)
+    after[a_to + np.concatenate([[0], b_to[:-1]]) - 1], after[a_to + b_to - 1] = 1, 2
+    after[(a_to + b_to)[ends[ends > 0] - 1] - 1] = 3
+    marks = pa.array([",", "|", ";", ""], pa.large_string()).take(pa.array(after))
+    ids = pa.array(np.concatenate([a, b])[order]).cast(pa.large_string())
+    tokens = pc.binary_join_element_wise(ids, marks, pa.scalar("", pa.large_string()))
+    starts = np.frombuffer(tokens.buffers()[1], np.int64)
+    tokens_to = np.concatenate([[0], a_to + b_to])[np.concatenate([[0], ends])]
+    return pa.Array.from_buffers(pa.large_string(), len(ends), [None, pa.py_buffer(starts[tokens_to]), tokens.buffers()[2]])
 
 
 @functools.cache
-def _table(ranks: bytes, model: bytes) -> PartTable:
-    """Per distinct word: both id lists, the groups as text, pairs with how often each is linked, and defects."""
-    pairs_of_bytes, pieces = encoding(ranks), processor(model)
-    piece_bytes = [bytes([int(pieces.id_to_piece(i)[3:-1], 16)]) if pieces.is_byte(i)
-                   else pieces.id_to_piece(i).replace(MARKER, " ").encode() for i in range(pieces.vocab_size())]
-
-    def segment(words: list[str]) -> list[list]:
-        rows = []
-        for word, b in zip(words, word_ids(pieces, words), strict=True):
-            a = pairs_of_bytes.encode_ordinary(word)
-            a_bytes, b_bytes = pairs_of_bytes.decode_tokens_bytes(a), [piece_bytes[i] for i in b]
-            if not word.encode() == b"".join(a_bytes) == b"".join(b_bytes):
-                rows.append(([], [], b"", [], [], [], b"!"))
-                continue
-            groups, links = [], Counter()
-            for a_from, a_to, b_from, b_to in groups_of(a_bytes, b_bytes):
-                left, right = a[a_from:a_to], b[b_from:b_to]
-                groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))};")
-                if len(left) == len(right) == 1:
-                    links[left[0] << ID_BITS | right[0]] += 1
-                else:       # equal ids of a long group are counted together
-                    lefts, rights = Counter(left), Counter(right)
-                    for x, n in lefts.items():
-                        for y, m in rights.items():
-                            links[x << ID_BITS | y] += n * m
-            rows.append((a, b, "".join(groups).encode(), list(links), list(links.values()),
-                         [len(groups)], b""))
-        return list(zip(*rows, strict=True))
-
-    return PartTable(segment, (np.int32, np.int32, np.uint8, np.int64, np.int64, np.int64, np.uint8))
+def _sizes(ranks: bytes, model: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes that each id of either tokenizer stands for; a marker is a space."""
+    first, second = encoding(ranks), processor(model)
+    return (np.array([len(first.decode_single_token_bytes(i)) for i in range(first.n_vocab - 1)]),
+            np.array([1 if second.is_byte(i) else len(second.id_to_piece(i).replace(MARKER, " ").encode())
+                      for i in range(second.vocab_size())]))
 
 
 FIELDS = {"a_ids": "array<int>", "b_ids": "array<int>", "groups": "string", "n_groups": "long",
           "pairs": "array<long>", "times": "array<long>"}
 
 
+def align_texts(texts: pa.Array, ranks: bytes, model: bytes) -> list[pa.Array]:
+    """The columns ``FIELDS`` of each text."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    # The second tokenizer gives back a marker in a text as a space; all other bytes come back as they are.
+    texts = pc.if_else(pc.match_substring(texts, MARKER), pa.scalar("", pa.large_string()), texts)
+    encode = encoding(ranks).encode_ordinary
+    a_lists = [encode(f" {text}") if text else [] for text in texts.to_pylist()]
+    a_bounds = np.concatenate([[0], np.cumsum([len(x) for x in a_lists], dtype=np.int64)])
+    a = np.fromiter(chain.from_iterable(a_lists), np.int64, a_bounds[-1])
+    b, b_bounds = text_ids(texts, model)
+    b = b.astype(np.int64)
+    a_size, b_size = _sizes(ranks, model)
+    a_to, b_to, ends = batch_groups(a_size[a], b_size[b], a_bounds, b_bounds)
+    group, pair, times = linked_pairs(a, b, a_to, b_to)
+    key = np.searchsorted(ends, group, "right") << 2 * ID_BITS | pair
+    order = np.argsort(key)
+    key, times = key[order], times[order]
+    new = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
+    lists = pa.array(np.searchsorted(key[new] >> 2 * ID_BITS, np.arange(len(texts) + 1)), pa.int32())
+    pair, times = key[new] & ((1 << 2 * ID_BITS) - 1), np.add.reduceat(times, new) if len(new) else times
+    return [pa.ListArray.from_arrays(pa.array(a_bounds, pa.int32()), pa.array(a, pa.int32())),
+            pa.ListArray.from_arrays(pa.array(b_bounds, pa.int32()), pa.array(b, pa.int32())),
+            groups_text(a, b, a_to, b_to, ends).cast(pa.string()), pa.array(np.diff(ends, prepend=0)),
+            pa.ListArray.from_arrays(lists, pa.array(pair)), pa.ListArray.from_arrays(lists, pa.array(times))]
+
+
 def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, text_col: str = "text") -> DataFrame:
     """``docs`` with both id lists of each whole text, their groups, and the linked id pairs.
 
@@ -82,34 +124,7 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, text_col: str = "t
     the tokenizers does not give back.  Rows stay where they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast((ranks, model))
-
-    def compute(batch: pa.RecordBatch) -> list:
-        table = _table(*shared.value)
-        texts = batch.column(text_col)
-        parts, first = parts_of(texts, lead=True)
-        places = table.places(parts)
-        columns = [column.take(places) for column in table.columns]
-        flat, bounds = [c[0] for c in columns], [c[1][first] for c in columns]
-        row_of = lambda c: np.repeat(np.arange(len(texts)), np.diff(bounds[c]))
-        whole = np.diff(bounds[6]) == 0
-        for c in range(6):
-            flat[c] = flat[c][whole[row_of(c)]]
-            bounds[c] = np.concatenate([[0], np.cumsum(np.where(whole, np.diff(bounds[c]), 0))])
-        # A text's pairs, each once: sorted by text and pair, equal ones added up.
-        row = row_of(3)
-        order = np.lexsort((flat[3], row))
-        row, pair, times = row[order], flat[3][order], flat[4][order]
-        new = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (row[1:] != row[:-1])])[:len(row)])
-        ends = pa.array(np.searchsorted(row[new], np.arange(len(texts) + 1)), pa.int32())
-        totals = np.add.reduceat(times, new) if len(new) else times
-        groups = pa.Array.from_buffers(pa.large_string(), len(texts), [
-            None, pa.py_buffer(bounds[2].astype(np.int64)), pa.py_buffer(np.ascontiguousarray(flat[2]))])
-        count = np.concatenate([[0], np.cumsum(flat[5])])[bounds[5]]
-        return [*(pa.ListArray.from_arrays(pa.array(bounds[c], pa.int32()), pa.array(flat[c])) for c in (0, 1)),
-                pc.utf8_rtrim(groups, ";").cast(pa.string()), pa.array(np.diff(count)),
-                pa.ListArray.from_arrays(ends, pa.array(pair[new])), pa.ListArray.from_arrays(ends, pa.array(totals))]
-
-    return with_columns(docs, text_col, FIELDS, compute)
+    return with_columns(docs, text_col, FIELDS, lambda batch: align_texts(batch.column(text_col), *shared.value))
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

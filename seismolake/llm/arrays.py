@@ -55,6 +55,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and how often each occurs."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[:len(values)])
+    return values[first], np.diff(np.append(first, len(values)))
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** k`` modulo 2**64 for k below ``n``, kept and grown between calls."""
     have = _powers.get(base)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seismolake.llm.arrays import Texts, by_size, fresh_name, mix, summed_tables, written
+from seismolake.llm.arrays import Texts, by_size, counted, fresh_name, mix, summed_tables, written
 
 SHINGLE = 5
 BANDS, ROWS = 12, 4
@@ -72,7 +72,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     np.add.at(digest, row, mix(word + mix(place.astype(np.uint64) + np.uint64(7))))
     # One sort by (row, code): codes are kept to 40 bits for it, rows of a batch to 24.
     key = (rows.astype(np.uint64) << np.uint64(40)) | (codes >> np.uint64(24))
-    key, times = np.unique(key, return_counts=True)
+    key, times = counted(key)
     return (key >> np.uint64(40)).astype(np.int64), key & np.uint64((1 << 40) - 1), times, digest
 
 

@@ -9,7 +9,6 @@ its rest seeds the next sequence, so only a shard's last sequence can have room
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -18,35 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.llm.arrays import Texts, by_size, hashed_words, plain_words, summed_tables, with_columns, written
+from seismolake.llm.arrays import Texts, by_size, counted, distinct, hashed_words, plain_words, summed_tables, with_columns, written
 from seismolake.llm.byte_pairs import encoding
-from seismolake.llm.chunks import PartTable, parts_of
 
 SHARD_ROWS = 2000
 SHARD_BYTES = 1 << 25       # texts that one index holds at most, or a single longer text
 SLOTS = 1 << 20             # hashed document frequencies
 PIECE_ROWS = 4096           # pieces handed on at once
+FIRST = 24                  # neighbours of a seed that are ordered at once
 K1, B = 1.2, 0.75
 
 _TABLE = plain_words()
 
 
-@functools.cache
-def _table(ranks: bytes, special: tuple[tuple[str, int], ...]) -> PartTable:
-    """The ids of each distinct word that a task meets."""
-    encode, allowed = encoding(ranks, special).encode, {token for token, _ in special}
-    return PartTable(lambda words: [[encode(w, allowed_special=allowed, disallowed_special=()) for w in words]],
-                     (np.uint32,))
-
-
-def token_ids(texts: pa.Array, ranks: bytes, special: tuple[tuple[str, int], ...], end_id: int) -> list[np.ndarray]:
-    """The ids of each text, followed by ``end_id``."""
-    table = _table(ranks, special)
-    parts, first = parts_of(texts, lead=False)
-    ids, bounds = table.columns[0].take(table.places(parts)) if len(parts) else (np.zeros(0), np.zeros(1, int))
-    return [np.append(x, end_id).astype("<u4") for x in np.split(ids, bounds[first[1:-1]])]
-
-
 class WordCounts(NamedTuple):
     """How many documents hold the words of each hash slot, the number of documents and of all words."""
 
@@ -70,7 +53,7 @@ def count_words(docs: DataFrame) -> WordCounts:
         row, start, end = t.words()
         slot = (t.hashes(start, end) % np.uint64(SLOTS)).astype(np.int64)
         # One number more than there are slots: all words.
-        return np.append(np.bincount(np.unique(row * SLOTS + slot) % SLOTS, minlength=SLOTS), len(row))
+        return np.append(np.bincount(distinct(row * SLOTS + slot) % SLOTS, minlength=SLOTS), len(row))
 
     sums, rows = summed_tables(docs, "text", tally, SLOTS + 1)
     return WordCounts(sums[:-1], rows, int(sums[-1]))
@@ -120,9 +103,10 @@ class Index:
     def __init__(self, texts: pa.Array, counts: WordCounts):
         row, word = hashed_words(texts, _TABLE)
         self.docs = len(texts)
-        words, term = np.unique(word, return_inverse=True)
-        term = term.astype(np.int64)
-        pair, times = np.unique(term * self.docs + row, return_counts=True)
+        order = np.argsort(word)
+        new = np.concatenate([[True], word[order][1:] != word[order][:-1]])[:len(word)]
+        words, term = word[order][new], np.cumsum(new) - 1
+        pair, times = counted(term * self.docs + row[order])
         term, doc = np.divmod(pair, max(self.docs, 1))
         df = np.bincount(term)
         size = np.bincount(row, minlength=self.docs)
@@ -141,8 +125,8 @@ class Index:
         at = self.row_of[self.term]
         self.rows[at[at >= 0], self.doc[at >= 0]] = self.weight[at >= 0]
 
-    def neighbours(self, seed: int) -> Iterator[int]:
-        """Documents that share words with ``seed``, best first; ties in order of position."""
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """The ``unused`` documents that share words with ``seed``, best first; ties in order of position."""
         own = self.by_doc[self.doc_first[seed]:self.doc_first[seed + 1]]
         terms = self.term[own]
         at = self.row_of[terms]
@@ -151,11 +135,15 @@ class Index:
         sizes = self.first[terms + 1] - self.first[terms]
         places = np.repeat(self.first[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         scores = scores + np.bincount(self.doc[places], self.weight[places], self.docs)
-        found = np.flatnonzero(scores)
-        return iter(found[np.argsort(-scores[found], kind="stable")].tolist())
+        found = np.flatnonzero((scores > 0) & unused)
+        worst = -scores[found]
+        # A window takes few documents: the rest are put in order only once the first are used up.
+        last = np.partition(worst, FIRST)[FIRST] if len(worst) > FIRST else np.inf
+        for part in (worst <= last, worst > last):
+            yield from found[part][np.argsort(worst[part], kind="stable")].tolist()
 
 
-def fill_sequences(sizes: list[int], window: int, neighbours: Callable[[int], Iterator[int]]
+def fill_sequences(sizes: list[int], window: int, neighbours: Callable[[int, np.ndarray], Iterator[int]]
                    ) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that hold every token once."""
     unused = np.ones(len(sizes), bool)
@@ -175,7 +163,7 @@ def fill_sequences(sizes: list[int], window: int, neighbours: Callable[[int], It
                 sequence, offset, ranked = sequence + 1, 0, None
                 seed = current if start < sizes[current] else None
         if ranked is None and seed is not None:
-            ranked = neighbours(seed)
+            ranked = neighbours(seed, unused)
         current = next((d for d in ranked or () if unused[d]), None)
         if current is None:
             current = next((d for d in following if unused[d]), None)
@@ -218,7 +206,9 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = 2048, end_id: in
         for table in loads(batches):
             table = table.sort_by("doc_id").combine_chunks()
             texts = table.column("text").cast(pa.large_string()).combine_chunks()
-            ids = token_ids(texts, ranks, special, end_id)
+            encode, allowed = encoding(ranks, special).encode_to_numpy, {token for token, _ in special}
+            ids = [np.append(encode(text or "", allowed_special=allowed, disallowed_special=()), end_id).astype("<u4")
+                   for text in texts.to_pylist()]
             pieces = list(fill_sequences([len(x) for x in ids], window, Index(texts, counts).neighbours))
             first = (table.column("shard")[0].as_py() << 32) + begun
             begun += pieces[-1][3] + 1

@@ -41,14 +41,23 @@ def word_ids(known: sentencepiece.SentencePieceProcessor, words: list[str]) -> l
 
 
 @functools.cache
-def _table(model: bytes) -> PartTable:
+def _table(model: bytes, decoded: bool = True) -> PartTable:
+    """The ids of each distinct word and, if ``decoded``, the text that they decode to."""
     known = processor(model)
 
-    def segment(words: list[str]) -> tuple[list, list]:
+    def segment(words: list[str]) -> list[list]:
         ids = word_ids(known, words)
-        return ids, [f" {text}".encode() for text in known.decode(ids)]
+        return [ids, [f" {text}".encode() for text in known.decode(ids)]] if decoded else [ids]
 
-    return PartTable(segment, (np.int32, np.uint8))
+    return PartTable(segment, (np.int32, np.uint8)[:1 + decoded])
+
+
+def text_ids(texts: pa.Array, model: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and the bounds of each text's among them."""
+    table = _table(model, decoded=False)
+    parts, first = parts_of(texts, lead=True)
+    ids, bounds = table.columns[0].take(table.places(parts))
+    return ids, bounds[first]
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids",

@@ -70,8 +70,8 @@ def test_pieces_keep_other_columns(spark, texts):
 
 
 def test_groups_share_their_ends():
-    assert groups_of([b"ab", b"c", b"de"], [b"a", b"b", b"cde"]) == [(0, 1, 0, 2), (1, 3, 2, 3)]
-    assert groups_of([], []) == []
+    assert groups_of([2, 3, 5], [1, 2, 5]) == ([1, 3], [2, 3])
+    assert groups_of([], []) == ([], [])
 
 
 def plain_alignment(texts):
