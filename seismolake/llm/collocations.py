@@ -22,7 +22,8 @@ from seismolake.llm.arrays import written
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 STOPS = ".,;:!?\v\f\r"         # beside the line feed; a phrase never goes past one
 LONGEST = 5                    # words
-STEP_WORDS = 1_000_000_000
+STEP_WORDS = 250_000_000
+SLOTS = 1 << 20                # hashed marks that a broadcast holds at most
 
 
 def word_runs(docs: DataFrame) -> DataFrame:
@@ -49,19 +50,32 @@ def _phrase(first: int, last: int) -> Column:
     return F.concat_ws(" ", *[f"w{k}" for k in range(first, last + 1)])
 
 
-def grown_phrases(runs: DataFrame, first_words: DataFrame, least: int) -> DataFrame:
+def _likely(rows: DataFrame, keys: list[str], wanted: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """The ``rows`` whose ``keys`` may be among those of ``wanted``, by a hash of them.
+
+    This leaves out most rows before they are counted, whatever the size of ``wanted``.  What is
+    left of the others must be told apart afterwards.
+    """
+    slot = lambda names: F.pmod(F.xxhash64("lang", *names), F.lit(SLOTS)).cast("int").alias("slot")
+    marks = F.broadcast(wanted.select(slot(names or keys)).distinct())
+    return rows.withColumn("slot", slot(keys)).join(marks, "slot", "left_semi").drop("slot")
+
+
+def grown_phrases(runs: DataFrame, first_words: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """``lang`` and the words ``w1`` to ``w5`` of the phrases of two words or more that begin with
     ``first_words`` and occur ``least`` times or more.
 
-    Phrases grow by their next word, and only from frequent ones.
+    Phrases grow by their next word, and only from frequent ones by frequent ``words``.
     """
     found = []
     prefixes = first_words.select("lang", F.col("phrase").alias("w1"))
     for size in range(2, LONGEST + 1):
         keys = ["lang", *[f"w{k}" for k in range(1, size)]]
         longer = [*keys, f"w{size}"]
-        counted = (_places(runs, size).filter(F.col(f"w{size}").isNotNull()).join(prefixes, keys, "left_semi")
-                   .groupBy(*longer).agg(F.count("*").alias("n")).filter(F.col("n") >= least).select(*longer))
+        places = _places(runs, size).filter(F.col(f"w{size}").isNotNull())
+        places = _likely(_likely(places, keys[1:], prefixes), [f"w{size}"], words, ["phrase"])
+        counted = (places.groupBy(*longer).agg(F.count("*").alias("n")).filter(F.col("n") >= least)
+                   .join(prefixes, keys, "left_semi").select(*longer))
         prefixes = written(counted, "phrases-grown")
         found.append(prefixes)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
@@ -78,18 +92,18 @@ def counted_phrases(runs: DataFrame, phrases: DataFrame) -> DataFrame:
         "lang", F.col(f"w{k}").alias("w1"), F.col(f"w{k + 1}").alias("w2"), _phrase(k, LONGEST).alias("phrase"))
         for k in range(1, LONGEST)]
     wanted = written(reduce(DataFrame.union, endings).distinct(), "phrases-wanted")
-    places = _places(runs, LONGEST + 1, before=True).join(wanted.select("lang", "w1", "w2").distinct(),
-                                                          ["lang", "w1", "w2"], "left_semi")
+    places = _likely(_places(runs, LONGEST + 1, before=True), ["w1", "w2"], wanted)
     sizes = [F.when(F.col(f"w{k}").isNotNull(), F.struct(
         _phrase(1, k).alias("phrase"), F.xxhash64(f"w{k + 1}").alias("next"), F.col(f"w{k + 1}").isNotNull().alias("more"),
         F.lit(k).alias("size"))) for k in range(2, LONGEST + 1)]
     rows = (places.select("lang", F.xxhash64("w0").alias("last"), F.col("w0").isNotNull().alias("led"),
                           F.explode(F.array_compact(F.array(*sizes))).alias("p"))
-            .select("lang", "last", "led", "p.*").join(wanted.select("lang", "phrase"), ["lang", "phrase"], "left_semi"))
+            .select("lang", "last", "led", "p.*"))
     always = lambda word, there: F.min(there) & (F.min(word) == F.max(word))
-    return (rows.groupBy("lang", "phrase", "size")
+    return (_likely(rows, ["phrase"], wanted).groupBy("lang", "phrase", "size")
             .agg(F.count("*").alias("f"), always("last", "led").alias("led"), always("next", "more").alias("followed"))
-            .select("lang", "phrase", "f", ((F.col("size") < LONGEST) & (F.col("led") | F.col("followed"))).alias("inside")))
+            .select("lang", "phrase", "f", ((F.col("size") < LONGEST) & (F.col("led") | F.col("followed"))).alias("inside"))
+            .join(wanted.select("lang", "phrase"), ["lang", "phrase"], "left_semi"))
 
 
 def scored_phrases(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -131,7 +145,7 @@ def mine_collocations(docs: DataFrame, per_lang: int = 2000, least: int = 100, s
     words = written(runs.select("lang", F.explode("words").alias("phrase")).groupBy("lang", "phrase")
                     .agg(F.count("*").alias("f")), "phrases-words")
     totals = written(words.groupBy("lang").agg(F.sum("f").alias("n")), "phrases-totals")
-    words = words.filter(F.col("f") >= least)
+    words = written(words.filter(F.col("f") >= least), "phrases-frequent")
     # Rarest first; there are far fewer different counts than words.
     sofar = Window.partitionBy("lang").orderBy("f").rowsBetween(Window.unboundedPreceding, -1)
     steps = written(words.groupBy("lang", "f").agg(F.count("*").alias("words"))
@@ -140,7 +154,7 @@ def mine_collocations(docs: DataFrame, per_lang: int = 2000, least: int = 100, s
     best, open_steps = None, steps
     while (step := open_steps.agg(F.min("step")).first()[0]) is not None:
         first = words.join(open_steps.filter(F.col("step") == step), ["lang", "f"], "left_semi")
-        phrases = grown_phrases(runs, first, least)
+        phrases = grown_phrases(runs, first, words, least)
         counts = written(counted_phrases(runs, phrases), "phrases-counts")
         known = words.select("lang", "phrase", "f").union(counts.select("lang", "phrase", "f"))
         scored = scored_phrases(phrases, known, totals).join(counts.filter("inside"), ["lang", "phrase"], "left_anti")
