@@ -62,7 +62,7 @@ def has_matches(events: DataFrame, min_mag: float = 0.0) -> DataFrame:
     return found.agg((F.count("*") > 0).alias("matches"))
 
 
-def _newest_order() -> list[Column]:
+def newest_order() -> list[Column]:
     return [F.col("time").desc_nulls_last(), F.col("id").asc_nulls_last(),
             F.col("updated").desc_nulls_last(), F.col("mag").desc_nulls_last(),
             F.col("place").asc_nulls_last(), F.col("depth_km").asc_nulls_last(),
@@ -76,7 +76,7 @@ def newest_first(events: DataFrame, min_mag: float = 0.0) -> DataFrame:
     without a single-task window (see ``global_rank``).
     """
     details = _details(events, min_mag, extra=["time", "updated"])
-    return global_rank(details, _newest_order(), "rank").select("rank", *DETAIL_COLUMNS)
+    return global_rank(details, newest_order(), "rank").select("rank", *DETAIL_COLUMNS)
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -106,8 +106,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
 def recent_events(events: DataFrame, min_mag: float = 0.0, k: int = RECENT_LIMIT) -> DataFrame:
     """The first ``k`` rows of ``newest_first``: a top-k, planned as TakeOrderedAndProject."""
     details = _details(events, min_mag, extra=["time", "updated"])
-    top = details.orderBy(*_newest_order()).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_newest_order())))
+    top = details.orderBy(*newest_order()).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_order())))
     return ranked.select(F.col("rank").cast("int"), *RECENT_COLUMNS)
 
 

@@ -110,6 +110,31 @@ def observations_and_rejects(classified: DataFrame, carry: Sequence[str] = ()) -
     return flat.where(rejected | F.col("id").isNotNull())
 
 
+def _any_json(text: Column) -> Column:
+    """JSON text as a variant; NaN and infinite numbers, which a variant cannot hold, are read as 0."""
+    return F.coalesce(F.try_parse_json(text), F.try_parse_json(
+        F.regexp_replace(text, r"([:,\[]\s*)[-+]?(?:NaN|Infinity|INF)\b", "$10")))
+
+
+def field_types(features: DataFrame) -> DataFrame:
+    """Each field of the features and of their properties by JSON type, with its count and first and last poll.
+
+    Features and properties that are no JSON objects have no fields.  Keys keep their exact text.
+    """
+    parsed = features.select("poll_id", _any_json(F.col("feature")).alias("_own"))
+    sections = parsed.select("poll_id", F.explode(F.array(
+        F.struct(F.lit("feature").alias("section"), F.col("_own").alias("_object")),
+        F.struct(F.lit("properties").alias("section"), F.try_variant_get("_own", "$.properties", "variant").alias("_object")),
+    )).alias("_s")).select("poll_id", "_s.*").where(F.schema_of_variant("_object").startswith("OBJECT"))
+    fields = sections.lateralJoin(features.sparkSession.tvf.variant_explode(F.col("_object").outer()))
+    kind = F.schema_of_variant("value")
+    json_type = (F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+                 .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+    return (fields.groupBy("section", F.col("key").alias("field"), json_type.alias("json_type"))
+            .agg(F.count("*").alias("n_features"), F.min("poll_id").alias("first_poll_id"),
+                 F.max("poll_id").alias("last_poll_id")))
+
+
 def repeat_listings(records: DataFrame) -> DataFrame:
     """``(poll_id, id, n_listings)`` for ids listed at two or more positions of one snapshot.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seismolake.operators.changes import chunk_bounds, chunk_count, detect_changes, with_chunk
@@ -61,7 +61,8 @@ FIRST_POLL = -(1 << 63)
 
 
 def capture(snapshots: DataFrame, chunks: int | None = None,
-            work_dir: str | None = None, known: DataFrame | None = None) -> Capture:
+            work_dir: str | None = None, known: DataFrame | None = None,
+            seen: Observation | None = None) -> Capture:
     """Plan change capture over ``(poll_id, body)`` snapshots.
 
     ``chunks`` (by default one per ``POLLS_PER_CHUNK`` polls, at least 64) cuts the polls
@@ -69,6 +70,7 @@ def capture(snapshots: DataFrame, chunks: int | None = None,
     shared storage) the observations and rejects are written to ``<work_dir>/captured`` at
     once and the rest of the plan reads them; without it the whole capture stays lazy.
     ``known`` has the last ``(id, version)`` of each id before these snapshots, if there were any.
+    ``seen`` counts snapshots and features while they are written to ``work_dir``.
     """
     poll_ids = snapshots.select("poll_id")
     if chunks is None:
@@ -76,6 +78,12 @@ def capture(snapshots: DataFrame, chunks: int | None = None,
     bounds = chunk_bounds(poll_ids, "poll_id", chunks)
     snaps = with_chunk(spread_documents(snapshots), "poll_id", bounds)
     classified = classify_snapshots(snaps)
+    if seen is not None:
+        features = F.when(~F.col("rejected"), F.greatest(F.size("doc.features"), F.lit(0))).otherwise(0)
+        classified = classified.observe(
+            seen, F.count("*").alias("n_snapshots"), F.min("poll_id").alias("first_poll_id"),
+            F.max("poll_id").alias("last_poll_id"), F.sum(F.col("rejected").cast("long")).alias("n_rejected"),
+            F.sum(features).alias("n_features"))
     written_rejects = None
     if work_dir is None:
         obs = observations(classified, carry=["chunk"])

@@ -23,18 +23,22 @@ class Dashboard:
 
 
 def refresh(events: DataFrame, min_mag: float = 0.0, k: int = RECENT_LIMIT) -> Dashboard:
-    """The three results of a refresh, planned over one table read."""
+    """The three results of a refresh; each reads only the columns it needs of ``events``."""
     return Dashboard(metrics=headline_metrics(events, min_mag), points=map_points(events, min_mag),
                      recent=recent_events(events, min_mag, k))
 
 
 def refresh_frame(events: DataFrame, min_mag: float = 0.0, k: int = RECENT_LIMIT) -> DataFrame:
-    """A refresh as one frame: one row per panel item, tagged by ``panel``.
+    """``refresh`` as one frame (see ``panel_frame``)."""
+    return panel_frame(refresh(events, min_mag, k))
+
+
+def panel_frame(board: Dashboard) -> DataFrame:
+    """A dashboard as one frame: one row per panel item, tagged by ``panel``.
 
     The metrics row, the map points and the recent list share the columns
     ``panel, rank, total, max_mag, avg_mag, tsunami_flags, lat, lon, when_utc, place, mag, depth_km``.
     """
-    board = refresh(events, min_mag, k)
     cols = ["rank", "total", "max_mag", "avg_mag", "tsunami_flags", "lat", "lon",
             "when_utc", "place", "mag", "depth_km"]
 

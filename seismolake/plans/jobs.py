@@ -18,19 +18,31 @@ from seismolake.operators import analytics as A
 from seismolake.operators import changes as C
 from seismolake.operators import features as FE
 from seismolake.operators import messages as M
+from seismolake.operators import revisions as R
+from seismolake.operators.aftershocks import aftershocks
 from seismolake.plans.capture import capture, write_capture
 from seismolake.plans.dashboard import refresh_frame
 from seismolake.plans.publish import publish, round_trip
-from seismolake.schemas import CAPTURE_COLUMNS, EVENT_COLUMNS, TOPIC_COLUMNS
+from seismolake.schemas import CAPTURE_COLUMNS, EVENT_COLUMNS, MESSAGE, TOPIC_COLUMNS
 from seismolake.session import configure, run_dir
 from seismolake.sources import catalog
 from seismolake.sources.feed import snapshots_from_table
 from seismolake.sources.object_store import store_run_dir
 from seismolake.sources.tables import read_table, stream_table, table_path
 from seismolake.sources.topic import Topic, replay_topic, subscribe_topic
-from seismolake.streaming.capture import captured_changes, start_capture
-from seismolake.streaming.ingest import append_stream, run_until_caught_up, start_ingest
-from seismolake.streaming.live import start_live_metrics
+from seismolake.streaming.alerts import strong_event_alerts
+from seismolake.streaming.capture import batch_totals, captured_changes, start_capture
+from seismolake.streaming.dashboard import current_dashboard, start_live_dashboard
+from seismolake.streaming.ingest import (
+    append_stream,
+    ingest_totals,
+    run_until_caught_up,
+    start_counted_ingest,
+    start_ingest,
+    stop_ingest_at,
+)
+from seismolake.streaming.live import current_metrics, start_live_metrics
+from seismolake.streaming.publish import start_publishing
 
 NAMESPACE = "quake_lake"
 
@@ -50,6 +62,13 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_topic(spark, _topic(data_dir))
 
 
+def _stored(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written to a new run folder and read back, for plans that read them more than once."""
+    path = f"{run_dir(rows.sparkSession, job)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _topic(data_dir: str) -> Topic:
     return Topic(fmt="parquet", path=table_path(data_dir, "feed_messages"), name="quakes")
 
@@ -136,6 +155,23 @@ def table_row_count_job(spark, data_dir):
     return catalog.count_rows(_events(spark, data_dir))
 
 
+def revision_history_job(spark, data_dir):
+    """Every revision of every event with the time until which it was the latest."""
+    return R.revision_history(_events(spark, data_dir))
+
+
+def arrival_delays_job(spark, data_dir):
+    """Per day, how long revisions took to reach the event table."""
+    counts = R.delay_counts(_events(spark, data_dir))
+    return R.arrival_delays(_stored(counts, "arrival-delays"))
+
+
+def aftershocks_job(spark, data_dir, main_min: float = 5.0, days: float = 30, radius_km: float = 100):
+    """Every event with the strongest main shock that it followed nearby."""
+    latest = _stored(A.latest_revisions(_events(spark, data_dir)), "aftershocks")
+    return aftershocks(latest, main_min, days, radius_km)
+
+
 def dashboard_refresh_job(spark, data_dir, min_mag: float = 0.0):
     return refresh_frame(_events(spark, data_dir), min_mag)
 
@@ -178,6 +214,17 @@ def repeat_listings_job(spark, data_dir):
     return FE.repeat_listings(FE.drop_missing_id(_flat(spark, data_dir)))
 
 
+def missing_revisions_job(spark, data_dir):
+    """Event revisions that the feed listed but the event table never received."""
+    listed = _stored(R.listed_revisions(_flat(spark, data_dir)), "missing-revisions")
+    return R.missing_revisions(listed, _events(spark, data_dir))
+
+
+def feed_schema_drift_job(spark, data_dir):
+    """Which fields the feed carries, in which JSON types and between which polls."""
+    return FE.field_types(FE.explode_features(FE.classify_snapshots(_snapshots(spark, data_dir))))
+
+
 def _capture(spark: SparkSession, data_dir: str, job: str, base: str | None = None):
     """Capture over the snapshot table, its observations written under a new run folder."""
     snapshots = _snapshots(spark, data_dir)
@@ -245,14 +292,39 @@ def feed_capture_stream_job(spark, data_dir, max_files: int | None = None):
     return captured_changes(spark, base)
 
 
+def capture_batch_totals_job(spark, data_dir, max_files: int | None = None):
+    """What each micro-batch of the stream capture read, rejected, saw and emitted."""
+    base = run_dir(spark, "capture-batch-totals")
+    stream = snapshots_from_table(stream_table(configure(spark), data_dir, "feed_snapshots", max_files))
+    run_until_caught_up(start_capture(stream, base, until_caught_up=True))
+    return batch_totals(spark, base)
+
+
+def _publish_stream(spark: SparkSession, data_dir: str, base: str, max_files: int | None = None) -> Topic:
+    """Publish the feed's changes as a stream under ``base``, then restart it with no new snapshots."""
+    configure(spark)
+    topic = Topic(fmt="parquet", path=f"{base}/topic")
+    for _ in range(2):
+        stream = snapshots_from_table(stream_table(spark, data_dir, "feed_snapshots", max_files))
+        run_until_caught_up(start_publishing(stream, f"{base}/capture", topic, until_caught_up=True))
+    return topic
+
+
+def feed_publish_stream_job(spark, data_dir, max_files: int | None = None):
+    """Watch the feed as a stream and send each change to the topic in the batch that finds it."""
+    topic = _publish_stream(spark, data_dir, run_dir(spark, "feed-publish-stream"), max_files)
+    return spark.read.schema(MESSAGE).parquet(topic.path).select("key", "value")
+
+
 def feed_to_table_job(spark, data_dir):
-    """Snapshots to the registered event table: capture, publish, ingest by stream, register."""
+    """Snapshots to the registered event table: capture and publish as a stream, ingest as another, register.
+
+    Both streams are restarted from their checkpoints.
+    """
     base = run_dir(spark, "feed-to-table")
-    result = _capture(spark, data_dir, "feed-to-table", base)
-    write_capture(result, f"{base}/capture")
-    topic = Topic(fmt="parquet", path=f"{base}/topic")
-    publish(spark.read.parquet(f"{base}/capture/changes").select(*CAPTURE_COLUMNS), topic)
-    run_until_caught_up(start_ingest(spark, topic, f"{base}/events", until_caught_up=True))
+    topic = _publish_stream(spark, data_dir, base)
+    for _ in range(2):
+        run_until_caught_up(start_ingest(spark, topic, f"{base}/events", until_caught_up=True))
     name = _register(spark, f"{base}/events", base)
     return catalog.scan_table(spark, name).select(*EVENT_COLUMNS)
 
@@ -338,9 +410,45 @@ def topic_ingest_job(spark, data_dir):
     return _ingest(spark, data_dir, "topic-ingest")
 
 
-def ingest_restart_job(spark, data_dir):
-    """Ingest, then restart from the same checkpoint: the second start appends nothing."""
-    return _ingest(spark, data_dir, "ingest-restart", runs=2)
+def ingest_restart_job(spark, data_dir, stops: int = 3):
+    """The ingest stopped inside a micro-batch ``stops`` times while messages keep arriving.
+
+    Each time some of the messages arrive, and the ingest breaks off at the last of them, when other
+    tasks of the batch may have written their rows.  Started again from its checkpoint, it takes
+    that batch once more.  The last start finds no new messages.
+    """
+    base = run_dir(spark, "ingest-restart")
+    topic, table = Topic(fmt="parquet", path=f"{base}/topic"), f"{base}/events"
+    messages = _messages(spark, data_dir)
+    for part in range(stops):
+        arriving = messages.where(F.pmod("offset", F.lit(stops)) == part)
+        arriving.repartition(4).write.mode("append").parquet(topic.path)
+        last = arriving.agg(F.max(F.struct("offset", "partition")).alias("last")).first()["last"]
+        if last is not None:
+            stop_ingest_at(spark, topic, table, last["partition"], last["offset"])
+        run_until_caught_up(start_ingest(spark, topic, table, until_caught_up=True))
+    run_until_caught_up(start_ingest(spark, topic, table, until_caught_up=True))
+    return spark.read.parquet(table)
+
+
+def ingest_batch_totals_job(spark, data_dir, max_files: int | None = None):
+    """How many messages each micro-batch of the ingest read, decoded and left all-null."""
+    configure(spark)
+    base = run_dir(spark, "ingest-batch-totals")
+    for _ in range(2):
+        run_until_caught_up(start_counted_ingest(spark, _topic(data_dir), base, until_caught_up=True,
+                                                 max_per_trigger=max_files))
+    return ingest_totals(spark, base)
+
+
+def strong_event_alerts_job(spark, data_dir, min_mag: float = 5.0):
+    """One alert per event, from the topic read as a stream, the first time it reaches ``min_mag``."""
+    configure(spark)
+    base = run_dir(spark, "strong-event-alerts")
+    for _ in range(2):
+        alerts = strong_event_alerts(subscribe_topic(spark, _topic(data_dir)), min_mag)
+        run_until_caught_up(append_stream(alerts, f"{base}/alerts", until_caught_up=True))
+    return spark.read.parquet(f"{base}/alerts")
 
 
 def micro_batches_job(spark, data_dir, seconds: float | None = None):
@@ -465,4 +573,18 @@ def live_metrics_job(spark, data_dir, min_mag: float = 0.0):
         rows = stream_table(spark, data_dir, "quake_events")
         run_until_caught_up(start_live_metrics(rows, f"{base}/metrics", f"{base}/checkpoint",
                                                min_mag, until_caught_up=True))
-    return spark.read.parquet(f"{base}/metrics")
+    return current_metrics(spark, f"{base}/metrics")
+
+
+LIVE_PANELS = ["panel", "total", "max_mag", "avg_mag", "tsunami_flags", "lat", "lon", "rank", "when_utc", "place", "mag",
+               "depth_km"]
+
+
+def live_dashboard_job(spark, data_dir, min_mag: float = 0.0, max_files: int | None = None):
+    """Keep the whole dashboard current over the table read as a stream; refresh on demand twice."""
+    configure(spark)
+    base = run_dir(spark, "live-dashboard")
+    for _ in range(2):
+        rows = stream_table(spark, data_dir, "quake_events", max_files)
+        run_until_caught_up(start_live_dashboard(rows, base, min_mag, until_caught_up=True))
+    return current_dashboard(spark, base).select(*LIVE_PANELS)

@@ -10,10 +10,12 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC so that epoch conversions are exact, AQE for skewed
 # keys and coalescing of small shuffle partitions.  JSON expression pruning is off: it
 # rewrites one ``from_json`` whose fields are all read into one parse per field, so a
-# feature's properties text would be parsed ten times instead of once.
+# feature's properties text would be parsed ten times instead of once.  A JSON object that holds
+# a key twice is read, not refused.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

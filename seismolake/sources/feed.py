@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismolake.functions.codec import decode_utf8
+
 # The poll identifier is the first run of digits in the file name.
 POLL_ID_PATTERN = r"(\d+)"
 
@@ -46,18 +48,16 @@ def read_landed_documents(spark: SparkSession, folder: str, stream: bool = False
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of landed documents as ``(poll_id, body)``, one row per file.
 
-    ``wholetext`` keeps each document exactly as landed, line breaks included.  A zero-byte
-    file gives no row.  In stream form files are taken in modification order, so writers
-    must land polls in poll order.
+    Files are read as bytes, so each document is kept exactly as landed and an empty file gives a
+    row too; bytes that are no UTF-8 become U+FFFD.  In stream form files are taken in modification
+    order, so writers must land polls in poll order.
     """
     if stream:
-        reader = spark.readStream.format("text").option("wholetext", "true")
+        reader = spark.readStream.schema(spark.read.format("binaryFile").load(folder).schema).format("binaryFile")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         raw = reader.load(folder)
     else:
-        raw = spark.read.format("text").option("wholetext", "true").load(folder)
-    return raw.select(
-        _poll_id_from_name(F.col("_metadata.file_name")).alias("poll_id"),
-        F.col("value").alias("body"),
-    )
+        raw = spark.read.format("binaryFile").load(folder)
+    return raw.select(_poll_id_from_name(F.element_at(F.split("path", "/"), -1)).alias("poll_id"),
+                      decode_utf8(F.col("content")).alias("body"))

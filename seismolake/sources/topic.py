@@ -2,7 +2,7 @@
 
 With ``fmt="kafka"`` the standard Kafka source and sink are used (the Kafka connector jar
 must be on the class path).  With ``fmt="parquet"`` a folder holding the same envelope
-columns stands in for the topic, which is how the jobs run without a broker.  The format
+columns, or only ``key`` and ``value``, stands in for the topic, which is how the jobs run without a broker.  The format
 is always explicit; nothing falls back silently.
 """
 
@@ -52,22 +52,6 @@ def envelope(records: DataFrame) -> DataFrame:
     ])
 
 
-def with_envelope(messages: DataFrame, topic: Topic, partitions: int = 3) -> DataFrame:
-    """Give ``(key, value)`` messages the envelope a broker would, for the Parquet stand-in.
-
-    The partition follows the key as Kafka's keyed partitioning does; the offset is unique
-    within one publish; the timestamp is the publish time.
-    """
-    return messages.select(
-        "key", "value",
-        F.lit(topic.name).alias("topic"),
-        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-
-
 def replay_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """Read every message of the topic once, from the earliest offset to the latest, as a batch."""
     if topic.fmt == "kafka":
@@ -112,20 +96,4 @@ def write_topic(messages: DataFrame, topic: Topic, mode: str = "append") -> None
          .option("kafka.linger.ms", "100")
          .option("topic", topic.name).save())
     else:
-        with_envelope(messages, topic).write.mode(mode).parquet(topic.path)
-
-
-def start_topic_stream(messages: DataFrame, topic: Topic, checkpoint: str, trigger: dict):
-    """Publish a stream of ``(key, value)`` messages; returns the running query."""
-    writer = messages.select("key", "value").writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**trigger)
-    if topic.fmt == "kafka":
-        return (writer.format("kafka").options(**topic.kafka_options())
-                .option("kafka.acks", "all").option("kafka.retries", "5")
-                .option("kafka.linger.ms", "100")
-                .option("topic", topic.name).start())
-    return writer.format("parquet").start(topic.path)
-
-
-__all__ = ["Topic", "TOPIC_COLUMNS", "envelope", "with_envelope", "replay_topic", "subscribe_topic",
-           "write_topic", "start_topic_stream"]
+        messages.select("key", "value").write.mode(mode).parquet(topic.path)

@@ -12,7 +12,7 @@ failure, so each change is stored once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +28,7 @@ _VERSIONS = "id string, version long, poll_id long, pos int"
 _FLAT_TYPES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_TABLE.fields
                         if f.name in CAPTURE_COLUMNS)
 _CHANGES = f"poll_id long, pos int, {_FLAT_TYPES}"
+_TOTALS = ["first_poll_id", "last_poll_id", "n_snapshots", "n_rejected", "n_features", "n_changes"]
 
 
 def _latest(versions: DataFrame) -> DataFrame:
@@ -46,20 +47,29 @@ def known_versions(spark: SparkSession, out_dir: str, batch_id: int) -> DataFram
 
 
 def capture_batch(snapshots: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Capture one micro-batch of ``(poll_id, body)`` snapshots into the tables under ``out_dir``."""
+    """Capture one micro-batch of ``(poll_id, body)`` snapshots into the tables under ``out_dir``.
+
+    Its totals are counted while its tables are written, and stored last.
+    """
     spark = snapshots.sparkSession
+    seen, emitted = Observation("seen"), Observation("emitted")
     known = known_versions(spark, out_dir, batch_id)
-    result = capture(snapshots, work_dir=run_dir(spark, "capture-batch"), known=known)
+    result = capture(snapshots, work_dir=run_dir(spark, "capture-batch"), known=known, seen=seen)
     oldest = result.observations.agg(F.min("poll_id")).first()[0]
     newest = known.agg(F.max("poll_id")).first()[0]
     if oldest is not None and newest is not None and oldest < newest:
         raise ValueError(f"poll {oldest} arrived after poll {newest}: snapshots must arrive in poll order")
-    result.records.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+    (result.records.observe(emitted, F.count("*").alias("n_changes"))
+     .write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}"))
     result.rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
-    seen = result.observations.select("id", "version", "poll_id", "pos")
+    versions = result.observations.select("id", "version", "poll_id", "pos")
     if batch_id % FULL_EVERY == 0:
-        seen = seen.unionByName(known)
-    _latest(seen).write.mode("overwrite").parquet(f"{out_dir}/versions/batch={batch_id}")
+        versions = versions.unionByName(known)
+    _latest(versions).write.mode("overwrite").parquet(f"{out_dir}/versions/batch={batch_id}")
+    totals = {**seen.get, **emitted.get}
+    if totals["n_snapshots"]:
+        (spark.createDataFrame([tuple(totals[name] for name in _TOTALS)], ", ".join(f"{name} long" for name in _TOTALS))
+         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/totals/batch={batch_id}"))
 
 
 def start_capture(snapshots: DataFrame, out_dir: str, seconds: float | None = DEFAULT_INGEST_SECONDS,
@@ -76,6 +86,17 @@ def start_capture(snapshots: DataFrame, out_dir: str, seconds: float | None = DE
             .trigger(**trigger(seconds, until_caught_up)).start())
 
 
+def batch_changes(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """The changes that one micro-batch has stored under ``out_dir``."""
+    return spark.read.schema(_CHANGES).parquet(f"{out_dir}/changes/batch={batch_id}")
+
+
+def batch_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What each micro-batch that held snapshots read, rejected, saw and emitted."""
+    fields = ", ".join(f"{name} long" for name in ["batch", *_TOTALS])
+    return spark.read.schema(fields).parquet(f"{out_dir}/totals").select(F.col("batch").alias("batch_id"), *_TOTALS)
+
+
 def captured_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     """All changes that ``start_capture`` has stored under ``out_dir``."""
     return spark.read.schema(_CHANGES).parquet(f"{out_dir}/changes").select(*CAPTURE_COLUMNS)

@@ -1,18 +1,18 @@
 """Headline metrics kept current while rows are appended to the event table.
 
 A streaming aggregate with one group: each micro-batch folds its new rows into the four
-partial aggregates held in state, so a refresh costs the new rows only.  The result row is
-written to a small Parquet table with ``foreachBatch`` (overwritten, so a replayed batch
-writes the same row again), which any reader can poll.
+partial aggregates held in state, so a refresh costs the new rows only.  Each refresh is a version
+of its own that appears in one step, so readers always find a whole row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seismolake.functions.metrics import qualifies, round_metric, zero_if_null
+from seismolake.sources.versions import newest_version, write_once
 from seismolake.streaming.triggers import DEFAULT_REFRESH_SECONDS, trigger
 
 
@@ -30,13 +30,18 @@ def running_metrics(events: DataFrame, min_mag: float = 0.0) -> DataFrame:
 def start_live_metrics(events: DataFrame, result_path: str, checkpoint: str,
                        min_mag: float = 0.0, seconds: float | None = DEFAULT_REFRESH_SECONDS,
                        until_caught_up: bool = False) -> StreamingQuery:
-    """Keep ``result_path`` holding the current metrics row, every ``seconds`` or on demand."""
+    """Keep ``result_path`` holding the current metrics, every ``seconds`` or on demand; see ``current_metrics``."""
     metrics = running_metrics(events, min_mag)
 
     def write_result(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(result_path)
+        write_once(batch.coalesce(1), f"{result_path}/version={batch_id}")
 
     return (metrics.writeStream.outputMode("complete")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(write_result)
             .trigger(**trigger(seconds, until_caught_up)).start())
+
+
+def current_metrics(spark: SparkSession, result_path: str) -> DataFrame:
+    """The newest metrics row under ``result_path``."""
+    return spark.read.parquet(f"{result_path}/version={newest_version(spark, result_path)}")

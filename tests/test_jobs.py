@@ -157,7 +157,7 @@ def test_newest_first_ranks_equal_one_window(spark, folder, parts):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     details = A._details(jobs._events(spark, folder), 0.0, extra=["time", "updated"])
-    want = details.select(F.row_number().over(Window.orderBy(*A._newest_order())).alias("rank"),
+    want = details.select(F.row_number().over(Window.orderBy(*A.newest_order())).alias("rank"),
                           *A.DETAIL_COLUMNS).orderBy("rank")
     assert normalise(got) == normalise(spark_rows(want))
     assert [g[0] for g in got] == list(range(1, len(got) + 1))

@@ -9,12 +9,13 @@ from seismolake.streaming.ingest import append_stream, run_until_caught_up
 
 
 def _land(data_dir, folder):
-    """One file per poll, named by its zero-padded poll identifier, holding the body's exact bytes."""
+    """One file per poll, named by its zero-padded poll identifier, holding the body's exact bytes, and an empty one."""
     rows = pq.read_table(f"{data_dir}/feed_snapshots.parquet", columns=["poll_id", "body"]).to_pylist()
     folder.mkdir()
     for r in rows:
         (folder / f"{r['poll_id']:012d}.json").write_bytes(r["body"].encode("utf-8"))
-    return {(r["poll_id"], r["body"]) for r in rows if r["body"] != ""}
+    (folder / "000000000007.json").write_bytes(b"")
+    return {(7, ""), *((r["poll_id"], r["body"]) for r in rows)}
 
 
 def test_landed_documents_read_whole(spark, odd, tmp_path):
@@ -23,7 +24,7 @@ def test_landed_documents_read_whole(spark, odd, tmp_path):
     assert got.columns == ["poll_id", "body"]
     rows = [(r.poll_id, r.body) for r in got.collect()]
     assert len(rows) == len(set(rows))
-    assert set(rows) == expected            # a zero-byte file gives no row
+    assert set(rows) == expected            # empty files too
 
 
 def test_landed_documents_as_a_stream(spark, odd, tmp_path):

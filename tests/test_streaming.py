@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from seismolake.operators import messages as M
 from seismolake.operators.analytics import headline_metrics
 from seismolake.plans import jobs
 from seismolake.plans.capture import capture
+from seismolake.plans.dashboard import refresh_frame
 from seismolake.schemas import CAPTURE_COLUMNS, EVENT_COLUMNS, FLAT_COLUMNS
 from seismolake.sources.feed import snapshots_from_table
 from seismolake.sources.tables import read_table, stream_parquet
-from seismolake.sources.topic import Topic, replay_topic
+from seismolake.sources.topic import Topic, replay_topic, subscribe_topic
 from seismolake.streaming import capture as stream_capture
-from seismolake.streaming.ingest import run_until_caught_up, start_ingest
+from seismolake.streaming import dashboard, ingest
+from seismolake.streaming import publish as publishing
+from seismolake.streaming.alerts import strong_event_alerts
+from seismolake.streaming.ingest import append_stream, run_until_caught_up, start_ingest
 
 from compare import normalise, spark_rows
 
@@ -131,3 +138,110 @@ def test_stream_capture_equals_batch_on_odd_tables(spark, odd, tmp_path):
     got = stream_capture.captured_changes(spark, out)
     want = capture(snapshots_from_table(snaps)).records
     assert normalise(spark_rows(got)) == normalise(spark_rows(want))
+
+
+def _message(number, event_id, mag, minute):
+    """A made-up topic record."""
+    value = json.dumps({"id": event_id, "mag": mag, "place": f"m{number}", "time": None if number % 3 else number})
+    return number, "quakes", number % 2, value.encode(), dt.datetime(2026, 3, 1) + dt.timedelta(minutes=minute)
+
+
+@pytest.mark.parametrize("cuts", [[], [1, 8, 9, 20]])
+def test_one_alert_per_event_over_any_split(spark, tmp_path, cuts):
+    draw = random.Random(6)
+    rows = [_message(n, draw.choice(["a", "b", "B", "b ", "", None, "c", f"x{n}"]), draw.choice([4.9, 5.0, 7.2, None]), n // 4)
+            for n in range(120)]
+    first = {}
+    for number, topic, partition, value, at in sorted(rows, key=lambda r: (r[4], r[1], r[2], r[0])):
+        record = json.loads(value)
+        if record["id"] is not None and (record["mag"] or 0) >= 5:
+            first.setdefault(record["id"], (record["id"], at, partition, number, record["mag"], record["place"], record["time"]))
+    frame = spark.createDataFrame(rows, "offset long, topic string, partition int, value binary, timestamp timestamp")
+    landing, out = str(tmp_path / "topic"), str(tmp_path / "alerts")
+    for _ in _land_in_parts(frame, "offset", [4 * c for c in cuts], landing):
+        for _restart in range(2):
+            alerts = strong_event_alerts(subscribe_topic(spark, Topic(path=landing)))
+            run_until_caught_up(append_stream(alerts, out, until_caught_up=True))
+    got = spark.read.parquet(out).select("id", "timestamp", "partition", "offset", "mag", "place", "time").collect()
+    assert sorted(map(tuple, got)) == sorted(first.values())
+
+
+def _failing(real, when):
+    """``real``, but the calls that ``when`` counts down to fail before or after their work."""
+    calls = iter(when)
+
+    def call(*args):
+        step = next(calls, None)
+        if step == "before":
+            raise RuntimeError("stopped")
+        done = real(*args)
+        if step == "after":
+            raise RuntimeError("stopped")
+        return done
+
+    return call
+
+
+def _run_with_stops(start):
+    """Start a query again until it ends without an error; returns how often it was stopped."""
+    for stops in range(20):
+        try:
+            run_until_caught_up(start())
+            return stops
+        except StreamingQueryException as error:
+            assert "stopped" in str(error)
+    raise AssertionError("the query never ended")
+
+
+def test_publishing_stopped_inside_batches_sends_each_change_once(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "write_once", _failing(publishing.write_once, ["before", "after", None, "after"]))
+    snaps = read_table(spark, sf001, "feed_snapshots").select("poll_id", "body")
+    edge = snaps.agg(F.percentile_approx("poll_id", 0.4)).first()[0]
+    landing, topic = str(tmp_path / "landing"), Topic(path=str(tmp_path / "topic"))
+    stops = 0
+    for _ in _land_in_parts(snaps, "poll_id", [edge], landing):
+        stops += _run_with_stops(lambda: publishing.start_publishing(
+            snapshots_from_table(stream_parquet(spark, landing, 1)), str(tmp_path / "out"), topic, until_caught_up=True))
+    assert stops >= 2
+    got = spark.read.parquet(topic.path).select("key", "value")
+    assert normalise(spark_rows(got)) == normalise(spark_rows(jobs.feed_publish_job(spark, sf001)))
+    totals = stream_capture.batch_totals(spark, str(tmp_path / "out")).orderBy("batch_id").collect()
+    assert len(totals) == 2 and totals[0].last_poll_id < totals[1].first_poll_id
+    assert sum(t.n_snapshots for t in totals) == snaps.count()
+    assert sum(t.n_rejected for t in totals) == jobs.skip_bad_snapshots_job(spark, sf001).count()
+    assert sum(t.n_features for t in totals) == jobs.explode_features_job(spark, sf001).count()
+    assert sum(t.n_changes for t in totals) == got.count()
+
+
+def test_live_dashboard_equals_a_refresh_however_it_is_stopped(spark, odd, tmp_path, monkeypatch):
+    steps = [None, None, None, "before", None, "after", None, "after"]
+    monkeypatch.setattr(dashboard, "write_once", _failing(dashboard.write_once, steps))
+    events = read_table(spark, odd, "quake_events")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    assert [r.total for r in dashboard.current_dashboard(spark, out).collect()] == [0]
+    seen = spark.createDataFrame([], events.schema)
+    for number, _ in enumerate(_land_in_parts(events.where("time is not null"), "time", [1773000000000, 1774000000000], landing)):
+        _run_with_stops(lambda: dashboard.start_live_dashboard(stream_parquet(spark, landing), out, 1.0, until_caught_up=True))
+        seen = spark.read.parquet(landing)
+        got = normalise(spark_rows(dashboard.current_dashboard(spark, out)))
+        assert got == normalise(spark_rows(refresh_frame(seen, 1.0))), number
+
+
+def test_ingest_totals_count_each_batch_once(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "write_once", _failing(ingest.write_once, ["after", "before", None, None, "after"]))
+    messages = read_table(spark, odd, "feed_messages")
+    landing, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    for _ in _land_in_parts(messages, "offset", [300], landing):
+        _run_with_stops(lambda: ingest.start_counted_ingest(spark, Topic(path=landing), out, until_caught_up=True))
+    events = spark.read.parquet(f"{out}/events")
+    null = events.where(~F.greatest(*[F.col(c).isNotNull() for c in FLAT_COLUMNS])).count()
+    totals = ingest.ingest_totals(spark, out).collect()
+    assert len(totals) == 2 and {t.ingest_time for t in totals} == {r[0] for r in events.select("ingest_time").distinct().collect()}
+    assert [sum(t[k] for t in totals) for k in (2, 3, 4)] == [messages.count(), messages.count() - null, null]
+
+
+def test_ingest_stopped_inside_batches_stores_each_message_once(spark, odd):
+    got = jobs.ingest_restart_job(spark, odd, stops=2)
+    want = M.event_rows(replay_topic(spark, Topic(path=f"{odd}/feed_messages.parquet")))
+    assert normalise(spark_rows(got.drop("ingest_time"))) == normalise(spark_rows(want.drop("ingest_time")))
+    assert got.select("ingest_time").distinct().count() == 2
