@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.functions.codec import decode_utf8
+from seismolake.sources.versions import located
 
 # The poll identifier is the first run of digits in the file name.
 POLL_ID_PATTERN = r"(\d+)"
@@ -48,16 +49,21 @@ def read_landed_documents(spark: SparkSession, folder: str, stream: bool = False
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of landed documents as ``(poll_id, body)``, one row per file.
 
-    Files are read as bytes, so each document is kept exactly as landed and an empty file gives a
-    row too; bytes that are no UTF-8 become U+FFFD.  In stream form files are taken in modification
-    order, so writers must land polls in poll order.
+    Files are read as bytes, so each document is kept exactly as landed; bytes that are no UTF-8
+    become U+FFFD.  Spark's readers pass over empty files: the batch form adds a row for each from
+    the folder's listing, and the stream form leaves them out.  In stream form files are taken in
+    modification order, so writers must land polls in poll order.
     """
+    files = spark.read.format("binaryFile")
     if stream:
-        reader = spark.readStream.schema(spark.read.format("binaryFile").load(folder).schema).format("binaryFile")
+        reader = spark.readStream.schema(files.load(folder).schema).format("binaryFile")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         raw = reader.load(folder)
     else:
-        raw = spark.read.format("binaryFile").load(folder)
+        system, where = located(spark, folder)
+        empty = [(f.getPath().getName(), b"") for f in system.listStatus(where) if f.isFile() and not f.getLen()]
+        raw = files.load(folder).select("path", "content")
+        raw = raw.union(spark.createDataFrame(empty, "path string, content binary")) if empty else raw
     return raw.select(_poll_id_from_name(F.element_at(F.split("path", "/"), -1)).alias("poll_id"),
                       decode_utf8(F.col("content")).alias("body"))

@@ -12,13 +12,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
-    files, where = _located(spark, path)
+    files, where = located(spark, path)
     return files.exists(where)
 
 
@@ -34,8 +35,8 @@ def write_once(rows: DataFrame, path: str) -> bool:
     folder, _, name = path.rstrip("/").rpartition("/")
     staged = f"{folder}/_unfinished/{name}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(staged)
-    files, where = _located(spark, path)
-    if not files.rename(_located(spark, staged)[1], where):
+    files, where = located(spark, path)
+    if not files.rename(located(spark, staged)[1], where):
         raise OSError(f"could not move {staged} to {path}")
     return True
 
@@ -44,6 +45,6 @@ def newest_version(spark: SparkSession, folder: str) -> int | None:
     """The greatest N of the folders ``version=N`` in ``folder``."""
     if not is_written(spark, folder):
         return None
-    files, where = _located(spark, folder)
+    files, where = located(spark, folder)
     names = [status.getPath().getName() for status in files.listStatus(where)]
     return max((int(name.removeprefix("version=")) for name in names if name.startswith("version=")), default=None)
