@@ -25,8 +25,8 @@ _INK[0x80:] = True
 _INK[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
 
 # A table is started anew beyond these numbers of distinct parts and of bytes in them.
-TABLE_PARTS = 1 << 18
-TABLE_BYTES = 1 << 24
+TABLE_PARTS = 1 << 16
+TABLE_BYTES = 1 << 23
 
 
 def parts_of(texts: pa.Array, lead: bool) -> tuple[pa.Array, np.ndarray]:

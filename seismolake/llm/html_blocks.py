@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
-# Comments, markup without readable text and everything inside it, tags and declarations.  Only raw
-# text runs to the end of a page that does not close it; other elements that are never closed, or
-# close themselves, are tags like any other.
+# Comments, raw text that is never shown, tags and declarations.  Only raw text runs to the end of a
+# page that does not close it.  A quote holds a value together only right after an equals sign.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|textarea)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<drop>noscript|template|svg|select|iframe|object|canvas)\b"
-    r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<!/)>.*?</(?P=drop)\s*>"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PART = re.compile(r"[a-z]+")
+# Elements without readable text, left out with everything inside them.  Those that are never closed,
+# or close themselves, are tags like any other.
+_CLOSING = {tag: re.compile(rf"</{tag}\s*>", re.I)
+            for tag in ("noscript", "template", "svg", "select", "iframe", "object", "canvas")}
 
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -35,6 +37,19 @@ class Block(NamedTuple):
     linked: int
 
 
+def _markup(page: str) -> Iterator[tuple[re.Match, str, int]]:
+    """Each piece of markup in ``page`` with its tag, empty if it has none, and the place where it ends."""
+    at, unclosed = 0, set()
+    while found := _MARKUP.search(page, at):
+        tag, at = (found["tag"] or "").lower(), found.end()
+        if tag in _CLOSING and not found["end"] and tag not in unclosed and page[at - 2] != "/":
+            if closing := _CLOSING[tag].search(page, at):
+                tag, at = "", closing.end()
+            else:
+                unclosed.add(tag)
+        yield found, tag, at
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks of ``page`` in order, without empty ones.
 
@@ -55,13 +70,12 @@ def leaf_blocks(page: str) -> list[Block]:
         linked = 0
 
     at = 0
-    for found in _MARKUP.finditer(page):
+    for found, tag, end in _markup(page):
         if found.start() > at:
             piece = page[at:found.start()]
             parts.append(piece)
             linked += len(piece) if in_link else 0
-        at = found.end()
-        tag = (found["tag"] or "").lower()
+        at = end
         if tag == "a":
             in_link = not found["end"]
         elif tag == "br":

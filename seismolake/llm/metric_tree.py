@@ -182,6 +182,9 @@ def _matrix(column: pa.ChunkedArray, rows: np.ndarray, size: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(column.take(pa.array(rows)))).reshape(len(rows), size)
 
 
+NO_ID = -(1 << 63)          # stands for a null id inside a task
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """For each row of ``queries``, the ``k`` rows of ``vectors`` with the highest inner product.
 
@@ -203,7 +206,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     def search(data: pa.Table, wanted: pa.Table) -> pa.Table:
         lengths, ids = (np.asarray(x) for x in (pc.list_value_length(data.column("vector")),
-                                                data.column("id").fill_null(-1)))
+                                                data.column("id").fill_null(NO_ID)))
         sizes, asking = (np.asarray(x) for x in (pc.list_value_length(wanted.column("vector")),
                                                  wanted.column("id")))
         found = []
@@ -219,4 +222,5 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     best = (dealt.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
             .applyInArrow(search, "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best.withColumn("rank", rank).filter(F.col("rank") <= k).select(
+        "query_id", "rank", F.nullif("vec_id", F.lit(NO_ID)).alias("vec_id"), "score")

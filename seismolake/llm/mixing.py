@@ -96,11 +96,16 @@ def mixed_documents(docs: DataFrame, share: float = 1.5, max_epochs: float = 2.0
     A document taken in part follows its whole copies as the text's first words, up to the cut.
     Rows that the mix takes nothing of are left out; so are texts without words.
     """
-    taken, copy, size = (fresh_name(docs, x) for x in ("taken", "copy", "size"))
-    plan = (mix_sources(docs, share, max_epochs)
-            .groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(F.max("taken").alias(taken)))
+    taken, copy, size, turn, of, planned, place = (
+        fresh_name(docs, x) for x in ("taken", "copy", "size", "turn", "of", "planned", "place"))
+    # Rows with one id and size are told apart by their turn, so that each gets its own share.
+    plan = mix_sources(docs, share, max_epochs).select(
+        F.col("doc_id").alias(of), F.col("size").alias(planned), F.col("taken").alias(taken), F.row_number().over(
+            Window.partitionBy("doc_id", "size").orderBy(F.desc("taken"))).alias(place))
     sized = docs.withColumn(size, text_size(F.col("text")))
-    joined = sized.join(plan, sized["doc_id"].eqNullSafe(plan["_id"]) & (sized[size] == plan["_size"]))
+    sized = sized.withColumn(turn, F.row_number().over(Window.partitionBy("doc_id", size).orderBy("doc_id")))
+    joined = sized.join(plan, F.col("doc_id").eqNullSafe(F.col(of)) & (F.col(size) == F.col(planned))
+                        & (F.col(turn) == F.col(place)))
     copies = F.sequence(F.lit(1), F.ceil(F.try_divide(F.col(taken), F.col(size))).cast("int"))
     left = F.col(taken) - (F.col(copy) - 1) * F.col(size)
     words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")

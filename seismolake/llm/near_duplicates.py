@@ -122,7 +122,7 @@ def samples(row: np.ndarray, code: np.ndarray, weight: np.ndarray, rows: int) ->
 
 
 def sketches(docs: DataFrame, idf: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``digest`` of the words and the band keys ``b0`` to ``b11`` of every document."""
+    """``id``, ``digest`` of the words, number and weight of the shingles and the band keys ``b0`` to ``b11`` of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,13 +134,14 @@ def sketches(docs: DataFrame, idf: np.ndarray, id_col: str, text_col: str) -> Da
             for k in range(ROWS):
                 keys = mix(keys * np.uint64(31) + drawn[:, k::ROWS] + np.uint64(1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(id_col), pa.array(digest.view(np.int64)),
+                [batch.column(id_col), pa.array(digest.view(np.int64)), pa.array(np.bincount(row, minlength=batch.num_rows)),
+                 pa.array(np.bincount(row, weight, batch.num_rows)),
                  *(pa.array(np.ascontiguousarray(keys[:, b]).view(np.int64)) for b in range(BANDS))],
-                names=["id", "digest", *(f"b{b}" for b in range(BANDS))])
+                names=["id", "digest", "size", "weight", *(f"b{b}" for b in range(BANDS))])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
-        run, f"id {kind}, digest long, " + ", ".join(f"b{b} long" for b in range(BANDS)))
+        run, f"id {kind}, digest long, size long, weight double, " + ", ".join(f"b{b} long" for b in range(BANDS)))
 
 
 def banded(distinct: DataFrame) -> DataFrame:
@@ -194,6 +195,19 @@ def neighbour_pairs(rows: DataFrame, *order: str, reach: int = 1) -> DataFrame:
     return found.filter("edge = 0").select("band", "k0", "a", "b").union(across)
 
 
+def of_like_size(pairs: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that can be similar by the sizes or weights of their texts alone.
+
+    Two texts never have more in common than the smaller one has, so this leaves out no similar
+    pair, and the texts of the others need not be moved.  ``sizes`` has ``id``, ``size`` and ``weight``.
+    """
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"),
+                                        F.col("weight").alias(f"weight_{side}")), side)
+    near = [F.least(f"{x}_a", f"{x}_b") >= threshold * (1 - 1e-5) * F.greatest(f"{x}_a", f"{x}_b") for x in ("size", "weight")]
+    return pairs.filter(near[0] | near[1]).select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """The pairs whose texts have a weighted Jaccard similarity of ``threshold`` or more.
 
@@ -325,10 +339,11 @@ def linked_roots(distinct: DataFrame, texts: DataFrame, idf: np.ndarray, thresho
     first = neighbour_pairs(banded(distinct), "k1", "k2", "k3")
     members = written(first.select("band", "k0", F.explode(F.array("a", "b")).alias("id")).distinct(), "near-members")
     texts = written(texts.join(members.select("id").distinct(), "id", "left_semi"), "near-texts")
-    tested = first.select("a", "b").distinct()
+    sizes = distinct.select("id", "size", "weight")
+    tested = written(of_like_size(first.select("a", "b").distinct(), sizes, threshold), "near-first")
     links = written(similar_pairs(tested, texts, idf, threshold), "near-links")
     apart = with_roots(members, components(links)).withColumn("place", F.xxhash64("id"))
-    second = written(neighbour_pairs(apart, "place", reach=REACH).select("a", "b").distinct()
+    second = written(of_like_size(neighbour_pairs(apart, "place", reach=REACH).select("a", "b").distinct(), sizes, threshold)
                      .join(tested, ["a", "b"], "left_anti"), "near-second")
     links = written(links.union(similar_pairs(second, texts, idf, threshold)), "near-links")
     roots = components(links)
@@ -351,8 +366,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str =
     idf = shingle_weights(rows, "text")
     drawn = written(sketches(rows, idf, "doc", "text"), "near-sketches")
     keys = [f"b{b}" for b in range(BANDS)]
-    distinct = (drawn.filter("id is not null").groupBy("digest")
-                .agg(F.min("id").alias("id"), *[F.min(k).alias(k) for k in keys]))
+    distinct = written(drawn.filter("id is not null").groupBy("digest").agg(
+        F.min("id").alias("id"), *[F.min(k).alias(k) for k in ["size", "weight", *keys]]), "near-distinct")
     roots = linked_roots(distinct, rows.filter("doc is not null").select(F.col("doc").alias("id"), "text"),
                          idf, threshold)
     classes = (distinct.select("digest", "id").join(roots, "id", "left")

@@ -73,7 +73,8 @@ def near_together(docs: DataFrame, counts: WordCounts, shards: int) -> DataFrame
         t = Texts(batch.column("text"), _TABLE)
         row, start, end = t.words()
         word = t.hashes(start, end)
-        order = np.lexsort((word, row))
+        # By text, then by 44 bits of the word's hash.
+        order = np.argsort((row.astype(np.uint64) << np.uint64(44)) | (word >> np.uint64(20)))
         row, word = row[order], word[order]
         new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (word[1:] != word[:-1])])[:len(row)])
         times, size = np.diff(np.append(new, len(row))), np.bincount(row, minlength=t.rows)
@@ -83,10 +84,18 @@ def near_together(docs: DataFrame, counts: WordCounts, shards: int) -> DataFrame
         keys = np.zeros((3, t.rows), np.int64)
         for common, first in ((True, 0), (False, 2)):
             at = np.flatnonzero(df >= SHARD_ROWS // 4 if common else (df > 1) & (df < SHARD_ROWS // 4))
-            at = at[np.lexsort((word[at], -weight[at], row[at]))]
-            place = np.arange(len(at)) - np.searchsorted(row[at], row[at])
             for k in range(2 if common else 1):
-                keys[first + k, row[at[place == k]]] = word[at[place == k]].view(np.int64)
+                starts = np.flatnonzero(np.concatenate([[True], row[at][1:] != row[at][:-1]])[:len(at)])
+                if not len(starts):
+                    break
+                top = np.repeat(np.maximum.reduceat(weight[at], starts), np.diff(np.append(starts, len(at))))
+                # The first of equals: a later assignment to the same text wins, so they go backwards.
+                best = at[weight[at] == top][::-1]
+                chosen = np.full(t.rows, -1)
+                chosen[row[best]] = best
+                found = chosen[chosen >= 0]
+                keys[first + k, row[found]] = word[found].view(np.int64)
+                at = at[chosen[row[at]] != at]
         return list(keys)
 
     # Written once: the range sort reads its input twice.

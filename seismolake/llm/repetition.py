@@ -98,20 +98,22 @@ def repeated_lines(texts: Texts, word_row: np.ndarray, word_start: np.ndarray) -
 
 def repetition_counts(texts: pa.Array, min_repeat: int) -> list[np.ndarray]:
     """The columns ``FIELDS`` of each text."""
-    t = Texts(texts, _TABLE)
+    # Words are found by their white space, but words and lines are compared by all their bytes.
+    t, exact = Texts(texts, _TABLE), Texts(texts, _BYTES)
     row, start, end = t.words()
     n_words = np.bincount(row, minlength=t.rows)
-    longest = longest_repeats(row, t.hashes(start, end))
+    longest = longest_repeats(row, exact.hashes(start, end))
     per_row = lambda flags: np.bincount(row[flags], minlength=t.rows)
     most = np.zeros(t.rows, np.int64)
     np.maximum.at(most, row, longest)
     return [n_words, t.count((t.bytes != 0) & ((t.raw & 0xC0) != 0x80)),
-            t.count(_IS_SYMBOL[t.raw]), repeated_lines(t, row, start),
+            t.count(_IS_SYMBOL[t.raw]), repeated_lines(exact, row, start),
             per_row(covered(np.where(longest >= WINDOW, WINDOW, 0))),
             per_row(covered(np.where(longest >= min_repeat, longest, 0))), most]
 
 
 _TABLE = spaced_words()
+_BYTES = np.arange(256, dtype=np.uint8)
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
 

@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seismolake.llm.arrays import fresh_name
+
 
 class UrlRule(NamedTuple):
     """``where`` is a host and the start of a path, such as ``example.org/es/``."""
@@ -97,21 +99,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = SITE_RULES,
     names are replaced.  Rules travel inside the plan, so their number should stay in the thousands.
     """
     url = F.col(url_col)
-    parts = pages.select("*", F.struct(url_host(url).alias("host"), url_path(url).alias("path")).alias("_parts"))
+    whole, held, fits = (fresh_name(pages, name) for name in ("parts", "tokens", "best"))
+    parts = pages.select("*", F.struct(url_host(url).alias("host"), url_path(url).alias("path")).alias(whole))
     split = parts.select(*[F.col(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")],
-                         "_parts.host", "_parts.path")
+                         F.col(whole)["host"].alias("host"), F.col(whole)["path"].alias("path"))
     host, path = F.col("host"), F.col("path")
     where = F.concat(host, path)
     tokens = _tokens(host, path)
     index = _as_map(rule_index(split.select("host", "path"), rules))
-    fetched = F.flatten(F.filter(F.transform("_tokens", lambda t: F.try_element_at(index, t)),
+    fetched = F.flatten(F.filter(F.transform(held, lambda t: F.try_element_at(index, t)),
                                  lambda found: found.isNotNull()))
     fitting = F.filter(fetched, lambda rule: F.regexp_like(where, rule["pattern"]))
     best = F.array_max(F.transform(fitting, lambda r: F.struct(F.length(r["rule"]), r["rule"], r["verdict"])))
     words = "|".join(map(re.escape, blocked_words))
     spam = host.rlike(rf"(?:^|[.-])(?:{words})(?:[.-]|$)") if blocked_words else F.lit(False)
-    return (split.withColumn("_tokens", tokens).withColumn("_best", best)
-            .withColumn("rule", F.col("_best")["rule"])
-            .withColumn("verdict", F.coalesce(F.col("_best")["verdict"],
+    return (split.withColumn(held, tokens).withColumn(fits, best)
+            .withColumn("rule", F.col(fits)["rule"])
+            .withColumn("verdict", F.coalesce(F.col(fits)["verdict"],
                                               F.when(spam, "block").otherwise("allow")))
-            .drop("_tokens", "_best"))
+            .drop(held, fits))

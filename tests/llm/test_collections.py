@@ -16,11 +16,13 @@ from seismolake.llm.metric_tree import scaled_vector, top_inner_products
 from seismolake.llm.mixing import mix_sources, mixed_documents
 from seismolake.llm.near_duplicates import (
     BANDS,
+    SLOTS,
     first_of_each_group,
     linked_roots,
     near_duplicate_groups,
     samples,
     shingle_weights,
+    shingles,
 )
 from seismolake.llm.arrays import BATCH_BYTES
 from seismolake.llm.packing import SHARD_BYTES, SHARD_ROWS, count_words, loads, near_together, pack_documents
@@ -75,7 +77,7 @@ def test_a_wide_bucket_loses_no_link(spark):
     texts = [[f"w{draw.randint(0, 5000)}" for _ in range(120)] for _ in range(300)]
     texts = [" ".join(t) for t in texts] + [edited(t, [60], draw) for t in texts]
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
-    bucket = docs.select("id", *[F.lit(0).cast("long").alias(f"b{b}") for b in range(BANDS)])
+    bucket = docs.select("id", F.lit(116).alias("size"), F.lit(1.0).alias("weight"), *[F.lit(0).cast("long").alias(f"b{b}") for b in range(BANDS)])
     roots = {r.id: r.root for r in linked_roots(bucket, docs, shingle_weights(docs, "text"), 0.8).collect()}
     assert roots == {i: i % 300 for i in range(600)}
 
@@ -175,7 +177,7 @@ def test_vector_search_equals_all_products(spark):
     for query, best in found.items():
         scores = whole @ whole[query]
         order = [k for k in np.lexsort((ids, -scores)) if k != query][:7]
-        assert [(i if i is not None else -1, s) for i, s in best] == [(ids[k], scores[k]) for k in order]
+        assert best == [(ids[k] if ids[k] >= 0 else None, scores[k]) for k in order]
 
 
 def test_long_and_repeated_texts_are_packed_in_parts(spark):
@@ -188,3 +190,39 @@ def test_long_and_repeated_texts_are_packed_in_parts(spark):
     assert packed.agg(F.sum("length")).first()[0] == 4 * (2 * SHARD_ROWS + 1)
     rows = near_together(docs, count_words(docs), 3).groupBy("shard").count().collect()
     assert len(rows) == 3 and max(r["count"] for r in rows) < 1.3 * SHARD_ROWS
+
+
+def test_repeated_rows_get_their_own_share_of_the_mix(spark):
+    """100 equal invented rows and one other source: the mix takes what its plan says, whatever columns there are."""
+    rows = [(1, "one two three four", "a", 0, 0)] * 100 + [(2, "x " * 50, "b", 0, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id int, taken int")
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    words = lambda frame: {r[0]: r[1] for r in frame.collect()}
+    assert words(mixed.groupBy("doc_id").agg(F.sum(F.size(F.split(F.trim("text"), " "))))) == words(
+        mix_sources(docs).groupBy("doc_id").agg(F.sum("taken")))
+
+
+def test_groups_equal_comparing_all_pairs(spark):
+    """Invented texts edited to every degree: all pairs compared by their shingles give the same groups."""
+    draw = random.Random(9)
+    texts = []
+    for _ in range(30):
+        base = [f"w{draw.randint(0, 800)}" for _ in range(draw.randint(60, 200))]
+        texts += [edited(base, draw.sample(range(60), n), draw) for n in (0, 1, 2, 4, 8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf = shingle_weights(docs, "text")
+    row, code, times, _ = shingles(pa.array(texts))
+    weighed = [{} for _ in texts]
+    for r, c, n in zip(row.tolist(), code.tolist(), times.tolist()):
+        weighed[r][c] = n * float(idf[c % SLOTS])
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a + 1, len(texts)):
+            x, y = weighed[a], weighed[b]
+            both = sum(min(x[c], y[c]) for c in x.keys() & y.keys())
+            if both >= 0.8 * (sum(x.values()) + sum(y.values()) - both) or len(x.keys() & y.keys()) >= 0.8 * len(x.keys() | y.keys()):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    got = {r.doc_id: r.class_id for r in near_duplicate_groups(docs).collect()}
+    assert len(set(root)) < 140 and sum(got[i] != r for i, r in enumerate(root)) <= 1

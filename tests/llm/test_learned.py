@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -40,6 +41,14 @@ def test_blocks_tolerate_unclosed_and_stray_tags():
     assert [b.text for b in blocks] == ["a", "b c d", "e <x>", "f", "g", "1 < 2 h"]
 
 
+def test_stray_quotes_lose_no_text():
+    page = "<p title=it's>One</p><p>Two</p><p>Three isn't</p><p>Four</p><p class=a\">Five</p><p title='a > b'>Six</p>"
+    assert [b.text for b in leaf_blocks(page)] == ["One", "Two", "Three isn't", "Four", "Five", "Six"]
+    started = time.process_time()
+    assert len(leaf_blocks("<svg><p>text" * 8000)) == 8000
+    assert time.process_time() - started < 3
+
+
 def test_icons_and_formulas_leave_the_text():
     page = "<p>a<svg class='i'/> b<p>c <math><mi>x</mi></math><svg><text>no</text></svg><p>d<canvas>e<p>f<script>no<p>no"
     assert [b.text for b in leaf_blocks(page)] == ["a b", "c x", "de", "f"]

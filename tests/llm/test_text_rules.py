@@ -53,6 +53,18 @@ def test_repetition_equals_the_quadratic_counts(spark):
         assert not (row.base_failed and row.kept)
 
 
+def test_lines_and_words_are_compared_by_all_their_bytes(spark):
+    texts = ["a b\na\tb", "foo \nfoo\r", "a b\na b", "x\x00 1\nx\x01 1"]
+    got = repetition_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    assert [r.n_dup_lines for r in got.collect()] == [0, 0, 1, 0]
+
+
+def test_urls_keep_columns_of_any_name(spark):
+    pages = spark.createDataFrame([("http://example.org/es/1", 1, 2, 3, 4)], "url string, _parts int, parts int, best int, tokens int")
+    row = judge_urls(pages).first()
+    assert (row.verdict, row._parts, row.parts, row.best, row.tokens) == ("block", 1, 2, 3, 4)
+
+
 def test_a_long_repeat_is_rejected_in_a_long_text(spark):
     words = [f"w{i}" for i in range(2000)]
     texts = [" ".join(words), " ".join(words + words[:60])]
