@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismolake.schemas import TOPIC_COLUMNS
 from seismolake.sources.tables import stream_parquet
 
 
