@@ -20,6 +20,7 @@ from seismolake.operators import features as FE
 from seismolake.operators import messages as M
 from seismolake.operators import revisions as R
 from seismolake.operators.aftershocks import aftershocks
+from seismolake.operators.sequences import earthquake_sequences
 from seismolake.plans.capture import capture, write_capture
 from seismolake.plans.dashboard import refresh_frame
 from seismolake.plans.publish import publish, round_trip
@@ -172,6 +173,12 @@ def aftershocks_job(spark, data_dir, main_min: float = 5.0, days: float = 30, ra
     return aftershocks(latest, main_min, days, radius_km)
 
 
+def earthquake_sequences_job(spark, data_dir, min_mag: float = 1.0, radius_km: float = 50, days: float = 3):
+    """Every event with the sequence of earthquakes that it belongs to, and that sequence's main shock."""
+    return earthquake_sequences(A.latest_revisions(_events(spark, data_dir)), lambda rows: _stored(rows, "sequences"),
+                                min_mag, radius_km, days)
+
+
 def dashboard_refresh_job(spark, data_dir, min_mag: float = 0.0):
     return refresh_frame(_events(spark, data_dir), min_mag)
 

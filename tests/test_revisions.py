@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 
 from seismolake.operators.aftershocks import aftershocks
+from seismolake.operators.sequences import earthquake_sequences
 from seismolake.plans import jobs
 
 
@@ -57,6 +58,34 @@ def test_aftershocks_equal_all_pairs_at_the_date_line_and_poles(spark):
     assert linked > 300
 
 
+@pytest.mark.parametrize("radius_km,days", [(50, 3), (0.4, 1), (700, 0.01)])
+def test_sequences_equal_joining_all_pairs(spark, radius_km, days):
+    """Invented events: crowded towns, some a little more than a step apart, chains over the date line and a pole."""
+    draw, day = random.Random(8), 86_400_000
+    around = [(10, 179.9), (10, -179.7), (89.9, 0), (89.8, 180), (45, 7), (45, 7.64), (45, 367.9), (-30, 60)]
+    events = []
+    for i in range(900):
+        lat, lon = draw.choice(around)
+        wide = draw.choice([0, 0.01, 0.3])
+        events.append((f"e{i}", int(draw.paretovariate(0.6) * day) % (90 * day), draw.choice([1.0, 2.5, 4.0]),
+                       lat + draw.uniform(-wide, wide) * (lat < 80), lon + draw.uniform(-wide, wide)))
+    odd = [("low", 0, 0.9, 45.0, 7.0), ("n", None, 2.0, 45.0, 7.0), ("far", 0, 2.0, float("inf"), 7.0)]
+    schema = "id string, time long, mag double, latitude double, longitude double"
+    found = earthquake_sequences(spark.createDataFrame(events + odd, schema), lambda rows: rows.checkpoint(),
+                                 radius_km=radius_km, days=days)
+    got = {r.id: (r.sequence_id, r.n_events, r.main_id) for r in found.collect()}
+    group = {e[0]: [e] for e in events}
+    for i, a in enumerate(events):
+        for b in events[:i]:
+            if group[a[0]] is not group[b[0]] and abs(a[1] - b[1]) <= days * day and apart(a, b) <= radius_km:
+                group[a[0]] += group[b[0]]
+                for e in group[b[0]]:
+                    group[e[0]] = group[a[0]]
+    want = {name: (min(e[0] for e in g), len(g), min(g, key=lambda e: (-e[2], e[1], e[0]))[0]) for name, g in group.items()}
+    assert got == {**want, "far": ("far", 1, "far")}
+    assert 1 < len({w[0] for w in want.values()}) < 850
+
+
 def test_feed_fields_equal_parsed_json(spark, odd):
     kinds = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array", int: "number", float: "number"}
     polls = defaultdict(list)
