@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seismolake.functions.times import event_time, ingest_time
 from seismolake.operators.changes import chunk_bounds, chunk_count, with_chunk
+from seismolake.schemas import EVENT_COLUMNS
 
 HISTORY_COLUMNS = ["time", "mag", "place", "tsunami", "longitude", "latitude", "depth_km"]
 ROWS_PER_CHUNK = 1_000_000
@@ -66,6 +68,17 @@ def missing_revisions(listed: DataFrame, events: DataFrame) -> DataFrame:
     return listed.join(received.select("id", "updated"), ["id", "updated"], "left_anti")
 
 
+def first_listings(features: DataFrame, missing: DataFrame) -> DataFrame:
+    """Event-table rows for the ``missing`` revisions, as flattened ``features`` first listed them.
+
+    A poll can list a revision twice; the first counts.
+    """
+    wanted = missing.select("id", "updated", F.col("first_poll_id").alias("poll_id"))
+    listed = Window.partitionBy("id", "updated").orderBy("pos")
+    return (features.join(wanted, ["id", "updated", "poll_id"]).withColumn("_nth", F.row_number().over(listed)).where("_nth = 1")
+            .withColumn("event_time", event_time(F.col("time"))).withColumn("ingest_time", ingest_time()).select(*EVENT_COLUMNS))
+
+
 def delay_counts(events: DataFrame) -> DataFrame:
     """``day``, ``delay`` and ``n``: how many revisions arrived on a UTC day with each delay in milliseconds.
 

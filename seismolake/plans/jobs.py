@@ -24,6 +24,7 @@ from seismolake.operators.sequences import earthquake_sequences
 from seismolake.plans.capture import capture, write_capture
 from seismolake.plans.dashboard import refresh_frame
 from seismolake.plans.publish import publish, round_trip
+from seismolake.plans.repair import repair_table
 from seismolake.schemas import CAPTURE_COLUMNS, EVENT_COLUMNS, MESSAGE, TOPIC_COLUMNS
 from seismolake.session import configure, run_dir
 from seismolake.sources import catalog
@@ -31,6 +32,7 @@ from seismolake.sources.feed import snapshots_from_table
 from seismolake.sources.object_store import store_run_dir
 from seismolake.sources.tables import read_table, stream_table, table_path
 from seismolake.sources.topic import Topic, replay_topic, subscribe_topic
+from seismolake.sources.versions import write_once
 from seismolake.streaming.alerts import strong_event_alerts
 from seismolake.streaming.capture import batch_totals, captured_changes, start_capture
 from seismolake.streaming.dashboard import current_dashboard, start_live_dashboard
@@ -227,6 +229,16 @@ def missing_revisions_job(spark, data_dir):
     return R.missing_revisions(listed, _events(spark, data_dir))
 
 
+def table_repair_job(spark, data_dir):
+    """Append what the feed listed but the event table never received; returns the new rows.
+
+    The event table starts as a copy, so the given one stays as it is.
+    """
+    base = run_dir(spark, "table-repair")
+    write_once(_events(spark, data_dir).select(*EVENT_COLUMNS), f"{base}/events/batch=0")
+    return repair_table(_flat(spark, data_dir), f"{base}/events", f"{base}/work")
+
+
 def feed_schema_drift_job(spark, data_dir):
     """Which fields the feed carries, in which JSON types and between which polls."""
     return FE.field_types(FE.explode_features(FE.classify_snapshots(_snapshots(spark, data_dir))))

@@ -12,6 +12,10 @@ import pytest
 from seismolake.operators.aftershocks import aftershocks
 from seismolake.operators.sequences import earthquake_sequences
 from seismolake.plans import jobs
+from seismolake.plans.repair import repair_table
+from seismolake.schemas import FLAT_COLUMNS
+from seismolake.sources.topic import Topic
+from seismolake.streaming.ingest import run_until_caught_up, start_counted_ingest
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -26,6 +30,29 @@ def test_missing_revisions_are_the_set_difference(spark, request, folder):
     assert want and sorted(map(tuple, jobs.missing_revisions_job(spark, data_dir).collect())) == want
 
 
+def test_repair_appends_first_listings_once_and_the_ingest_goes_on(spark, odd, tmp_path):
+    """The table is filled by the ingest, loses touch with the feed, is repaired twice, and takes new messages."""
+    topic, base = Topic(fmt="parquet", path=str(tmp_path / "topic")), str(tmp_path / "table")
+    messages = spark.read.parquet(f"{odd}/feed_messages.parquet")
+    ingest = lambda: run_until_caught_up(start_counted_ingest(spark, topic, base, until_caught_up=True))
+    messages.where("offset % 3 = 0").write.parquet(topic.path)
+    ingest()
+    flat = jobs.flatten_features_job(spark, odd)
+    before = spark.read.parquet(f"{base}/events").drop("batch")
+    held, kept = {(r.id, r.updated) for r in before.collect()}, before.count()
+    first = {}
+    for r in flat.orderBy("poll_id", "pos").collect():
+        if r.id is not None and r.updated is not None and (r.id, r.updated) not in held:
+            first.setdefault((r.id, r.updated), tuple(r[name] for name in FLAT_COLUMNS))
+    added = repair_table(flat, f"{base}/events", str(tmp_path / "one")).collect()
+    assert first and sorted(map(repr, (tuple(r)[:14] for r in added))) == sorted(map(repr, first.values()))
+    assert all(r.ingest_time is not None and (r.event_time is None) == (r.time is None) for r in added)
+    assert repair_table(flat, f"{base}/events", str(tmp_path / "two")).count() == 0
+    messages.where("offset % 3 = 1").write.mode("append").parquet(topic.path)
+    ingest()
+    assert spark.read.parquet(f"{base}/events").count() == kept + len(added) + messages.where("offset % 3 = 1").count()
+
+
 def apart(a, b):
     """Great-circle distance of two events in km."""
     x, y = ([math.radians(v) for v in e[3:]] for e in (a, b))
