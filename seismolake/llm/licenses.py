@@ -62,8 +62,33 @@ LICENSES = [
 
 _CC = {"by": "", "by sa": "-sa", "by nc": "-nc", "by nd": "-nd", "by nc sa": "-nc-sa", "by nc nd": "-nc-nd"}
 
+# Licenses named without a version: label, keyword, name.  A short name counts only where a notice names it.
+FAMILIES = [
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("agpl", "agpl", "(?:gnu )?agpl"),
+    ("lgpl", "lesser", "(?:gnu )?lesser general public license"),
+    ("agpl", "affero", "(?:gnu )?affero general public license"),
+    ("mpl", "mpl", "mpl"),
+    ("mpl", "mozilla", "mozilla public license"),
+    ("epl", "epl", "epl"),
+    ("epl", "eclipse", "eclipse public license"),
+    ("apache", "apache", "apache"),
+    ("eupl", "eupl", "eupl"),
+    ("cddl", "cddl", "cddl"),
+    ("artistic", "artistic", "artistic license"),
+    ("cc", "creative", "creative commons"),
+]
+
 # Names that stand for a license wherever they occur: label, keyword, name.
 PLAIN_NAMES = [
+    ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
+    ("apache-2.0", "apache", "apache(?: version | v ?| )2 0"),
+    ("apache-2.0", "asl", "asl(?: version | v ?| )2(?: 0)?"),
+    *[(f"{kind}-{version.replace(' ', '.')}", kind, f"{kind}(?: version | v ?| ){version}")
+      for kind, version in [("mpl", "1 1"), ("mpl", "2 0"), ("epl", "1 0"), ("epl", "2 0"), ("eupl", "1 1"), ("eupl", "1 2"),
+                            ("cddl", "1 0"), ("cddl", "1 1")]],
+    *[family for family in FAMILIES if " public license" in family[2]],
     *[(label, word, name) for label, word, name, _ in LICENSES if " licen" in name],
     *[(f"{kind}-{version.replace(' ', '.')}", word, f"(?:gnu )?{name}(?: only| or later)?")
       for kind, version, number in [("gpl", "2 0", "2(?: 0)?"), ("gpl", "3 0", "3(?: 0)?"), ("agpl", "3 0", "3(?: 0)?"),
@@ -97,6 +122,8 @@ CLAUSES = [
     ("apache", "apache", 1, 0.7, "apache(?: software)? license"),
     ("bsd", "bsd", 1, 0.7, "(?:(?:licensed|released|distributed|published|available) under(?: the| a)? bsd|bsd(?: style)? licen[cs]e)"),
     ("public-domain", "domain", 3, 0.8, "(?:released|dedicated|placed) (?:in ?to|to|in) the public domain"),
+    ("public-domain", "domain", 2, 0.6, "(?:is|are|was|now|work|works|code|software|text) (?:now )?in the public domain"),
+    ("public-domain", "domain", 2, 0.7, "public domain (?:dedication|mark|notice|work|software)"),
     ("proprietary", "reserved", 2, 0.6, "copyright(?: c)? [0-9]{4} (?:[^ ]+ ){1,8}all rights reserved"),
 ]
 
@@ -121,6 +148,8 @@ def license_rules() -> list[Rule]:
             for label, word, name, spdx in LICENSES for rank, score, form in FORMS]
     made += [(label, word, rank, score, form.replace("{name}", name)) for label, word, name in PLAIN_NAMES
              for rank, score, form in [*FORMS[1:2], (1, 0.7, "{name}")]]
+    made += [(label, word, rank, score, form.replace("{name}", name)) for label, word, name in FAMILIES
+             for rank, score, form in FORMS[1:5]]
     rules = [Rule(label, f" {word} ".encode(), rank, score, re.compile(f" {pattern}(?= )".encode()))
              for label, word, rank, score, pattern in [*made, *CLAUSES]]
     return sorted(rules, key=lambda r: -r.priority)
@@ -129,18 +158,20 @@ def license_rules() -> list[Rule]:
 def detect(words: bytes, rules: list[Rule]) -> list[tuple[Rule, int, int]]:
     """Detections in ``words`` (one space apart and around) that no stronger one contains."""
     present: dict[bytes, bool] = {}
-    kept: list[tuple[Rule, int, int]] = []
-    for rule in rules:
+    found = []
+    for order, rule in enumerate(rules):
         if rule.keyword not in present:
             present[rule.keyword] = rule.keyword in words
         if present[rule.keyword]:
-            for m in rule.pattern.finditer(words):
-                inside = [(r, s, e) for r, s, e in kept if s <= m.start() and m.end() <= e]
-                # Of two rules of one strength over the same words, the longer match holds.
-                if not inside:
-                    kept = [(r, s, e) for r, s, e in kept if r.priority > rule.priority
-                            or not (m.start() <= s and e <= m.end())]
-                    kept.append((rule, m.start(), m.end()))
+            found += [(m.start(), -m.end(), -rule.priority, order) for m in rule.pattern.finditer(words)]
+    # From left to right and from long to short, whatever holds a match comes before it.  Of two rules of
+    # one strength over the same words, the first holds.
+    kept, reached = [], {rule.priority: 0 for rule in rules}
+    for start, end, _, order in sorted(found):
+        rule = rules[order]
+        if -end > max(at for strength, at in reached.items() if strength >= rule.priority):
+            kept.append((rule, start, -end))
+            reached[rule.priority] = -end
     return kept
 
 
@@ -148,11 +179,12 @@ def phrase_places(words: bytes) -> tuple[list[int], set[str]]:
     """The word index of every place of every phrase, and the phrases' labels."""
     places, labels = [], set()
     for phrase, label in PHRASES.items():
-        at = words.find(b" " + phrase + b" ")
+        last, place, at = 0, 0, words.find(b" " + phrase + b" ")
         while at >= 0:
-            places.append(words.count(b" ", 0, at))
+            place += words.count(b" ", last, at)
+            places.append(place)
             labels.add(label)
-            at = words.find(b" " + phrase + b" ", at + 1)
+            last, at = at, words.find(b" " + phrase + b" ", at + 1)
     return places, labels
 
 

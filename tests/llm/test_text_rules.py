@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 
-from seismolake.llm.licenses import PHRASES, detect, license_rules, scan_licenses
+from seismolake.llm.licenses import PHRASES, detect, license_rules, phrase_places, scan_licenses
 from seismolake.llm.repetition import repetition_rules
-from seismolake.llm.urls import SITE_RULES, judge_urls
+from seismolake.llm.urls import PATTERNS, SITE_RULES, judge_urls
 
 
 def plain_repetition(text, min_repeat):
@@ -90,7 +91,11 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0", "CC-BY-SA 3.0": "cc-by-sa-3.0", "under CC BY": "cc-by",
     "This is GPLv3 code": "gpl-3.0", "GNU GPL v2 or later": "gpl-2.0", "LGPLv2.1": "lgpl-2.1", "Plain BSD license": "bsd",
     "Released under the 3-clause BSD license": "bsd-3-clause", "released under MIT": "mit", "Published under Expat": "mit",
-    "published under Creative Commons Attribution 4.0": "cc-by-4.0", "the general committee, by cc": ""}
+    "published under Creative Commons Attribution 4.0": "cc-by-4.0", "the general committee, by cc": "",
+    "Released under the GPL": "gpl", "licensed under the LGPL": "lgpl", "Mozilla Public License": "mpl", "see MPL 2.0": "mpl-2.0",
+    "Mozilla Public License 2.0": "mpl-2.0", "Apache 2.0": "apache-2.0", "CC0": "cc0-1.0", "Eclipse Public License": "epl",
+    "The code is in the public domain": "public-domain", "available under Apache": "apache",
+    "The Apache helicopter flew over the public domain of Epl": "", "Licensed under Creative Commons": "cc"}
 
 
 def test_short_names_have_labels(spark):
@@ -98,6 +103,26 @@ def test_short_names_have_labels(spark):
     assert {r.text: r.labels for r in rows} == NOTICES
 
 
+def test_a_detection_goes_only_if_a_stronger_one_holds_it():
+    """Each match is compared with all others, over random words of license names."""
+    rules, draw = license_rules(), random.Random(5)
+    names = "mit license apache 2 0 gnu lesser general public under the terms of released gpl v3 bsd clause 3 cc by sa mozilla".split()
+    for _ in range(60):
+        words = f" {' '.join(draw.choices(names, k=60))} released under the mit license ".encode()
+        all_found = [(r, m.start(), m.end(), -i) for i, r in enumerate(rules) for m in r.pattern.finditer(words)]
+        want = {(r, s, e) for r, s, e, i in all_found if not any(
+            s2 <= s and e <= e2 and r2.priority >= r.priority and (i2 > i or (s2, e2) != (s, e))
+            for r2, s2, e2, i2 in all_found)}
+        assert want == set(detect(words, rules))
+
+
+def test_a_long_text_full_of_licenses_takes_no_longer_per_word():
+    rules, words = license_rules(), b" " + b"mit license and " * 40000
+    began = time.process_time()
+    assert len(detect(words, rules)) == len(phrase_places(words)[0]) == 40000
+    assert time.process_time() - began < 20
+
+
 def test_keywords_hide_no_match():
     rules = license_rules()
     always = [r._replace(keyword=b" ") for r in rules]
@@ -135,6 +160,19 @@ def test_urls_follow_the_longest_rule(spark):
         assert row.verdict == (verdict or ("block" if "pills" in host else "allow"))
 
 
+def test_patterns_run_through_the_index_as_if_all_were_tried(spark):
+    """Every pattern on every URL gives the same verdicts as the patterns that the URL's tokens fetch."""
+    sites = ["a.net", "xxx", "my-casino.net", "casinos.net", "ads2.b.net", "free-movies.net", "ads.c.net", "easy-loans.b.net"]
+    paths = ["", "/", "/Login", "/login/x", "/logins", "/user/password", "/user/x/password", "/wp-login.php", "/wp-loginxphp",
+             "/a/tag/b/page/2", "/tag/page/2", "/en/cart?x", "/a//checkout/"]
+    urls = [f"https://{site}{path}" for site in sites for path in paths]
+    got = {r.url: r.verdict for r in judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()}
+    blocked = {u for u in urls if any(re.search(p.pattern, u.split("://")[1].split("?")[0]) for p in PATTERNS)}
+    assert got == {u: "block" if u in blocked else "allow" for u in urls}
+    assert {"https://a.net/Login", "https://xxx", "https://a.net/en/cart?x", "https://free-movies.net"} <= blocked
+    assert not {"https://a.net", "https://casinos.net/", "https://a.net/logins", "https://a.net/wp-loginxphp"} & blocked
+
+
 def test_url_filter_runs_no_python(spark):
     plan = judge_urls(spark.range(3).selectExpr("id as page_id", "'http://a.org/' as url"))\
         ._jdf.queryExecution().executedPlan().toString()
