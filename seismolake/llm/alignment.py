@@ -22,7 +22,9 @@ from seismolake.llm.byte_pairs import encoding
 from seismolake.llm.pieces import MARKER, processor, text_ids
 
 ID_BITS = 20                # a pair holds the first tokenizer's id above these bits, the other's below
-SMALL_GROUP = 4096          # links of larger groups are counted by distinct ids instead of expanded
+BLOCK_LINKS = 1 << 18       # links of small groups expanded at once
+BATCH_BYTES = 1 << 17       # text aligned at once; a text can have a hundred times as many links as bytes
+SMALL_GROUP = 1024          # links of larger groups are counted by distinct ids instead of expanded
 
 
 def groups_of(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[int]]:
@@ -43,21 +45,38 @@ def batch_groups(a_size: np.ndarray, b_size: np.ndarray, a_bounds: np.ndarray, b
     return a_to + np.repeat(a_bounds[:-1], sizes), b_to + np.repeat(b_bounds[:-1], sizes), np.cumsum(sizes)
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray, a_to: np.ndarray, b_to: np.ndarray
-                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Group, pair of ids and number of every link between the tokens of each group."""
+def linked_pairs(a: np.ndarray, b: np.ndarray, a_to: np.ndarray, b_to: np.ndarray, text: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of ids that a text links, under the text's number in the bits above it, and how often it does.
+
+    ``a_to`` and ``b_to`` say where each group ends, and ``text`` whose it is.  Keys are sorted.
+    """
     a_from, b_from = (np.concatenate([[0], x[:-1]]) for x in (a_to, b_to))
     a_size, b_size = a_to - a_from, b_to - b_from
-    size = np.where(a_size * b_size <= SMALL_GROUP, a_size * b_size, 0)
-    group = np.repeat(np.arange(len(size)), size)
-    place = np.arange(len(group)) - np.repeat(np.cumsum(size) - size, size)
-    left, right = np.divmod(place, b_size[group])
-    found = [(group, a[a_from[group] + left] << ID_BITS | b[b_from[group] + right], np.ones(len(group), np.int64))]
+    keys, times = [], []
+    small = np.where(a_size * b_size <= SMALL_GROUP, a_size * b_size, 0)
+    links = np.cumsum(small)
+    cuts = np.searchsorted(links, np.arange(0, links[-1] if len(links) else 0, BLOCK_LINKS), "right")
+    for low, high in zip(cuts, [*cuts[1:], len(small)], strict=False):
+        size = small[low:high]
+        group = np.repeat(np.arange(low, high), size)
+        left, right = np.divmod(np.arange(len(group)) - np.repeat(np.cumsum(size) - size, size), b_size[group])
+        key, n = counted(text[group] << 2 * ID_BITS | a[a_from[group] + left] << ID_BITS | b[b_from[group] + right])
+        keys.append(key)
+        times.append(n)
     for g in np.flatnonzero(a_size * b_size > SMALL_GROUP):
         (x, n), (y, m) = counted(a[a_from[g]:a_to[g]]), counted(b[b_from[g]:b_to[g]])
-        pairs = (x[:, None] << ID_BITS | y).ravel()
-        found.append((np.full(len(pairs), g), pairs, np.outer(n, m).ravel()))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+        keys.append(((text[g] << 2 * ID_BITS | x << ID_BITS)[:, None] | y).ravel())
+        times.append(np.outer(n, m).ravel())
+    if len(keys) < 2:
+        return (keys[0], times[0]) if keys else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    key, n = np.concatenate(keys), np.concatenate(times)
+    keys.clear()
+    times.clear()
+    order = np.argsort(key)
+    key, n = key[order], n[order]
+    new = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    return key[new], np.add.reduceat(n, new)
 
 
 def groups_text(a: np.ndarray, b: np.ndarray, a_to: np.ndarray, b_to: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -101,13 +120,9 @@ def align_texts(texts: pa.Array, ranks: bytes, model: bytes) -> list[pa.Array]:
     b = b.astype(np.int64)
     a_size, b_size = _sizes(ranks, model)
     a_to, b_to, ends = batch_groups(a_size[a], b_size[b], a_bounds, b_bounds)
-    group, pair, times = linked_pairs(a, b, a_to, b_to)
-    key = np.searchsorted(ends, group, "right") << 2 * ID_BITS | pair
-    order = np.argsort(key)
-    key, times = key[order], times[order]
-    new = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
-    lists = pa.array(np.searchsorted(key[new] >> 2 * ID_BITS, np.arange(len(texts) + 1)), pa.int32())
-    pair, times = key[new] & ((1 << 2 * ID_BITS) - 1), np.add.reduceat(times, new) if len(new) else times
+    pair, times = linked_pairs(a, b, a_to, b_to, np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)))
+    lists = pa.array(np.searchsorted(pair, np.arange(len(texts) + 1) << 2 * ID_BITS), pa.int32())
+    pair &= (1 << 2 * ID_BITS) - 1
     return [pa.ListArray.from_arrays(pa.array(a_bounds, pa.int32()), pa.array(a, pa.int32())),
             pa.ListArray.from_arrays(pa.array(b_bounds, pa.int32()), pa.array(b, pa.int32())),
             groups_text(a, b, a_to, b_to, ends).cast(pa.string()), pa.array(np.diff(ends, prepend=0)),
@@ -124,7 +139,8 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, text_col: str = "t
     the tokenizers does not give back.  Rows stay where they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast((ranks, model))
-    return with_columns(docs, text_col, FIELDS, lambda batch: align_texts(batch.column(text_col), *shared.value))
+    return with_columns(docs, text_col, FIELDS, lambda batch: align_texts(batch.column(text_col), *shared.value),
+                        BATCH_BYTES)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

@@ -117,13 +117,13 @@ class Texts:
         self._sums = None
 
 
-def by_size(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds about ``BATCH_BYTES`` in each; no row is left out."""
+def by_size(batches: Iterator[pa.RecordBatch], column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``column`` holds about ``most`` bytes in each; no row is left out."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes.astype(np.int64)) // BATCH_BYTES
+        part = np.cumsum(sizes.astype(np.int64)) // most
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(low, high - low)
@@ -142,8 +142,8 @@ def hashed_words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def with_columns(docs: DataFrame, text_col: str, fields: dict[str, str],
-                 compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
-    """``docs`` with the columns ``fields`` (name to SQL type) that ``compute`` makes per batch.
+                 compute: Callable[[pa.RecordBatch], list], batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """``docs`` with the columns ``fields`` (name to SQL type) that ``compute`` makes per batch of about ``batch_bytes``.
 
     Rows stay where they are: nothing is shuffled.  A column of ``docs`` that has one of the
     new names is replaced.
@@ -154,7 +154,7 @@ def with_columns(docs: DataFrame, text_col: str, fields: dict[str, str],
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, text_col):
+        for batch in by_size(batches, text_col, batch_bytes):
             made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(batch)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], names=names)
 

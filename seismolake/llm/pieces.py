@@ -56,7 +56,8 @@ def text_ids(texts: pa.Array, model: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and the bounds of each text's among them."""
     table = _table(model, decoded=False)
     parts, first = parts_of(texts, lead=True)
-    ids, bounds = table.columns[0].take(table.places(parts))
+    places = table.places(parts)        # this can start new columns
+    ids, bounds = table.columns[0].take(places)
     return ids, bounds[first]
 
 

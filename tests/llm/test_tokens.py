@@ -14,11 +14,11 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from seismolake.llm import jobs
+from seismolake.llm import chunks, jobs
 from seismolake.llm.alignment import groups_of
 from seismolake.llm.chunks import parts_of
 from seismolake.llm.collocations import mine_collocations
-from seismolake.llm.pieces import encode_pieces
+from seismolake.llm.pieces import encode_pieces, text_ids
 
 # Invented texts with odd spaces, markers, control characters and strings that look like special tokens.
 TEXTS = ["The cat sat on the mat.", "The cat sat on the mat.", "", None, " ", "   ", "a ", "  two  spaces ", "\n\n  x\t y",
@@ -61,6 +61,17 @@ def test_pieces_equal_the_library(spark, texts):
     assert jobs.piece_encoding_job(spark, f"{texts}/empty").count() == 0
 
 
+def test_ids_stay_right_when_the_table_starts_anew(monkeypatch):
+    monkeypatch.setattr(chunks, "TABLE_PARTS", 5)
+    with open(f"{folder()}/piece_bpe_32k.model", "rb") as file:
+        content = file.read()
+    model = sentencepiece.SentencePieceProcessor(model_proto=content)
+    for i in range(20):
+        texts = [f"word{i} and {'other ' * i}words{i * i}", "The cat sat on the mat."]
+        ids, bounds = text_ids(pa.array(texts), content)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == model.encode(texts)
+
+
 def test_pieces_keep_other_columns(spark, texts):
     docs = spark.read.parquet(f"{texts}/documents.parquet")
     with open(f"{folder()}/piece_bpe_32k.model", "rb") as file:
