@@ -338,7 +338,8 @@ def linked_roots(distinct: DataFrame, texts: DataFrame, idf: np.ndarray, thresho
     """
     first = neighbour_pairs(banded(distinct), "k1", "k2", "k3")
     members = written(first.select("band", "k0", F.explode(F.array("a", "b")).alias("id")).distinct(), "near-members")
-    texts = written(texts.join(members.select("id").distinct(), "id", "left_semi"), "near-texts")
+    # Ids are hashed, so that texts need not be sorted.
+    texts = written(texts.join(members.select("id").distinct().hint("shuffle_hash"), "id", "left_semi"), "near-texts")
     sizes = distinct.select("id", "size", "weight")
     tested = written(of_like_size(first.select("a", "b").distinct(), sizes, threshold), "near-first")
     links = written(similar_pairs(tested, texts, idf, threshold), "near-links")
