@@ -169,7 +169,7 @@ def test_collocations_equal_counting_every_phrase(spark, per_lang, step_words):
 
 def test_common_words_start_no_phrases_once_a_language_is_settled(spark, monkeypatch):
     grown, grow = [], collocations.grown_phrases
-    monkeypatch.setattr(collocations, "FIRST_WORDS", 2)
+    monkeypatch.setattr(collocations, "FIRST_WORDS", 1)
     monkeypatch.setattr(collocations, "grown_phrases", lambda runs, first, *rest: (
         grown.extend(r.phrase for r in first.collect()), grow(runs, first, *rest))[1])
     docs = [(i, "rare pair. " + "plain words " * 20, "en") for i in range(20)]
