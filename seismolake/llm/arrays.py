@@ -106,8 +106,11 @@ class Texts:
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte range; equal ranges have equal hashes wherever they lie."""
         if self._sums is None:
-            terms = (self.bytes.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(self.bytes))
-            self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+            self._sums = np.zeros(len(self.bytes) + 1, np.uint64)
+            terms = self._sums[1:]
+            np.add(self.bytes, np.uint64(1), out=terms)
+            terms *= powers(_BASE, len(self.bytes))
+            np.cumsum(terms, out=terms)
         inverse = powers(_INVERSE, len(self.bytes) + 1)
         return mix((self._sums[end] - self._sums[start]) * inverse[start]
                    + (end - start).astype(np.uint64))

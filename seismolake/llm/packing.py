@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.llm.arrays import Texts, by_size, counted, distinct, hashed_words, plain_words, summed_tables, with_columns, written
-from seismolake.llm.byte_pairs import encoding
+from seismolake.llm.byte_pairs import encode_texts
 
 SHARD_ROWS = 2000
 SHARD_BYTES = 1 << 25       # texts that one index holds at most, or a single longer text
@@ -112,10 +112,13 @@ class Index:
     def __init__(self, texts: pa.Array, counts: WordCounts):
         row, word = hashed_words(texts, _TABLE)
         self.docs = len(texts)
-        order = np.argsort(word)
-        new = np.concatenate([[True], word[order][1:] != word[order][:-1]])[:len(word)]
-        words, term = word[order][new], np.cumsum(new) - 1
-        pair, times = counted(term * self.docs + row[order])
+        # Terms are numbered by hash; only the distinct ones are sorted.
+        found = pa.array(word).dictionary_encode()
+        words = found.dictionary.to_numpy()
+        order = np.argsort(words)
+        words, number = words[order], np.empty(len(words), np.int64)
+        number[order] = np.arange(len(words))
+        pair, times = counted(number[found.indices.to_numpy()] * self.docs + row)
         term, doc = np.divmod(pair, max(self.docs, 1))
         df = np.bincount(term)
         size = np.bincount(row, minlength=self.docs)
@@ -124,7 +127,8 @@ class Index:
         self.term, self.doc = term[shared], doc[shared]
         self.weight = counts.weights(counts.frequency(words)[term], times, size[doc])[shared]
         self.first = np.searchsorted(self.term, np.arange(len(df) + 1))
-        self.by_doc = np.argsort(self.doc, kind="stable")
+        # Positions of 16 bits, enough for most shards, are sorted many times faster.
+        self.by_doc = np.argsort(self.doc.astype(np.min_scalar_type(self.docs)), kind="stable")
         self.doc_first = np.searchsorted(self.doc[self.by_doc], np.arange(self.docs + 1))
         # Words that many documents hold have a row of weights each, which is faster to add up.
         common = np.flatnonzero(df > max(self.docs // 8, 1))
@@ -215,9 +219,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = 2048, end_id: in
         for table in loads(batches):
             table = table.sort_by("doc_id").combine_chunks()
             texts = table.column("text").cast(pa.large_string()).combine_chunks()
-            encode, allowed = encoding(ranks, special).encode_to_numpy, {token for token, _ in special}
-            ids = [np.append(encode(text or "", allowed_special=allowed, disallowed_special=()), end_id).astype("<u4")
-                   for text in texts.to_pylist()]
+            ids = encode_texts(texts, ranks, special, end_id)
             pieces = list(fill_sequences([len(x) for x in ids], window, Index(texts, counts).neighbours))
             first = (table.column("shard")[0].as_py() << 32) + begun
             begun += pieces[-1][3] + 1

@@ -14,8 +14,9 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from seismolake.llm import chunks, collocations, jobs
+from seismolake.llm import byte_pairs, chunks, collocations, jobs
 from seismolake.llm.alignment import groups_of
+from seismolake.llm.byte_pairs import encode_texts
 from seismolake.llm.chunks import parts_of
 from seismolake.llm.collocations import mine_collocations
 from seismolake.llm.pieces import encode_pieces, text_ids
@@ -50,6 +51,33 @@ def test_parts_cover_each_text():
     assert ["".join(parts[a:b]) for a, b in zip(first, first[1:])] == [t or "" for t in TEXTS]
 
 
+def test_words_that_texts_share_are_encoded_once(monkeypatch):
+    """Invented texts of 300 words: the encoder reads a small part of them, and the ids are the library's."""
+    draw, read = random.Random(3), []
+    plain = [" ".join(f"word{draw.randint(0, 299)}" for _ in range(500)) for _ in range(40)]
+    encoding = byte_pairs.encoding
+
+    class Noting:
+        def __init__(self, *args):
+            self.encoder = encoding(*args)
+
+        def encode_to_numpy(self, text, **options):
+            read.append(len(text))
+            return self.encoder.encode_to_numpy(text, **options)
+
+    monkeypatch.setattr(byte_pairs, "encoding", Noting)
+    tokenizer = Tokenizer.from_file(f"{folder()}/byte_bpe_50k.json")
+    special = tuple(jobs.special_ids().items())
+    odd = ["".join(draw.choices(["a", "The", "'ll", " ", "  ", "\n", "\t", "\x1c", "\xa0", "\u2003", "\u3000", "漢", "ひ", "é", "12",
+                                 ".", "<|endoftext|>"], k=12)) for _ in range(3000)]
+    for texts in (plain, TEXTS + odd):
+        found = encode_texts(pa.array(texts), jobs.ranks_file(), special, 1)
+        assert [x.tolist() for x in found] == [
+            [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+        if texts is plain:
+            assert sum(read) < sum(map(len, plain)) / 10
+
+
 def test_pieces_equal_the_library(spark, texts):
     model = sentencepiece.SentencePieceProcessor(model_file=f"{folder()}/piece_bpe_32k.model")
     got = {r.doc_id: r for r in jobs.piece_encoding_job(spark, texts).collect()}
